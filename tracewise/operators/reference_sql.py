@@ -1,0 +1,236 @@
+"""DuckDB SQL that states what the batch reports return.
+
+Each constant is a self-contained query over tables named ``traces``,
+``trace_resends``, ``model_prices`` and ``hedge_terms``.  The test suite runs
+them in DuckDB and compares with the Spark jobs; they are a second statement
+of the same semantics, not a code path of the library.
+"""
+
+CONFORMED_TRACES_SQL = """
+WITH latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY trace_id ORDER BY ingested_at DESC) AS rn FROM traces)
+  WHERE rn = 1
+), cut AS (SELECT min(CAST(ts AS DATE)) + 40 AS c FROM latest)
+SELECT trace_id, ts, CAST(ts AS DATE) AS date, model, tenant, user_id, topic, prompt, response,
+  prompt_tokens, completion_tokens, prompt_tokens + completion_tokens AS total_tokens,
+  CASE WHEN is_timeout THEN 30000.0 ELSE CAST(latency_ms AS DOUBLE) END AS latency_ms,
+  cost_usd, n_tool_calls,
+  CASE WHEN is_timeout THEN 'timeout' WHEN is_error THEN 'error' ELSE 'ok' END AS status,
+  (is_error AND NOT is_timeout) AS is_error, is_timeout,
+  (is_hallucination AND NOT is_timeout AND NOT is_error) AS is_hallucination,
+  CASE WHEN CAST(ts AS DATE) >= (SELECT c FROM cut) THEN 'drift' ELSE 'baseline' END AS regime,
+  ingested_at
+FROM latest
+"""
+
+
+def over_conformed(body: str) -> str:
+    """Prefix a query with the conformed-traces CTE named ``c``."""
+    return f"WITH c AS ({CONFORMED_TRACES_SQL}) {body}"
+
+
+_CONFORMED_COLS = ("trace_id, ts, date, model, tenant, user_id, topic, prompt, response, prompt_tokens, "
+                   "completion_tokens, total_tokens, latency_ms, cost_usd, n_tool_calls, status, is_error, "
+                   "is_timeout, is_hallucination, regime")
+
+CONFORM_TRACES_SQL = over_conformed(f"SELECT {_CONFORMED_COLS} FROM c")
+
+DEDUP_TRACES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY trace_id ORDER BY ingested_at DESC) AS rn FROM traces)
+WHERE rn = 1
+"""
+
+CLASSIFY_STATUS_SQL = """
+WITH d AS (SELECT DISTINCT trace_id, ingested_at, is_error, is_timeout, latency_ms, is_hallucination FROM traces)
+SELECT trace_id, ingested_at,
+  CASE WHEN is_timeout THEN 'timeout' WHEN is_error THEN 'error' ELSE 'ok' END AS status,
+  (is_error AND NOT is_timeout) AS is_error, is_timeout,
+  CASE WHEN is_timeout THEN 30000.0 ELSE CAST(latency_ms AS DOUBLE) END AS latency_ms,
+  (is_hallucination AND NOT is_timeout AND NOT is_error) AS is_hallucination
+FROM d
+"""
+
+TAG_REGIME_SQL = over_conformed("SELECT trace_id, date, regime FROM c")
+
+PRICE_TRACES_SQL = over_conformed("""
+SELECT c.trace_id, c.model, c.prompt_tokens, c.completion_tokens, p.price_in, p.price_out,
+  c.prompt_tokens / 1e6 * p.price_in + c.completion_tokens / 1e6 * p.price_out AS priced_cost_usd
+FROM c LEFT JOIN model_prices p ON c.model = p.model
+""")
+
+QUARANTINE_TRACES_SQL = over_conformed("""
+SELECT trace_id, date, 'null_prompt' AS reason FROM c WHERE prompt IS NULL
+UNION ALL
+SELECT trace_id, date, 'null_cost' AS reason FROM c WHERE cost_usd IS NULL
+""")
+
+FLEET_OVERVIEW_SQL = over_conformed("""
+SELECT count(*) AS total_traces, CAST(sum(total_tokens) AS BIGINT) AS total_tokens,
+  sum(cost_usd) AS total_cost, avg(latency_ms) AS avg_latency,
+  quantile_cont(latency_ms, 0.5) AS p50_latency, quantile_cont(latency_ms, 0.99) AS p99_latency,
+  avg(CAST(is_error AS DOUBLE)) AS error_rate, avg(CAST(is_timeout AS DOUBLE)) AS timeout_rate,
+  avg(CAST(is_hallucination AS DOUBLE)) AS halluc_rate,
+  count(DISTINCT tenant) AS tenants, count(DISTINCT model) AS models
+FROM c
+""")
+
+BY_MODEL_SQL = over_conformed("""
+SELECT model, count(*) AS traces, CAST(sum(total_tokens) AS BIGINT) AS tokens, sum(cost_usd) AS cost_usd,
+  avg(cost_usd) * 1000 AS cost_per_1k_traces,
+  quantile_cont(latency_ms, 0.5) AS p50_ms, quantile_cont(latency_ms, 0.9) AS p90_ms,
+  quantile_cont(latency_ms, 0.99) AS p99_ms,
+  avg(CAST(is_error AS DOUBLE)) AS error_rate, avg(CAST(is_timeout AS DOUBLE)) AS timeout_rate,
+  avg(CAST(is_hallucination AS DOUBLE)) AS halluc_rate
+FROM c GROUP BY model ORDER BY cost_usd DESC NULLS LAST, model
+""")
+
+BY_DAY_SQL = over_conformed("""
+SELECT date, count(*) AS traces, sum(cost_usd) AS cost_usd, CAST(sum(total_tokens) AS BIGINT) AS tokens,
+  quantile_cont(latency_ms, 0.5) AS p50_ms, quantile_cont(latency_ms, 0.9) AS p90_ms,
+  quantile_cont(latency_ms, 0.99) AS p99_ms,
+  avg(CAST(is_error AS DOUBLE)) AS error_rate, avg(CAST(is_timeout AS DOUBLE)) AS timeout_rate,
+  avg(CAST(is_hallucination AS DOUBLE)) AS halluc_rate
+FROM c GROUP BY date ORDER BY date
+""")
+
+BY_TENANT_SQL = over_conformed("""
+SELECT tenant, count(*) AS traces, sum(cost_usd) AS cost_usd, CAST(sum(total_tokens) AS BIGINT) AS tokens,
+  quantile_cont(latency_ms, 0.99) AS p99_ms, avg(CAST(is_hallucination AS DOUBLE)) AS halluc_rate
+FROM c GROUP BY tenant ORDER BY cost_usd DESC NULLS LAST, tenant NULLS FIRST
+""")
+
+BY_MODEL_DAY_SQL = over_conformed("""
+SELECT date, model, count(*) AS traces, quantile_cont(latency_ms, 0.5) AS p50_ms,
+  quantile_cont(latency_ms, 0.9) AS p90_ms, quantile_cont(latency_ms, 0.99) AS p99_ms
+FROM c GROUP BY date, model ORDER BY date, model
+""")
+
+REQUESTS_PER_MINUTE_SQL = over_conformed("""
+SELECT CAST(date_trunc('minute', ts) AS TIMESTAMP) AS minute, count(*) AS rpm FROM c GROUP BY 1 ORDER BY 1
+""")
+
+THROUGHPUT_SQL = over_conformed("""
+SELECT quantile_cont(CAST(rpm AS DOUBLE), 0.5) AS median_rpm, quantile_cont(CAST(rpm AS DOUBLE), 0.95) AS p95_rpm,
+  max(rpm) AS peak_rpm
+FROM (SELECT date_trunc('minute', ts) AS minute, count(*) AS rpm FROM c GROUP BY 1)
+""")
+
+LATENCY_BANDS_SQL = over_conformed("""
+SELECT f.date, f.p50 / 1000 AS p50_s, f.p90 / 1000 AS p90_s, f.p99 / 1000 AS p99_s, m.p99 / 1000 AS model_p99_s
+FROM (SELECT date, quantile_cont(latency_ms, 0.5) AS p50, quantile_cont(latency_ms, 0.9) AS p90,
+        quantile_cont(latency_ms, 0.99) AS p99 FROM c GROUP BY date) f
+LEFT JOIN (SELECT date, quantile_cont(latency_ms, 0.99) AS p99 FROM c WHERE model = 'kestrel-xl-3'
+           GROUP BY date) m ON f.date = m.date
+ORDER BY f.date
+""")
+
+MODEL_RANKING_SQL = over_conformed("""
+SELECT l.model, t.traces, t.cost_usd, t.tokens,
+  CAST(row_number() OVER (ORDER BY t.cost_usd DESC NULLS LAST, l.model) AS INTEGER) AS spend_rank,
+  CAST(row_number() OVER (ORDER BY t.tokens DESC NULLS LAST, l.model) AS INTEGER) AS token_rank
+FROM (SELECT DISTINCT model FROM model_prices) l
+LEFT JOIN (SELECT model, count(*) AS traces, sum(cost_usd) AS cost_usd, CAST(sum(total_tokens) AS BIGINT) AS tokens
+           FROM c GROUP BY model) t ON l.model = t.model
+ORDER BY spend_rank
+""")
+
+REGIME_COMPARISON_SQL = over_conformed("""
+SELECT regime, count(*) AS traces, avg(CAST(is_hallucination AS DOUBLE)) AS halluc_rate,
+  avg(CAST(is_error AS DOUBLE)) AS error_rate
+FROM c GROUP BY regime ORDER BY regime
+""")
+
+TAIL_LATENCY_REGRESSION_SQL = over_conformed("""
+SELECT model, p99_baseline, p99_drift,
+  CASE WHEN p99_baseline <> 0 THEN p99_drift / p99_baseline END AS ratio,
+  coalesce(CASE WHEN p99_baseline <> 0 THEN p99_drift / p99_baseline END > 1.4, false) AS regressed
+FROM (SELECT model,
+        quantile_cont(latency_ms, 0.99) FILTER (WHERE regime = 'baseline') AS p99_baseline,
+        quantile_cont(latency_ms, 0.99) FILTER (WHERE regime = 'drift') AS p99_drift
+      FROM c WHERE status = 'ok' GROUP BY model)
+ORDER BY model
+""")
+
+_SCORE = """
+  0.45 * (1 - halluc_rate) + 0.35 * (1 - (error_rate + timeout_rate))
+  + 0.20 * CASE WHEN p99_ms <= 2000 THEN 1.0 ELSE 2000.0 / p99_ms END
+"""
+
+_GRADE = """
+  CASE WHEN q IS NULL THEN NULL WHEN q >= 0.9 THEN 'A' WHEN q >= 0.8 THEN 'B' WHEN q >= 0.7 THEN 'C'
+       WHEN q >= 0.6 THEN 'D' ELSE 'F' END
+"""
+
+MODEL_SCORECARD_SQL = over_conformed(f"""
+SELECT model, traces, tokens, cost_usd, round_even(cost_per_1k_traces * 1e4, 0) / 1e4 AS cost_per_1k_traces,
+  p50_ms, p90_ms, p99_ms, error_rate, timeout_rate, halluc_rate, q AS quality_score, {_GRADE} AS grade
+FROM (
+  SELECT *, round_even(({_SCORE}) * 1e4, 0) / 1e4 AS q FROM (
+    SELECT model, count(*) AS traces, CAST(sum(total_tokens) AS BIGINT) AS tokens, sum(cost_usd) AS cost_usd,
+      avg(cost_usd) * 1000 AS cost_per_1k_traces,
+      quantile_cont(latency_ms, 0.5) AS p50_ms, quantile_cont(latency_ms, 0.9) AS p90_ms,
+      quantile_cont(latency_ms, 0.99) AS p99_ms,
+      avg(CAST(is_error AS DOUBLE)) AS error_rate, avg(CAST(is_timeout AS DOUBLE)) AS timeout_rate,
+      avg(CAST(is_hallucination AS DOUBLE)) AS halluc_rate
+    FROM c GROUP BY model))
+ORDER BY quality_score DESC NULLS LAST, model
+""")
+
+QUALITY_GRADE_SQL = f"SELECT model, quality_score, grade FROM ({MODEL_SCORECARD_SQL})"
+
+FLEET_ROLLUP_SQL = f"""
+WITH s AS ({MODEL_SCORECARD_SQL})
+SELECT CAST(sum(traces) AS BIGINT) AS total_traces, sum(cost_usd) AS total_cost_usd,
+  sum(quality_score * traces) FILTER (WHERE quality_score IS NOT NULL)
+    / sum(traces) FILTER (WHERE quality_score IS NOT NULL) AS weighted_quality,
+  sum(halluc_rate * traces) / sum(traces) AS weighted_halluc_rate,
+  (SELECT model FROM s WHERE quality_score IS NOT NULL ORDER BY quality_score DESC, model LIMIT 1) AS best_model,
+  (SELECT model FROM s WHERE quality_score IS NOT NULL ORDER BY quality_score ASC, model DESC LIMIT 1) AS worst_model
+FROM s
+"""
+
+SCORECARD_BY_DAY_SQL = over_conformed(f"""
+SELECT date, model, traces, cost_usd, p99_ms, error_rate, timeout_rate, halluc_rate, q AS quality_score,
+  {_GRADE} AS grade
+FROM (
+  SELECT *, round_even(({_SCORE}) * 1e4, 0) / 1e4 AS q FROM (
+    SELECT date, model, count(*) AS traces, sum(cost_usd) AS cost_usd, quantile_cont(latency_ms, 0.99) AS p99_ms,
+      avg(CAST(is_error AS DOUBLE)) AS error_rate, avg(CAST(is_timeout AS DOUBLE)) AS timeout_rate,
+      avg(CAST(is_hallucination AS DOUBLE)) AS halluc_rate
+    FROM c GROUP BY date, model))
+ORDER BY date, model
+""")
+
+COST_AUDIT_SQL = over_conformed("""
+SELECT trace_id, model, cost_usd, expected_cost_usd, issue FROM (
+  SELECT c.trace_id, c.model, c.cost_usd,
+    c.prompt_tokens / 1e6 * p.price_in + c.completion_tokens / 1e6 * p.price_out AS expected_cost_usd,
+    CASE WHEN p.model IS NULL THEN 'unpriced_model'
+         WHEN c.prompt_tokens IS NULL OR c.completion_tokens IS NULL THEN 'missing_tokens'
+         WHEN c.cost_usd IS NULL THEN 'missing_cost'
+         WHEN abs(c.cost_usd - (c.prompt_tokens / 1e6 * p.price_in + c.completion_tokens / 1e6 * p.price_out))
+              > 1e-6 * abs(c.prompt_tokens / 1e6 * p.price_in + c.completion_tokens / 1e6 * p.price_out)
+           THEN 'mismatch'
+    END AS issue
+  FROM c LEFT JOIN model_prices p ON c.model = p.model)
+WHERE issue IS NOT NULL
+""")
+
+ROLLUP_RECONCILIATION_SQL = over_conformed("""
+, t AS (SELECT sum(cost_usd) AS total_cost, CAST(sum(total_tokens) AS BIGINT) AS total_tokens FROM c)
+, g AS (
+  SELECT 'model' AS dimension, count(*) AS groups, sum(sc) AS group_cost_sum, CAST(sum(st) AS BIGINT) AS group_token_sum
+  FROM (SELECT model, sum(cost_usd) AS sc, sum(total_tokens) AS st FROM c GROUP BY model)
+  UNION ALL
+  SELECT 'date', count(*), sum(sc), CAST(sum(st) AS BIGINT)
+  FROM (SELECT date, sum(cost_usd) AS sc, sum(total_tokens) AS st FROM c GROUP BY date)
+  UNION ALL
+  SELECT 'tenant', count(*), sum(sc), CAST(sum(st) AS BIGINT)
+  FROM (SELECT tenant, sum(cost_usd) AS sc, sum(total_tokens) AS st FROM c GROUP BY tenant))
+SELECT dimension, groups, group_cost_sum, total_cost,
+  abs(group_cost_sum - total_cost) <= 1e-6 * abs(total_cost) AS cost_matches,
+  group_token_sum, total_tokens, group_token_sum = total_tokens AS tokens_match
+FROM g, t ORDER BY dimension
+""")
