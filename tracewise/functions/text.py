@@ -20,17 +20,19 @@ WORD_TOKEN = r"[\p{L}\p{N}_]{2,}"
 # Number of hashed term buckets used by text drift.
 N_BUCKETS = 1 << 18
 
-_EMPTY = F.array().cast("array<string>")
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def whitespace_tokens(text: Column) -> Column:
     """Whitespace tokens of a text; null text has no tokens."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(WHITESPACE_TOKEN), 0), _EMPTY)
+    return F.coalesce(F.regexp_extract_all(text, F.lit(WHITESPACE_TOKEN), 0), _empty())
 
 
 def word_tokens(text: Column) -> Column:
     """Lower-cased word tokens of a text for drift; null text has none."""
-    return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(WORD_TOKEN), 0), _EMPTY)
+    return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(WORD_TOKEN), 0), _empty())
 
 
 def unigrams_and_bigrams(tokens: Column) -> Column:

@@ -22,6 +22,7 @@ def get_session(master: str | None = None, app_name: str = "tracewise",
         builder = builder.master(master)
     builder = (builder
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -38,6 +39,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings every job relies on to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
     ensure_checkpoint_dir(spark)
     return spark
 
