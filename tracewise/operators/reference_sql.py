@@ -234,3 +234,36 @@ SELECT dimension, groups, group_cost_sum, total_cost,
   group_token_sum, total_tokens, group_token_sum = total_tokens AS tokens_match
 FROM g, t ORDER BY dimension
 """)
+
+_RESENDS_CONFORMED = """
+  SELECT trace_id, ts, CAST(ts AS DATE) AS date, model, tenant, user_id, topic, prompt, response,
+    prompt_tokens, completion_tokens, prompt_tokens + completion_tokens AS total_tokens,
+    CASE WHEN is_timeout THEN 30000.0 ELSE CAST(latency_ms AS DOUBLE) END AS latency_ms,
+    cost_usd, n_tool_calls,
+    CASE WHEN is_timeout THEN 'timeout' WHEN is_error THEN 'error' ELSE 'ok' END AS status,
+    (is_error AND NOT is_timeout) AS is_error, is_timeout,
+    (is_hallucination AND NOT is_timeout AND NOT is_error) AS is_hallucination,
+    CASE WHEN CAST(ts AS DATE) >= (SELECT min(CAST(ts AS DATE)) + 40 FROM traces) THEN 'drift' ELSE 'baseline' END
+      AS regime,
+    ingested_at
+  FROM trace_resends
+"""
+
+REPLACE_DAYS_SQL = over_conformed(f"""
+, r AS ({_RESENDS_CONFORMED})
+SELECT {_CONFORMED_COLS} FROM c
+WHERE date NOT IN (SELECT DISTINCT date FROM r) AND trace_id NOT IN (SELECT trace_id FROM r)
+UNION ALL
+SELECT {_CONFORMED_COLS} FROM r
+""")
+
+UPSERT_TRACES_SQL = over_conformed(f"""
+, r AS ({_RESENDS_CONFORMED})
+, u AS (SELECT *, 0 AS src FROM c UNION ALL SELECT *, 1 AS src FROM r)
+SELECT {_CONFORMED_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY trace_id ORDER BY ingested_at DESC, src DESC) AS rn FROM u)
+WHERE rn = 1
+""")
+
+WRITE_TRACES_SQL = CONFORM_TRACES_SQL
+INGEST_TRACES_SQL = CONFORM_TRACES_SQL

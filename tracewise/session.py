@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def get_session(master: str | None = None, app_name: str = "tracewise",
-                shuffle_partitions: int | None = None) -> SparkSession:
+                shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Return a session configured for the trace jobs.
 
     Adaptive execution stays on so that shuffle partition counts, skewed joins
@@ -30,6 +30,8 @@ def get_session(master: str | None = None, app_name: str = "tracewise",
                .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     configure(spark)
     return spark

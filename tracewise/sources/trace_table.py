@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tracewise.operators.ingest import latest_delivery
 from tracewise.sources.schema import CONFORMED_COLUMNS, VERSION_COLUMN
+from tracewise.sources.staging import stage
 
 # Upper bound of rows per written file, so no file grows with a day's volume.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -97,7 +98,7 @@ def replace_days(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
     # Kept rows of days that lose a re-exported trace, minus that trace.
     kept = (current.join(moved_days, "date", "left_semi")
             .join(new.select("trace_id"), "trace_id", "left_anti"))
-    out = new.unionByName(kept).checkpoint()
+    out = stage(new.unionByName(kept), "replace-days")
     _overwrite_days(out, path)
     return read_trace_table(spark, path)
 
@@ -110,9 +111,9 @@ def _overwrite_days(df: DataFrame, path: str) -> None:
      .partitionBy("date").parquet(path))
 
 
-def _row_differs(a: str, b: str) -> Column:
-    return ~F.struct(*[F.col(f"{a}.{c}") for c in CONFORMED_COLUMNS]).eqNullSafe(
-        F.struct(*[F.col(f"{b}.{c}") for c in CONFORMED_COLUMNS]))
+def _signature() -> Column:
+    """One string per row over the conformed columns; equal rows, equal strings."""
+    return F.to_json(F.struct(*[F.col(c) for c in CONFORMED_COLUMNS]))
 
 
 def upsert_traces(spark: SparkSession, path: str, updates: DataFrame, prefer_updates: bool = True) -> DataFrame:
@@ -121,24 +122,25 @@ def upsert_traces(spark: SparkSession, path: str, updates: DataFrame, prefer_upd
     Per trace the row with the greatest ``ingested_at`` wins; on a tie the
     update wins when ``prefer_updates``.  Only day folders whose content
     changes are rewritten, so merging the same rows twice rewrites nothing
-    the second time.
+    the second time.  A trace whose day changed is removed from its old day.
     """
     upd = latest_delivery(updates.select(*CONFORMED_COLUMNS, VERSION_COLUMN))
     current = read_trace_table(spark, path, with_version=True)
-    u, c = upd.alias("u"), current.alias("c")
-    both = u.join(c, F.col("u.trace_id") == F.col("c.trace_id"), "left")
-    newer = (F.col("c.trace_id").isNull()
-             | (F.col("u.ingested_at") > F.col("c.ingested_at"))
-             | ((F.col("u.ingested_at") == F.col("c.ingested_at")) & F.lit(prefer_updates)))
-    winners = both.where(newer & (F.col("c.trace_id").isNull() | _row_differs("u", "c")))
-    changed_days = (winners.select(F.col("u.date").alias("date"))
-                    .unionByName(winners.where(F.col("c.trace_id").isNotNull())
-                                 .select(F.col("c.date").alias("date")))
+    u = upd.withColumn("_sig", _signature())
+    c = current.select("trace_id", F.col(VERSION_COLUMN).alias("_c_ver"), F.col("date").alias("_c_date"),
+                       _signature().alias("_c_sig"))
+    both = u.join(c, "trace_id", "left")
+    newer = (F.col("_c_ver").isNull() | (F.col(VERSION_COLUMN) > F.col("_c_ver"))
+             | ((F.col(VERSION_COLUMN) == F.col("_c_ver")) & F.lit(prefer_updates)))
+    changed = F.col("_c_sig").isNull() | (F.col("_sig") != F.col("_c_sig"))
+    winners = stage(both.where(newer & changed).drop("_sig", "_c_ver", "_c_sig"), "upsert-winners")
+    changed_days = (winners.select("date")
+                    .unionByName(winners.where(F.col("_c_date").isNotNull()).select(F.col("_c_date").alias("date")))
                     .distinct())
-    win_rows = winners.select(*[F.col(f"u.{col}").alias(col) for col in CONFORMED_COLUMNS + [VERSION_COLUMN]])
-    kept = (current.join(changed_days, "date", "left_semi")
+    win_rows = winners.select(*CONFORMED_COLUMNS, VERSION_COLUMN)
+    kept = (current.join(F.broadcast(changed_days), "date", "left_semi")
             .join(win_rows.select("trace_id"), "trace_id", "left_anti"))
-    out = win_rows.unionByName(kept).checkpoint()
+    out = stage(win_rows.unionByName(kept), "upsert-days")
     if not out.isEmpty():
         _overwrite_days(out, path)
     return read_trace_table(spark, path)
