@@ -364,3 +364,81 @@ def drift_summary(timeline: DataFrame, window: DataFrame, alert: float = ALERT_L
         "alert_days", F.size("alert_days").cast("long").alias("n_alert_days"),
         F.try_element_at(F.col("alert_days"), F.lit(1)).alias("first_alert_day"), "baseline_days",
         F.size("baseline_days").cast("long").alias("n_baseline_days"), F.lit(float(alert)).alias("threshold"))
+
+
+# Frozen baseline model for scoring arriving traces -----------------------------
+
+@dataclass
+class FrozenTextModel:
+    """Baseline state fitted once and then applied unchanged to new traces.
+
+    The IDF and leading-vector tables hold at most 2^18 rows each; the edges
+    and baseline shares are ten numbers each.
+    """
+
+    text_col: str
+    idf: DataFrame
+    n_baseline: int
+    leading: DataFrame
+    inner_edges: list
+    baseline_shares: list
+
+
+def fit_frozen_text_model(conformed: DataFrame, text_col: str = "response",
+                          baseline_frac: float = BASELINE_FRAC) -> FrozenTextModel:
+    """Fit IDF, leading vector, decile edges and baseline shares on the baseline days."""
+    spark = conformed.sparkSession
+    traces = conformed.select("trace_id", "date", F.col(text_col))
+    window = stage(baseline_window(traces, baseline_frac), "baseline-window")
+    grams = stage(hashed_ngrams(traces, text_col), "ngrams")
+    n = baseline_count(traces, window)
+    idf = stage(fit_idf(grams, traces, window, n), "idf")
+    weights = stage(apply_idf(grams, idf, n), "tfidf")
+    base_ids = traces.join(baseline_dates(window), "date", "left_semi").select("trace_id")
+    basis = top_singular_vectors(packed_rows(weights.join(base_ids, "trace_id", "left_semi")), k=1, extra=7)
+    leading = stage(basis_frame(spark, basis, 1).select("bucket", "value"), "leading-vector")
+    scores = _scores_from_weights(traces, weights, leading)
+    inner = bin_edges(scores, window)
+    dist = binned_distribution(scores, window, inner).where(F.col("window") == "baseline")
+    shares = [r["share"] for r in dist.orderBy("bin").collect()]
+    return FrozenTextModel(text_col, idf, n, leading, inner, shares)
+
+
+def _scores_from_weights(traces: DataFrame, weights: DataFrame, leading: DataFrame) -> DataFrame:
+    """(date, value): rounded projection on the leading vector; 0 without terms."""
+    dots = (weights.join(F.broadcast(leading), "bucket").groupBy("trace_id")
+            .agg(F.sum(F.col("weight") * F.col("value")).alias("_s")))
+    return (traces.select("trace_id", "date").join(dots, "trace_id", "left")
+            .select("trace_id", "date", rounded(F.coalesce(F.col("_s"), F.lit(0.0))).alias("value")))
+
+
+def frozen_scores(rows: DataFrame, state: FrozenTextModel) -> DataFrame:
+    """(trace_id, date, value) of new traces under the frozen baseline model."""
+    grams = hashed_ngrams(rows, state.text_col)
+    weights = apply_idf(grams, state.idf, state.n_baseline)
+    return _scores_from_weights(rows, weights, state.leading)
+
+
+def frozen_day_counts(rows: DataFrame, state: FrozenTextModel) -> DataFrame:
+    """(date, bin, n, score_sum) of the given traces, the additive per-day state."""
+    s = frozen_scores(rows, state)
+    return (s.groupBy("date", bin_column(F.col("value"), state.inner_edges).alias("bin"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("score_sum")))
+
+
+def frozen_timeline(counts: DataFrame, state: FrozenTextModel, alert: float = ALERT_LEVEL,
+                    watch: float = WATCH_LEVEL) -> DataFrame:
+    """Daily n, mean score, PSI, KL and flags from per-day bin counts."""
+    spark = counts.sparkSession
+    days = counts.groupBy("date").agg(F.sum("n").alias("_total"), F.sum("score_sum").alias("_sum"))
+    bins = spark.createDataFrame([(i, float(e)) for i, e in enumerate(state.baseline_shares)], "bin int, e double")
+    grid = days.crossJoin(F.broadcast(bins))
+    j = grid.join(counts.select("date", "bin", "n"), ["date", "bin"], "left").withColumn(
+        "n", F.coalesce(F.col("n"), F.lit(0)))
+    a = F.greatest(F.col("n") / F.greatest(F.col("_total"), F.lit(1)), F.lit(SHARE_FLOOR))
+    ratio = F.log(a / F.col("e"))
+    out = j.groupBy("date").agg(F.first("_total").alias("n"), (F.first("_sum") / F.first("_total")).alias("score_mean"),
+                                F.sum((a - F.col("e")) * ratio).alias("psi"), F.sum(a * ratio).alias("kl"))
+    return out.select("date", F.col("n").cast("long").alias("n"), "score_mean", "psi", "kl",
+                      (F.col("psi") >= F.lit(alert)).alias("alert"),
+                      ((F.col("psi") >= F.lit(watch)) & (F.col("psi") < F.lit(alert))).alias("watch")).orderBy("date")

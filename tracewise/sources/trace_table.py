@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracewise.operators.ingest import latest_delivery
-from tracewise.sources.schema import CONFORMED_COLUMNS, VERSION_COLUMN
+
+from tracewise.sources.schema import CONFORMED_COLUMNS, CONFORMED_SCHEMA, VERSION_COLUMN
 from tracewise.sources.staging import stage
 
 # Upper bound of rows per written file, so no file grows with a day's volume.
@@ -41,10 +43,21 @@ def write_trace_table(df: DataFrame, path: str, mode: str = "overwrite") -> None
      .parquet(path))
 
 
+STORED_SCHEMA = T.StructType(
+    [f for f in CONFORMED_SCHEMA.fields if f.name != "date"]
+    + [T.StructField(VERSION_COLUMN, T.TimestampNTZType(), True), T.StructField("date", T.DateType(), True)])
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty trace table at ``path`` (no day folders yet)."""
+    empty = spark.createDataFrame([], STORED_SCHEMA)
+    empty.write.mode("overwrite").partitionBy("date").parquet(path)
+
+
 def read_trace_table(spark: SparkSession, path: str, start=None, end=None,
                      with_version: bool = False) -> DataFrame:
     """Read a stored trace table; date bounds prune whole day folders."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(STORED_SCHEMA).parquet(path)
     if start is not None:
         df = df.where(F.col("date") >= F.lit(str(start)).cast("date"))
     if end is not None:
@@ -117,12 +130,19 @@ def _signature() -> Column:
 
 
 def upsert_traces(spark: SparkSession, path: str, updates: DataFrame, prefer_updates: bool = True) -> DataFrame:
-    """Merge conformed rows into the stored table by ``trace_id``.
+    """Merge conformed rows into the stored table by ``trace_id``; return the table."""
+    merge_into(spark, path, updates, prefer_updates)
+    return read_trace_table(spark, path)
+
+
+def merge_into(spark: SparkSession, path: str, updates: DataFrame, prefer_updates: bool = True) -> list:
+    """Merge conformed rows (with ``ingested_at``) by ``trace_id``; return changed days.
 
     Per trace the row with the greatest ``ingested_at`` wins; on a tie the
     update wins when ``prefer_updates``.  Only day folders whose content
     changes are rewritten, so merging the same rows twice rewrites nothing
     the second time.  A trace whose day changed is removed from its old day.
+    The list of changed days is at most one entry per day.
     """
     upd = latest_delivery(updates.select(*CONFORMED_COLUMNS, VERSION_COLUMN))
     current = read_trace_table(spark, path, with_version=True)
@@ -140,10 +160,10 @@ def upsert_traces(spark: SparkSession, path: str, updates: DataFrame, prefer_upd
     win_rows = winners.select(*CONFORMED_COLUMNS, VERSION_COLUMN)
     kept = (current.join(F.broadcast(changed_days), "date", "left_semi")
             .join(win_rows.select("trace_id"), "trace_id", "left_anti"))
-    out = stage(win_rows.unionByName(kept), "upsert-days")
-    if not out.isEmpty():
-        _overwrite_days(out, path)
-    return read_trace_table(spark, path)
+    days = sorted(r[0] for r in changed_days.collect())
+    if days:
+        _overwrite_days(stage(win_rows.unionByName(kept), "upsert-days"), path)
+    return days
 
 
 def dataset_summary(spark: SparkSession, path: str) -> DataFrame:
