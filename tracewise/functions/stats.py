@@ -70,14 +70,40 @@ def _running(df: DataFrame, part: Sequence[str], order: str, count: str, end: st
 IN_MEMORY_GROUP_LIMIT = 1_000_000
 
 
+_row_bounds: dict[int, tuple[DataFrame, int]] = {}
+
+
+def register_row_bound(df: DataFrame, rows: int) -> None:
+    """Record that ``df`` holds at most ``rows`` rows (for example a stored table's count)."""
+    _row_bounds[id(df)] = (df, int(rows))
+
+
+def row_bound(df: DataFrame) -> int | None:
+    """The recorded upper bound of ``df``'s rows, if any."""
+    known = _row_bounds.get(id(df))
+    return known[1] if known is not None and known[0] is df else None
+
+
+def bounded_by(derived: DataFrame, source: DataFrame) -> DataFrame:
+    """Carry ``source``'s row bound to a frame that cannot have more rows."""
+    bound = row_bound(source)
+    if bound is not None:
+        register_row_bound(derived, bound)
+    return derived
+
+
 def fits_in_memory(df: DataFrame, value: str, in_memory_limit: int | None = IN_MEMORY_GROUP_LIMIT) -> bool:
     """True when the whole input has at most ``in_memory_limit`` non-null values.
 
     Then no group can exceed the limit, and Spark's ``percentile`` buffer is
-    bounded.  The check is one scan of one column without a shuffle.
+    bounded.  A recorded row bound answers without a job; otherwise the check
+    is one scan of one column without a shuffle.
     """
     if in_memory_limit is None:
         return False
+    bound = row_bound(df)
+    if bound is not None and bound <= in_memory_limit:
+        return True
     return df.where(F.col(value).isNotNull()).limit(in_memory_limit + 1).count() <= in_memory_limit
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracewise.functions.stats import (exact_percentiles, fits_in_memory, group_key,
+from tracewise.functions.stats import (bounded_by, exact_percentiles, fits_in_memory, group_key,
                                       percentile_aggregates, radix_percentiles)
 
 P50_P90_P99 = (0.5, 0.9, 0.99)
@@ -28,6 +28,15 @@ def _rates() -> list[Column]:
             _rate("is_hallucination").alias("halluc_rate")]
 
 
+def sorted_report(df: DataFrame, *order) -> DataFrame:
+    """Order a report whose size follows a dimension (models, days, tenants).
+
+    The rows are gathered in one partition and sorted there, which avoids
+    the sampling job of a range-partitioned global sort.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def _grouped(df: DataFrame, keys: Sequence[str], aggs: list[Column], probs: Sequence[float] = (),
              names: Sequence[str] = (), value: str = "latency_ms") -> DataFrame:
     """Per-group aggregates plus exact percentiles, keys expanded back to columns."""
@@ -72,9 +81,9 @@ def by_model(conformed: DataFrame) -> DataFrame:
         (F.avg("cost_usd") * F.lit(1000.0)).alias("cost_per_1k_traces"),
         *_rates(),
     ], P50_P90_P99, ("p50_ms", "p90_ms", "p99_ms"))
-    return out.select("model", "traces", "tokens", "cost_usd", "cost_per_1k_traces", "p50_ms", "p90_ms",
-                      "p99_ms", "error_rate", "timeout_rate", "halluc_rate").orderBy(
-        F.col("cost_usd").desc_nulls_last(), F.col("model").asc_nulls_last())
+    out = out.select("model", "traces", "tokens", "cost_usd", "cost_per_1k_traces", "p50_ms", "p90_ms",
+                      "p99_ms", "error_rate", "timeout_rate", "halluc_rate")
+    return sorted_report(out, F.col("cost_usd").desc_nulls_last(), F.col("model").asc_nulls_last())
 
 
 def by_day(conformed: DataFrame) -> DataFrame:
@@ -85,8 +94,8 @@ def by_day(conformed: DataFrame) -> DataFrame:
         F.sum("total_tokens").cast("long").alias("tokens"),
         *_rates(),
     ], P50_P90_P99, ("p50_ms", "p90_ms", "p99_ms"))
-    return out.select("date", "traces", "cost_usd", "tokens", "p50_ms", "p90_ms", "p99_ms",
-                      "error_rate", "timeout_rate", "halluc_rate").orderBy("date")
+    return sorted_report(out.select("date", "traces", "cost_usd", "tokens", "p50_ms", "p90_ms", "p99_ms",
+                                    "error_rate", "timeout_rate", "halluc_rate"), "date")
 
 
 def by_tenant(conformed: DataFrame) -> DataFrame:
@@ -101,15 +110,15 @@ def by_tenant(conformed: DataFrame) -> DataFrame:
         F.sum("total_tokens").cast("long").alias("tokens"),
         _rate("is_hallucination").alias("halluc_rate"),
     ], (0.99,), ("p99_ms",))
-    return out.select("tenant", "traces", "cost_usd", "tokens", "p99_ms", "halluc_rate").orderBy(
-        F.col("cost_usd").desc_nulls_last(), F.col("tenant").asc_nulls_first())
+    return sorted_report(out.select("tenant", "traces", "cost_usd", "tokens", "p99_ms", "halluc_rate"),
+                         F.col("cost_usd").desc_nulls_last(), F.col("tenant").asc_nulls_first())
 
 
 def by_model_day(conformed: DataFrame) -> DataFrame:
     """Latency percentiles per (date, model)."""
     out = _grouped(conformed, ["date", "model"], [F.count(F.lit(1)).alias("traces")],
                    P50_P90_P99, ("p50_ms", "p90_ms", "p99_ms"))
-    return out.select("date", "model", "traces", "p50_ms", "p90_ms", "p99_ms").orderBy("date", "model")
+    return sorted_report(out.select("date", "model", "traces", "p50_ms", "p90_ms", "p99_ms"), "date", "model")
 
 
 def requests_per_minute(conformed: DataFrame) -> DataFrame:
@@ -117,13 +126,14 @@ def requests_per_minute(conformed: DataFrame) -> DataFrame:
 
     ``window`` keeps the zone-less timestamp type, unlike ``date_trunc``.
     """
-    return (conformed.groupBy(F.window("ts", "1 minute").start.alias("minute"))
-            .agg(F.count(F.lit(1)).alias("rpm")))
+    out = (conformed.groupBy(F.window("ts", "1 minute").start.alias("minute"))
+           .agg(F.count(F.lit(1)).alias("rpm")))
+    return bounded_by(out, conformed)
 
 
 def throughput(per_minute: DataFrame) -> DataFrame:
     """Median, 95th percentile and peak of requests per busy minute."""
-    rpm = per_minute.select(F.col("rpm").cast("double").alias("rpm_d"), "rpm")
+    rpm = bounded_by(per_minute.select(F.col("rpm").cast("double").alias("rpm_d"), "rpm"), per_minute)
     out = _grouped(rpm, [], [F.max("rpm").alias("peak_rpm")], (0.5, 0.95), ("median_rpm", "p95_rpm"),
                    value="rpm_d")
     return out.select("median_rpm", "p95_rpm", F.col("peak_rpm").cast("long").alias("peak_rpm"))
@@ -133,13 +143,14 @@ def latency_bands(conformed: DataFrame, model: str) -> DataFrame:
     """Daily fleet p50, p90, p99 in seconds next to one model's daily p99."""
     fleet = _grouped(conformed, ["date"], [F.count(F.lit(1)).alias("_n")], P50_P90_P99,
                      ("p50", "p90", "p99"))
-    one = exact_percentiles(conformed.where(F.col("model") == F.lit(model)), ["date"], "latency_ms",
+    one = exact_percentiles(bounded_by(conformed.where(F.col("model") == F.lit(model)), conformed),
+                            ["date"], "latency_ms",
                             (0.99,), ("model_p99",))
     one = one.select(F.col("_g")["date"].alias("date"), "model_p99")
-    return (fleet.join(one, "date", "left")
-            .select("date", (F.col("p50") / 1000.0).alias("p50_s"), (F.col("p90") / 1000.0).alias("p90_s"),
-                    (F.col("p99") / 1000.0).alias("p99_s"), (F.col("model_p99") / 1000.0).alias("model_p99_s"))
-            .orderBy("date"))
+    return sorted_report(fleet.join(one, "date", "left")
+                         .select("date", (F.col("p50") / 1000.0).alias("p50_s"), (F.col("p90") / 1000.0).alias("p90_s"),
+                                 (F.col("p99") / 1000.0).alias("p99_s"),
+                                 (F.col("model_p99") / 1000.0).alias("model_p99_s")), "date")
 
 
 def model_ranking(conformed: DataFrame, models: DataFrame) -> DataFrame:
@@ -157,20 +168,19 @@ def model_ranking(conformed: DataFrame, models: DataFrame) -> DataFrame:
     tokens = Window.orderBy(F.col("tokens").desc_nulls_last(), F.col("model"))
     return t.select("model", "traces", "cost_usd", "tokens",
                     F.row_number().over(spend).alias("spend_rank"),
-                    F.row_number().over(tokens).alias("token_rank")).orderBy("spend_rank")
+                    F.row_number().over(tokens).alias("token_rank"))
 
 
 def regime_comparison(conformed: DataFrame) -> DataFrame:
     """Hallucination and error rate before and after the cutover."""
-    return (conformed.groupBy("regime")
-            .agg(F.count(F.lit(1)).alias("traces"), _rate("is_hallucination").alias("halluc_rate"),
-                 _rate("is_error").alias("error_rate"))
-            .orderBy("regime"))
+    return sorted_report(conformed.groupBy("regime")
+                         .agg(F.count(F.lit(1)).alias("traces"), _rate("is_hallucination").alias("halluc_rate"),
+                              _rate("is_error").alias("error_rate")), "regime")
 
 
 def tail_latency_regression(conformed: DataFrame, factor: float = 1.4) -> DataFrame:
     """Per model, p99 of ok calls before and after the cutover and a regression flag."""
-    ok = conformed.where(F.col("status") == "ok")
+    ok = bounded_by(conformed.where(F.col("status") == "ok"), conformed)
     models = ok.groupBy(group_key(["model"]).alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
     per = exact_percentiles(ok, ["model", "regime"], "latency_ms", (0.99,), ("p99",))
     per = per.select(F.struct(F.col("_g")["model"].alias("model")).alias("_g"),
@@ -180,10 +190,9 @@ def tail_latency_regression(conformed: DataFrame, factor: float = 1.4) -> DataFr
         F.max(F.when(F.col("regime") == "drift", F.col("p99"))).alias("p99_drift"))
     out = models.join(wide, "_g", "left")
     ratio = F.when(F.col("p99_baseline") != 0, F.col("p99_drift") / F.col("p99_baseline"))
-    return (out.select(F.col("_g")["model"].alias("model"), "p99_baseline", "p99_drift")
-            .withColumn("ratio", ratio)
-            .withColumn("regressed", F.coalesce(F.col("ratio") > F.lit(factor), F.lit(False)))
-            .orderBy("model"))
+    return sorted_report(out.select(F.col("_g")["model"].alias("model"), "p99_baseline", "p99_drift")
+                         .withColumn("ratio", ratio)
+                         .withColumn("regressed", F.coalesce(F.col("ratio") > F.lit(factor), F.lit(False))), "model")
 
 
 def approx_latency_by_model(conformed: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -196,8 +205,7 @@ def approx_latency_by_model(conformed: DataFrame, accuracy: int = 10000) -> Data
             .agg(F.count(F.lit(1)).alias("traces"),
                  F.percentile_approx("latency_ms", list(P50_P90_P99), accuracy).alias("_q"))
             .select("model", "traces", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p90_ms"),
-                    F.col("_q")[2].alias("p99_ms"))
-            .orderBy("model"))
+                    F.col("_q")[2].alias("p99_ms")))
 
 
 def approx_fleet_overview(conformed: DataFrame, accuracy: int = 10000, rsd: float = 0.01) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracewise.functions.stats import exact_percentiles, group_key, rint_round
-from tracewise.operators.analytics import by_model
+from tracewise.operators.analytics import by_model, sorted_report
 
 # Weights of the three quality terms and the latency objective.
 W_HALLUC, W_RELIABILITY, W_LATENCY = 0.45, 0.35, 0.20
@@ -51,7 +51,7 @@ def model_scorecard(conformed: DataFrame) -> DataFrame:
     """by_model plus rounded quality score and grade, best first."""
     card = _score_and_grade(by_model(conformed).withColumn(
         "cost_per_1k_traces", rint_round(F.col("cost_per_1k_traces"))))
-    return card.orderBy(F.col("quality_score").desc_nulls_last(), F.col("model"))
+    return sorted_report(card, F.col("quality_score").desc_nulls_last(), F.col("model"))
 
 
 def quality_grade(scorecard: DataFrame) -> DataFrame:
@@ -85,4 +85,4 @@ def scorecard_by_day(conformed: DataFrame) -> DataFrame:
     agg = agg.join(exact_percentiles(conformed, keys, "latency_ms", (0.99,), ("p99_ms",)), "_g", "left")
     out = agg.select(F.col("_g")["date"].alias("date"), F.col("_g")["model"].alias("model"), "traces",
                      "cost_usd", "p99_ms", "error_rate", "timeout_rate", "halluc_rate")
-    return _score_and_grade(out).orderBy("date", "model")
+    return sorted_report(_score_and_grade(out), "date", "model")

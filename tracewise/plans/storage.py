@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewise.operators.ingest import conform_traces, default_cutover
-from tracewise.plans.snapshot import conformed_snapshot
+from tracewise.plans.snapshot import conformed_snapshot, register_snapshot
 from tracewise.session import configure, work_path
 from tracewise.sources import tables
 from tracewise.sources import trace_table as T
@@ -40,6 +40,8 @@ def ingest_traces(spark: SparkSession, root: str, out: str | None = None, cutove
     out = out or work_path(spark, "traces")
     cut = first_day_cutover(spark, root, cutover)
     T.write_trace_table(conform_traces(tables.read_traces(spark, root), cut, keep_version=True), out)
+    if cutover is None:
+        register_snapshot(spark, root, out)
     return T.read_trace_table(spark, out)
 
 
