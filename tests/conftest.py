@@ -42,6 +42,10 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)) and getattr(v, "ndim", 0) > 0:
+        return [_norm(x) for x in v.tolist()]
+    if isinstance(v, (list, tuple)):
+        return [_norm(x) for x in v]
     if isinstance(v, float) and math.isnan(v):
         return None
     try:
@@ -59,7 +63,7 @@ def assert_frames_match(got: pd.DataFrame, exp: pd.DataFrame, keys: list[str] |
     """Same columns, same rows (by key or in order), floats within ``rel``."""
     assert list(got.columns) == list(exp.columns), (list(got.columns), list(exp.columns))
     assert len(got) == len(exp), (len(got), len(exp))
-    if not ordered:
+    if not ordered and len(got) > 1:
         sort = keys or list(got.columns)
         got = got.sort_values(sort, na_position="first", kind="mergesort").reset_index(drop=True)
         exp = exp.sort_values(sort, na_position="first", kind="mergesort").reset_index(drop=True)
@@ -69,6 +73,8 @@ def assert_frames_match(got: pd.DataFrame, exp: pd.DataFrame, keys: list[str] |
             if a is None or b is None:
                 assert a is None and b is None, (c, i, a, b)
             elif isinstance(a, float) or isinstance(b, float):
+                if a == b:
+                    continue
                 assert abs(float(a) - float(b)) <= rel * max(1.0, abs(float(b))), (c, i, a, b)
             elif hasattr(a, "isoformat") and hasattr(b, "isoformat"):
                 assert str(pd.Timestamp(a)) == str(pd.Timestamp(b)), (c, i, a, b)

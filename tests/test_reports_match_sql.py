@@ -9,7 +9,7 @@ import pytest
 
 from conftest import assert_frames_match, duck
 from tracewise.operators import reference_sql as sql
-from tracewise.plans import reports, storage
+from tracewise.plans import detection, drifting, reports, storage
 
 CASES = [
     ("dedup_traces", reports.dedup_traces_job, sql.DEDUP_TRACES_SQL, ["trace_id"]),
@@ -33,11 +33,27 @@ CASES = [
     ("quality_grade", reports.quality_grade_job, sql.QUALITY_GRADE_SQL, ["model"]),
     ("fleet_rollup", reports.fleet_rollup_job, sql.FLEET_ROLLUP_SQL, None),
     ("scorecard_by_day", reports.scorecard_by_day_job, sql.SCORECARD_BY_DAY_SQL, ["date", "model"]),
+    ("integrity_audit", reports.integrity_audit_job, sql.INTEGRITY_AUDIT_SQL, None),
     ("cost_audit", reports.cost_audit_job, sql.COST_AUDIT_SQL, ["trace_id"]),
     ("rollup_reconciliation", reports.rollup_reconciliation_job, sql.ROLLUP_RECONCILIATION_SQL, ["dimension"]),
     ("ingest_traces", storage.ingest_traces_job, sql.INGEST_TRACES_SQL, ["trace_id"]),
     ("replace_days", storage.replace_days_job, sql.REPLACE_DAYS_SQL, ["trace_id"]),
     ("upsert_traces", storage.upsert_traces_job, sql.UPSERT_TRACES_SQL, ["trace_id"]),
+    ("groundedness", detection.groundedness_job, sql.GROUNDEDNESS_SQL, ["trace_id"]),
+    ("hedge_count", detection.hedge_count_job, sql.HEDGE_COUNT_SQL, ["trace_id"]),
+    ("detector_features", detection.detector_features_job, sql.DETECTOR_FEATURES_SQL, ["trace_id"]),
+    ("heuristic_score", detection.heuristic_score_job, sql.HEURISTIC_SCORE_SQL, ["trace_id"]),
+    ("pr_curve", detection.pr_curve_job, sql.PR_CURVE_SQL, ["threshold"]),
+    ("best_f1_threshold", detection.best_f1_threshold_job, sql.BEST_F1_THRESHOLD_SQL, None),
+    ("threshold_metrics", detection.threshold_metrics_job, sql.THRESHOLD_METRICS_SQL, None),
+    ("roc_auc", detection.roc_auc_job, sql.ROC_AUC_SQL, None),
+    ("average_precision", detection.average_precision_job, sql.AVERAGE_PRECISION_SQL, None),
+    ("baseline_window", drifting.baseline_window_job, sql.BASELINE_WINDOW_SQL, ["date"]),
+    ("baseline_bin_edges", drifting.baseline_bin_edges_job, sql.BASELINE_BIN_EDGES_SQL, ["edge_index"]),
+    ("binned_distribution", drifting.binned_distribution_job, sql.BINNED_DISTRIBUTION_SQL, ["window", "bin"]),
+    ("psi", drifting.psi_job, sql.PSI_SQL, ["date"]),
+    ("kl_divergence", drifting.kl_divergence_job, sql.KL_DIVERGENCE_SQL, ["date"]),
+    ("hashed_ngrams", drifting.hashed_ngrams_job, sql.HASHED_NGRAMS_SQL, ["trace_id", "bucket"]),
 ]
 
 

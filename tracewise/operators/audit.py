@@ -15,17 +15,19 @@ COST_TOLERANCE = 1e-6
 def integrity_audit(raw: DataFrame, conformed: DataFrame) -> DataFrame:
     """Rows, ids, repeats, days, null prompts and costs, missing columns.
 
-    Each figure is an aggregate: distinct rows and repeated ids come from
-    grouping by the key, never from collecting rows.
+    Each figure is an aggregate: repeated ids come from grouping by the key.
+    Deliveries equal in (trace_id, ingested_at) are copies of each other, so
+    distinct whole rows are counted as distinct (trace_id, ingested_at)
+    pairs, which avoids shuffling the text columns.
     """
     present = set(raw.columns)
     missing = sorted(c for c in RAW_COLUMNS if c not in present)
-    cols = [c for c in RAW_COLUMNS if c in present]
     per_id = raw.groupBy("trace_id").agg(F.count(F.lit(1)).alias("_n"))
     ids = per_id.agg(F.count(F.lit(1)).alias("distinct_trace_ids"),
                      F.count_if(F.col("_n") > 1).alias("repeated_ids"),
                      F.sum("_n").alias("rows"))
-    distinct_rows = raw.select(*cols).distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
+    distinct_rows = (raw.select("trace_id", "ingested_at").distinct()
+                     .agg(F.count(F.lit(1)).alias("_distinct_rows")))
     days = raw.agg(F.countDistinct(F.to_date("ts")).alias("days"))
     nulls = conformed.agg(F.count_if(F.col("prompt").isNull()).alias("null_prompts"),
                           F.count_if(F.col("cost_usd").isNull()).alias("null_costs"))

@@ -267,3 +267,170 @@ WHERE rn = 1
 
 WRITE_TRACES_SQL = CONFORM_TRACES_SQL
 INGEST_TRACES_SQL = CONFORM_TRACES_SQL
+
+INTEGRITY_AUDIT_SQL = over_conformed("""
+SELECT t.rows, t.distinct_trace_ids, t.repeated_ids, t.rows - t.distinct_rows AS exact_repeat_rows, t.days,
+  n.null_prompts, n.null_costs, CAST([] AS VARCHAR[]) AS missing_columns,
+  (n.null_prompts = 0 AND n.null_costs = 0 AND t.repeated_ids = 0) AS passed
+FROM (SELECT count(*) AS rows, count(DISTINCT trace_id) AS distinct_trace_ids,
+        (SELECT count(*) FROM (SELECT trace_id FROM traces GROUP BY 1 HAVING count(*) > 1)) AS repeated_ids,
+        (SELECT count(*) FROM (SELECT DISTINCT * FROM traces)) AS distinct_rows,
+        count(DISTINCT CAST(ts AS DATE)) AS days
+      FROM traces) t,
+     (SELECT count(*) FILTER (WHERE prompt IS NULL) AS null_prompts,
+             count(*) FILTER (WHERE cost_usd IS NULL) AS null_costs FROM c) n
+""")
+
+# Whitespace tokens in DuckDB's regular expressions (same set as the Spark tokeniser).
+_WS = r"'[^\s\p{Z}\x0b\x1c-\x1f\x{85}]+'"
+
+_TOKENS = f"""
+, tok AS (
+  SELECT trace_id, prompt, response, prompt_tokens, completion_tokens, n_tool_calls, is_hallucination, status,
+    regexp_extract_all(coalesce(prompt, ''), {_WS}) AS pt,
+    regexp_extract_all(coalesce(response, ''), {_WS}) AS rt
+  FROM c)
+, hedges AS (
+  SELECT trace_id, count(*) AS n FROM (SELECT trace_id, unnest(rt) AS t FROM tok) x
+  JOIN (SELECT DISTINCT token FROM hedge_terms) h ON x.t = h.token GROUP BY trace_id)
+, feat AS (
+  SELECT tok.trace_id, status,
+    CASE WHEN len(list_distinct(list_concat(pt, rt))) = 0 THEN 0.0
+         ELSE len(list_intersect(list_distinct(pt), list_distinct(rt))) / len(list_distinct(list_concat(pt, rt)))
+    END AS groundedness,
+    CAST(coalesce(hedges.n, 0) AS INTEGER) AS hedge_count,
+    CAST(len(rt) AS INTEGER) AS resp_len,
+    ln(1 + completion_tokens) AS log_completion_tokens,
+    ln(1 + prompt_tokens) AS log_prompt_tokens,
+    CAST(n_tool_calls AS INTEGER) AS n_tool_calls,
+    is_hallucination
+  FROM tok LEFT JOIN hedges USING (trace_id))
+"""
+
+GROUNDEDNESS_SQL = over_conformed(_TOKENS + "SELECT trace_id, groundedness FROM feat")
+
+HEDGE_COUNT_SQL = over_conformed(_TOKENS + "SELECT trace_id, hedge_count FROM feat")
+
+DETECTOR_FEATURES_SQL = over_conformed(_TOKENS + """
+SELECT trace_id, groundedness, hedge_count, resp_len, log_completion_tokens, log_prompt_tokens, n_tool_calls,
+  is_hallucination
+FROM feat WHERE status = 'ok'
+""")
+
+_HEURISTIC = _TOKENS + """
+, heur AS (
+  SELECT trace_id, (1 - groundedness) + 0.15 * least(hedge_count, 4) AS score, is_hallucination
+  FROM feat WHERE status = 'ok')
+, cnt AS (
+  SELECT round(score, 9) AS t, count(*) FILTER (WHERE is_hallucination) AS pos,
+    count(*) FILTER (WHERE NOT is_hallucination) AS neg
+  FROM heur GROUP BY 1)
+, cum AS (
+  SELECT t, pos, neg, sum(pos) OVER (ORDER BY t DESC) AS cp, sum(neg) OVER (ORDER BY t DESC) AS cn,
+    sum(pos) OVER () AS p_all, sum(neg) OVER () AS n_all
+  FROM cnt)
+, curve AS (
+  SELECT t AS threshold, CAST(cp AS BIGINT) AS tp, CAST(cn AS BIGINT) AS fp, cp / (cp + cn) AS precision,
+    CASE WHEN p_all > 0 THEN cp / p_all END AS recall, p_all
+  FROM cum)
+, best AS (
+  SELECT threshold, precision, recall,
+    CASE WHEN tp > 0 THEN 2.0 * tp / (tp + fp + p_all) ELSE 0.0 END AS f1
+  FROM curve ORDER BY f1 DESC, threshold ASC LIMIT 1)
+"""
+
+HEURISTIC_SCORE_SQL = over_conformed(_HEURISTIC + "SELECT trace_id, score, is_hallucination FROM heur")
+
+PR_CURVE_SQL = over_conformed(_HEURISTIC + """
+SELECT threshold, tp, fp, precision, recall FROM curve
+UNION ALL SELECT NULL, 0, 0, 1.0, 0.0
+""")
+
+BEST_F1_THRESHOLD_SQL = over_conformed(_HEURISTIC + "SELECT threshold, precision, recall, f1 FROM best")
+
+THRESHOLD_METRICS_SQL = over_conformed(_HEURISTIC + """
+, m AS (
+  SELECT (SELECT threshold FROM best) AS threshold,
+    CAST(count(*) FILTER (WHERE round(score, 9) >= (SELECT threshold FROM best) AND is_hallucination) AS BIGINT) AS tp,
+    CAST(count(*) FILTER (WHERE round(score, 9) >= (SELECT threshold FROM best) AND NOT is_hallucination) AS BIGINT)
+      AS fp,
+    CAST(count(*) FILTER (WHERE round(score, 9) < (SELECT threshold FROM best) AND is_hallucination) AS BIGINT) AS fn
+  FROM heur)
+SELECT threshold, tp, fp, fn,
+  CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+  CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall,
+  CASE WHEN tp > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1
+FROM m
+""")
+
+ROC_AUC_SQL = over_conformed(_HEURISTIC + """
+SELECT CASE WHEN max(p_all) > 0 AND max(n_all) > 0 THEN sum(neg * (cp - pos / 2.0)) / (max(p_all) * max(n_all)) END
+    AS auc,
+  CAST(max(p_all) AS BIGINT) AS positives, CAST(max(n_all) AS BIGINT) AS negatives
+FROM cum
+""")
+
+AVERAGE_PRECISION_SQL = over_conformed(_HEURISTIC + """
+SELECT CASE WHEN max(p_all) > 0 THEN sum(pos * cp / (cp + cn)) / max(p_all) END AS ap FROM cum
+""")
+
+BASELINE_WINDOW_SQL = over_conformed("""
+SELECT date, CAST(row_number() OVER (ORDER BY date) - 1 AS INTEGER) AS day_index,
+  row_number() OVER (ORDER BY date) - 1 < greatest(2, floor(count(*) OVER () * 0.4)) AS is_baseline
+FROM (SELECT DISTINCT date FROM c) ORDER BY date
+""")
+
+_LATENCY_BINS = """
+, w AS (
+  SELECT date, row_number() OVER (ORDER BY date) - 1 < greatest(2, floor(count(*) OVER () * 0.4)) AS is_baseline
+  FROM (SELECT DISTINCT date FROM c))
+, v AS (SELECT date, round(latency_ms, 9) AS value FROM c WHERE latency_ms IS NOT NULL)
+, e AS (
+  SELECT quantile_cont(value, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS q
+  FROM v WHERE date IN (SELECT date FROM w WHERE is_baseline))
+, b AS (
+  SELECT v.date, len(list_filter(e.q, lambda x: x <= v.value)) AS bin FROM v, e)
+, windows AS (
+  SELECT DISTINCT strftime(date, '%Y-%m-%d') AS "window" FROM v UNION ALL SELECT 'baseline')
+, counts AS (
+  SELECT strftime(date, '%Y-%m-%d') AS "window", bin, count(*) AS n FROM b GROUP BY 1, 2
+  UNION ALL
+  SELECT 'baseline', bin, count(*) FROM b WHERE date IN (SELECT date FROM w WHERE is_baseline) GROUP BY 2)
+, dist AS (
+  SELECT g."window", g.bin, CAST(coalesce(c2.n, 0) AS BIGINT) AS n,
+    greatest(coalesce(c2.n, 0) / greatest(sum(coalesce(c2.n, 0)) OVER (PARTITION BY g."window"), 1), 1e-6) AS share
+  FROM (SELECT "window", bin FROM windows, range(10) r(bin)) g
+  LEFT JOIN counts c2 ON g."window" = c2."window" AND g.bin = c2.bin)
+, pk AS (
+  SELECT CAST(a."window" AS DATE) AS date, sum((a.share - e2.share) * ln(a.share / e2.share)) AS psi,
+    sum(a.share * ln(a.share / e2.share)) AS kl
+  FROM dist a JOIN dist e2 ON e2."window" = 'baseline' AND a.bin = e2.bin
+  WHERE a."window" <> 'baseline' GROUP BY 1)
+"""
+
+BASELINE_BIN_EDGES_SQL = over_conformed(_LATENCY_BINS + """
+SELECT CAST(i AS INTEGER) AS edge_index,
+  CASE WHEN i = 0 THEN CAST('-inf' AS DOUBLE) WHEN i = 10 THEN CAST('inf' AS DOUBLE) ELSE (SELECT q FROM e)[i] END
+    AS edge
+FROM range(11) r(i)
+""")
+
+BINNED_DISTRIBUTION_SQL = over_conformed(_LATENCY_BINS + """
+SELECT "window", CAST(bin AS INTEGER) AS bin, n, share FROM dist ORDER BY 1, 2
+""")
+
+PSI_SQL = over_conformed(_LATENCY_BINS + "SELECT date, psi FROM pk ORDER BY date")
+
+KL_DIVERGENCE_SQL = over_conformed(_LATENCY_BINS + "SELECT date, kl FROM pk ORDER BY date")
+
+_WORDS = r"'[\p{L}\p{N}_]{2,}'"
+
+HASHED_NGRAMS_SQL = over_conformed(f"""
+, w AS (SELECT trace_id, regexp_extract_all(lower(response), {_WORDS}) AS t FROM c)
+, terms AS (
+  SELECT trace_id, unnest(list_concat(t, list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1]))) AS term
+  FROM w)
+SELECT trace_id, CAST((('0x' || substr(md5('term:' || term), 1, 15))::BIGINT) % 262144 AS INTEGER) AS bucket,
+  count(*) AS count
+FROM terms GROUP BY 1, 2
+""")
