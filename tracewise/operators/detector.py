@@ -125,6 +125,10 @@ class Standardizer:
     def z(self, feature: str) -> Column:
         return (F.col(feature) - F.lit(self.means[feature])) / F.lit(self.scales[feature])
 
+    def frame(self, spark: SparkSession) -> DataFrame:
+        rows = [(f, self.means[f], self.scales[f]) for f in FEATURES]
+        return spark.createDataFrame(rows, "feature string, mean double, scale double")
+
 
 def fit_standardizer(train: DataFrame) -> Standardizer:
     """Mean and population deviation of each feature over the training rows.

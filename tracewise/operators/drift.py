@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracewise.functions.stats import exact_percentiles
+from tracewise.functions.stats import bounded_by, exact_percentiles
 from tracewise.functions.text import N_BUCKETS, term_bucket, unigrams_and_bigrams, word_tokens
 from tracewise.sources.staging import stage
 
@@ -149,11 +149,9 @@ def _gram_partials(bc_vocab, bc_basis, k: int):
                 w_acc[:, j] += np.bincount(b, weights=x * s[row, j], minlength=v.shape[0])
             g_acc += s.T @ s
         touched = np.nonzero(np.any(w_acc != 0.0, axis=1))[0]
-        yield pd.DataFrame({"pos": np.repeat(touched, k).astype(np.int64),
-                            "comp": np.tile(np.arange(k), len(touched)).astype(np.int64),
-                            "val": w_acc[touched].ravel()})
-        yield pd.DataFrame({"pos": np.full(k * k, -1, dtype=np.int64), "comp": np.arange(k * k, dtype=np.int64),
-                            "val": g_acc.ravel()})
+        yield pd.DataFrame({"pos": touched.astype(np.int64), "vec": list(w_acc[touched])})
+        # The Gram matrix travels as k rows of k numbers under negative positions.
+        yield pd.DataFrame({"pos": -1 - np.arange(k, dtype=np.int64), "vec": list(g_acc)})
     return step
 
 
@@ -184,16 +182,16 @@ def top_singular_vectors(packed: DataFrame, k: int = 8, extra: int = 8, tol: flo
     bc_vocab = spark.sparkContext.broadcast(vocab)
     for rnd in range(1, max_rounds + 1):
         bc = spark.sparkContext.broadcast(v)
-        part = packed.mapInPandas(_gram_partials(bc_vocab, bc, width), "pos long, comp long, val double")
-        tot = part.groupBy("pos", "comp").agg(F.sum("val").alias("val")).toPandas()
+        part = packed.mapInPandas(_gram_partials(bc_vocab, bc, width), "pos long, vec array<double>")
+        tot = (part.groupBy("pos").agg(F.array(*[F.sum(F.col("vec")[j]) for j in range(width)]).alias("vec"))
+               .toPandas())
         bc.unpersist()
-        g_rows = tot[tot["pos"] < 0]
-        g = np.zeros(width * width)
-        g[g_rows["comp"].to_numpy()] = g_rows["val"].to_numpy()
-        g = g.reshape(width, width)
+        pos = tot["pos"].to_numpy()
+        vecs = np.stack(tot["vec"].to_numpy()) if len(tot) else np.zeros((0, width))
+        g = np.zeros((width, width))
+        g[-1 - pos[pos < 0]] = vecs[pos < 0]
         w = np.zeros((len(vocab), width))
-        w_rows = tot[tot["pos"] >= 0]
-        w[w_rows["pos"].to_numpy(), w_rows["comp"].to_numpy()] = w_rows["val"].to_numpy()
+        w[pos[pos >= 0]] = vecs[pos >= 0]
         theta, y = np.linalg.eigh((g + g.T) / 2.0)
         order = np.argsort(theta)[::-1]
         theta, y = theta[order], y[:, order]
@@ -252,7 +250,7 @@ def bin_edges(values: DataFrame, window: DataFrame) -> list[float | None]:
     ``values`` has ``date`` and ``value`` (already rounded).  The nine numbers
     are model state and are returned to the caller.
     """
-    base = values.join(baseline_dates(window), "date", "left_semi")
+    base = bounded_by(values.join(baseline_dates(window), "date", "left_semi"), values)
     probs = [i / N_BINS for i in range(1, N_BINS)]
     names = [f"e{i}" for i in range(1, N_BINS)]
     row = exact_percentiles(base, [], "value", probs, names).first()
@@ -340,13 +338,13 @@ def text_scores(traces: DataFrame, text_col: str, baseline_frac: float = BASELIN
             .agg(F.sum(F.col("weight") * F.col("value")).alias("_s")))
     scores = (traces.select("trace_id", "date").join(dots, "trace_id", "left")
               .select("trace_id", "date", F.coalesce(F.col("_s"), F.lit(0.0)).alias("score")))
-    return scores, window, basis
+    return bounded_by(stage(scores, "drift-scores"), traces), window, basis
 
 
 def drift_timeline(scores: DataFrame, window: DataFrame, alert: float = ALERT_LEVEL,
                    watch: float = WATCH_LEVEL) -> DataFrame:
     """Per date: n, mean score, PSI, KL and the alert and watch flags."""
-    values = scores.select("date", rounded(F.col("score")).alias("value"))
+    values = bounded_by(scores.select("date", rounded(F.col("score")).alias("value")), scores)
     inner = bin_edges(values, window)
     dist = binned_distribution(values, window, inner)
     pk = psi_and_kl(dist)
@@ -397,7 +395,7 @@ def fit_frozen_text_model(conformed: DataFrame, text_col: str = "response",
     base_ids = traces.join(baseline_dates(window), "date", "left_semi").select("trace_id")
     basis = top_singular_vectors(packed_rows(weights.join(base_ids, "trace_id", "left_semi")), k=1, extra=7)
     leading = stage(basis_frame(spark, basis, 1).select("bucket", "value"), "leading-vector")
-    scores = _scores_from_weights(traces, weights, leading)
+    scores = bounded_by(stage(_scores_from_weights(traces, weights, leading), "drift-scores"), traces)
     inner = bin_edges(scores, window)
     dist = binned_distribution(scores, window, inner).where(F.col("window") == "baseline")
     shares = [r["share"] for r in dist.orderBy("bin").collect()]

@@ -58,6 +58,8 @@ def fit_detector(spark: SparkSession, rows: DataFrame, seed: int = DEFAULT_SEED,
     std = H.fit_standardizer(train)
     z = H.standardize(split, std)
     model = H.train_detector(z.where(F.col("split") == "train"), std)
+    write_table(std.frame(spark), f"{folder}/standardization")
+    write_table(model.coefficient_frame(spark), f"{folder}/coefficients")
     scored = z.select("trace_id", "split", model.probability().alias("probability"),
                       H.heuristic_score_column(F.col("groundedness"), F.col("hedge_count")).alias("heuristic"),
                       F.col("is_hallucination").alias("label"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracewise.operators import analytics, audit, ingest, scorecard
 from tracewise.plans.snapshot import conformed_snapshot
-from tracewise.session import configure
+from tracewise.session import configure, work_path
 from tracewise.sources import tables
 
 # Model whose daily p99 the latency band report shows by default.
@@ -52,9 +52,17 @@ def price_traces_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest.price_traces(conformed(spark, root), tables.read_prices(spark, root))
 
 
-def quarantine_traces_job(spark: SparkSession, root: str) -> DataFrame:
-    """Conformed traces failing a row check, one row per failed check."""
-    return ingest.quarantine_traces(conformed(spark, root))
+def quarantine_traces_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Conformed traces failing a row check, written as their own table.
+
+    The trace table keeps every row; the quarantine table only lists which
+    traces failed which check.
+    """
+    out = out or work_path(spark, "quarantine")
+    (ingest.quarantine_traces(conformed(spark, root)).write.mode("overwrite")
+     .option("compression", "zstd").partitionBy("date").parquet(out))
+    return spark.read.schema("trace_id bigint, reason string, date date").parquet(out) \
+        .select("trace_id", "date", "reason")
 
 
 def scan_traces_job(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
