@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_frames_match, duck
-from tracewise.operators import reference_sql as sql
+from tracewise.operators import sql_statements as sql
 from tracewise.plans import detection, drifting, reports, storage
 
 CASES = [
