@@ -33,6 +33,8 @@ CASES = [
     ("quality_grade", reports.quality_grade_job, sql.QUALITY_GRADE_SQL, ["model"]),
     ("fleet_rollup", reports.fleet_rollup_job, sql.FLEET_ROLLUP_SQL, None),
     ("scorecard_by_day", reports.scorecard_by_day_job, sql.SCORECARD_BY_DAY_SQL, ["date", "model"]),
+    ("scorecard_by_tenant", reports.scorecard_by_tenant_job, sql.SCORECARD_BY_TENANT_SQL, ["tenant"]),
+    ("latency_slo_breaches", reports.latency_slo_breaches_job, sql.LATENCY_SLO_BREACHES_SQL, ["date", "model"]),
     ("integrity_audit", reports.integrity_audit_job, sql.INTEGRITY_AUDIT_SQL, None),
     ("cost_audit", reports.cost_audit_job, sql.COST_AUDIT_SQL, ["trace_id"]),
     ("rollup_reconciliation", reports.rollup_reconciliation_job, sql.ROLLUP_RECONCILIATION_SQL, ["dimension"]),

@@ -221,3 +221,17 @@ def approx_fleet_overview(conformed: DataFrame, accuracy: int = 10000, rsd: floa
     ).select("total_traces", "total_tokens", "total_cost", F.col("_q")[0].alias("p50_latency"),
              F.col("_q")[1].alias("p99_latency"), "error_rate", "timeout_rate", "halluc_rate",
              "tenants", "models")
+
+
+def latency_slo_breaches(conformed: DataFrame, slo_ms: float = 2000.0) -> DataFrame:
+    """Per (date, model): ok calls, those slower than the objective, and their share.
+
+    The share is over ok calls with a measured latency; failed calls are left
+    out because their latency says nothing about serving speed.
+    """
+    ok = conformed.where((F.col("status") == "ok") & F.col("latency_ms").isNotNull())
+    out = (ok.groupBy("date", "model")
+           .agg(F.count(F.lit(1)).alias("ok_traces"),
+                F.count_if(F.col("latency_ms") > F.lit(float(slo_ms))).alias("breaches"))
+           .withColumn("breach_rate", F.col("breaches") / F.col("ok_traces")))
+    return sorted_report(out, "date", "model")

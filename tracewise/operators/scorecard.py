@@ -76,13 +76,27 @@ def fleet_rollup(scorecard: DataFrame) -> DataFrame:
 
 def scorecard_by_day(conformed: DataFrame) -> DataFrame:
     """Scorecard per (date, model) from that pair's own figures."""
-    keys = ["date", "model"]
+    return sorted_report(scorecard_by(conformed, ["date", "model"]), "date", "model")
+
+
+def scorecard_by_tenant(conformed: DataFrame) -> DataFrame:
+    """Scorecard per tenant (null tenant as its own row), best first.
+
+    The same weights, latency objective, rounding and grades as the model
+    scorecard, from each tenant's own figures: the quality a tenant received.
+    """
+    card = scorecard_by(conformed, ["tenant"])
+    return sorted_report(card, F.col("quality_score").desc_nulls_last(), F.col("tenant").asc_nulls_first())
+
+
+def scorecard_by(conformed: DataFrame, keys: list[str]) -> DataFrame:
+    """Traces, spend, p99, rates, rounded quality score and grade per group."""
     agg = conformed.groupBy(group_key(keys).alias("_g")).agg(
         F.count(F.lit(1)).alias("traces"), F.sum("cost_usd").alias("cost_usd"),
         F.avg(F.col("is_error").cast("double")).alias("error_rate"),
         F.avg(F.col("is_timeout").cast("double")).alias("timeout_rate"),
         F.avg(F.col("is_hallucination").cast("double")).alias("halluc_rate"))
     agg = agg.join(exact_percentiles(conformed, keys, "latency_ms", (0.99,), ("p99_ms",)), "_g", "left")
-    out = agg.select(F.col("_g")["date"].alias("date"), F.col("_g")["model"].alias("model"), "traces",
+    out = agg.select(*[F.col("_g")[k].alias(k) for k in keys], "traces",
                      "cost_usd", "p99_ms", "error_rate", "timeout_rate", "halluc_rate")
-    return sorted_report(_score_and_grade(out), "date", "model")
+    return _score_and_grade(out)

@@ -434,3 +434,21 @@ SELECT trace_id, CAST((('0x' || substr(md5('term:' || term), 1, 15))::BIGINT) %
   count(*) AS count
 FROM terms GROUP BY 1, 2
 """)
+
+SCORECARD_BY_TENANT_SQL = over_conformed(f"""
+SELECT tenant, traces, cost_usd, p99_ms, error_rate, timeout_rate, halluc_rate, q AS quality_score,
+  {_GRADE} AS grade
+FROM (
+  SELECT *, round_even(({_SCORE}) * 1e4, 0) / 1e4 AS q FROM (
+    SELECT tenant, count(*) AS traces, sum(cost_usd) AS cost_usd, quantile_cont(latency_ms, 0.99) AS p99_ms,
+      avg(CAST(is_error AS DOUBLE)) AS error_rate, avg(CAST(is_timeout AS DOUBLE)) AS timeout_rate,
+      avg(CAST(is_hallucination AS DOUBLE)) AS halluc_rate
+    FROM c GROUP BY tenant))
+ORDER BY quality_score DESC NULLS LAST, tenant NULLS FIRST
+""")
+
+LATENCY_SLO_BREACHES_SQL = over_conformed("""
+SELECT date, model, count(*) AS ok_traces, count(*) FILTER (WHERE latency_ms > 2000) AS breaches,
+  count(*) FILTER (WHERE latency_ms > 2000) / count(*) AS breach_rate
+FROM c WHERE status = 'ok' AND latency_ms IS NOT NULL GROUP BY date, model ORDER BY date, model
+""")

@@ -171,3 +171,13 @@ def cost_audit_job(spark: SparkSession, root: str) -> DataFrame:
 def rollup_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     """Breakdowns by model, date and tenant reconciled with the totals."""
     return audit.rollup_reconciliation(conformed(spark, root))
+
+
+def scorecard_by_tenant_job(spark: SparkSession, root: str) -> DataFrame:
+    """Scorecard per tenant."""
+    return scorecard.scorecard_by_tenant(conformed(spark, root))
+
+
+def latency_slo_breaches_job(spark: SparkSession, root: str, slo_ms: float = 2000.0) -> DataFrame:
+    """Ok calls over the latency objective per day and model."""
+    return analytics.latency_slo_breaches(conformed(spark, root), slo_ms)
