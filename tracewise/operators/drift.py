@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,6 +171,16 @@ def top_singular_vectors(packed: DataFrame, k: int = 8, extra: int = 8, tol: flo
     """
     spark = packed.sparkSession
     packed = stage(packed.select("buckets", "weights"), "packed-baseline")
+    # Every round reads the matrix; keep it in executor memory (spilling to
+    # disk) for the duration of the iteration, backed by the staged table.
+    packed = packed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _iterate(spark, packed, k, extra, tol, max_rounds, n_buckets)
+    finally:
+        packed.unpersist()
+
+
+def _iterate(spark, packed: DataFrame, k: int, extra: int, tol: float, max_rounds: int, n_buckets: int) -> Basis:
     vocab = np.array(sorted(r[0] for r in packed.select(F.explode("buckets").alias("b")).distinct().collect()),
                      dtype=np.int64)
     width = min(k + extra, max(len(vocab), 1))
