@@ -197,10 +197,11 @@ def rint_round(x: Column, places: int = 4) -> Column:
 
 
 def rank_cutoffs(df: DataFrame, keys: Sequence[str], hash_col: str, id_col: str,
-                 wanted: DataFrame) -> DataFrame:
+                 wanted: DataFrame | int) -> DataFrame:
     """Per group, the k-th smallest (hash, id) pair, for k given per group.
 
-    ``wanted`` holds ``_g`` (see ``group_key``) and ``_k``.  The hash must be a
+    ``wanted`` is one k for every group, or a frame of ``_g`` (see
+    ``group_key``) and ``_k``.  The hash must be a
     uniform non-negative 60-bit long, so the 2^16 top-bit buckets split every
     group evenly and the second level only ranks one bucket's rows.  Returns
     ``_g, _k, _n, _cut_h, _cut_id``; groups with k >= n get a cut above every
@@ -212,8 +213,11 @@ def rank_cutoffs(df: DataFrame, keys: Sequence[str], hash_col: str, id_col: str,
     per_bucket = (_running(per_bucket, ["_g"], "_b", "_c", "_end")
                   .withColumn("_start", F.col("_end") - F.col("_c")))
     totals = per_bucket.groupBy("_g").agg(F.sum("_c").alias("_n"))
-    need = (wanted.join(totals, "_g")
-            .withColumn("_k", F.least(F.col("_k").cast("long"), F.col("_n"))))
+    if isinstance(wanted, int):
+        need = totals.withColumn("_k", F.least(F.lit(wanted).cast("long"), F.col("_n")))
+    else:
+        need = (wanted.join(totals, "_g")
+                .withColumn("_k", F.least(F.col("_k").cast("long"), F.col("_n"))))
     # The bucket holding rank k - 1 (0-based) of each group with 0 < k < n.
     partial = (need.where((F.col("_k") > 0) & (F.col("_k") < F.col("_n")))
                .join(per_bucket, "_g")

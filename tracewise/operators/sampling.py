@@ -29,11 +29,7 @@ def smallest_per_group(df: DataFrame, keys: Sequence[str], tag: str, k_per_group
     ``k_per_group`` is an int or a frame of ``_g`` (group struct) and ``_k``.
     """
     hashed = df.withColumn("_h", hash60(tag, F.col(id_col)))
-    if isinstance(k_per_group, int):
-        wanted = hashed.select(group_key(keys).alias("_g")).distinct().withColumn("_k", F.lit(k_per_group))
-    else:
-        wanted = k_per_group
-    cuts = rank_cutoffs(hashed, keys, "_h", id_col, wanted)
+    cuts = rank_cutoffs(hashed, keys, "_h", id_col, k_per_group)
     keyed = hashed.withColumn("_g", group_key(keys))
     return (keyed.join(F.broadcast(cuts.select("_g", "_cut_h", "_cut_id")), "_g")
             .where(within_cutoff(F.col("_h"), F.col(id_col)))
