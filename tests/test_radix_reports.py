@@ -1,0 +1,34 @@
+"""The reports with the distributed percentile path forced on, as at large scale.
+
+With the in-memory limit at 0 every percentile takes the radix select; the
+results must still equal the DuckDB statements, hot tenant included.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_frames_match, duck
+from tracewise.functions import stats
+from tracewise.operators import sql_statements as sql
+from tracewise.plans import reports
+
+CASES = [
+    ("fleet_overview", reports.fleet_overview_job, sql.FLEET_OVERVIEW_SQL, None),
+    ("by_model", reports.by_model_job, sql.BY_MODEL_SQL, ["model"]),
+    ("by_tenant", reports.by_tenant_job, sql.BY_TENANT_SQL, ["tenant"]),
+    ("by_model_day", reports.by_model_day_job, sql.BY_MODEL_DAY_SQL, ["date", "model"]),
+    ("throughput", reports.throughput_job, sql.THROUGHPUT_SQL, None),
+    ("latency_bands", reports.latency_bands_job, sql.LATENCY_BANDS_SQL, ["date"]),
+    ("tail_latency_regression", reports.tail_latency_regression_job, sql.TAIL_LATENCY_REGRESSION_SQL, ["model"]),
+    ("scorecard_by_day", reports.scorecard_by_day_job, sql.SCORECARD_BY_DAY_SQL, ["date", "model"]),
+]
+
+
+@pytest.mark.parametrize("name,job,statement,keys", CASES, ids=[c[0] for c in CASES])
+def test_radix_path_matches_sql(spark, data_dir, monkeypatch, name, job, statement, keys):
+    monkeypatch.setattr(stats, "IN_MEMORY_GROUP_LIMIT", 0)
+    root = f"{data_dir}/odd"
+    got = job(spark, root).toPandas()
+    exp = duck(root).execute(statement).df()
+    assert_frames_match(got, exp, keys)

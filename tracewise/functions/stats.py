@@ -92,13 +92,22 @@ def bounded_by(derived: DataFrame, source: DataFrame) -> DataFrame:
     return derived
 
 
-def fits_in_memory(df: DataFrame, value: str, in_memory_limit: int | None = IN_MEMORY_GROUP_LIMIT) -> bool:
+_CONFIGURED = object()
+
+
+def _limit(in_memory_limit):
+    """The limit to apply: the module setting unless one is passed."""
+    return IN_MEMORY_GROUP_LIMIT if in_memory_limit is _CONFIGURED else in_memory_limit
+
+
+def fits_in_memory(df: DataFrame, value: str, in_memory_limit=_CONFIGURED) -> bool:
     """True when the whole input has at most ``in_memory_limit`` non-null values.
 
     Then no group can exceed the limit, and Spark's ``percentile`` buffer is
     bounded.  A recorded row bound answers without a job; otherwise the check
-    is one scan of one column without a shuffle.
+    is one scan of one column without a shuffle.  ``None`` never fits.
     """
+    in_memory_limit = _limit(in_memory_limit)
     if in_memory_limit is None:
         return False
     bound = row_bound(df)
@@ -115,7 +124,7 @@ def percentile_aggregates(value: str, probs: Sequence[float], names: Sequence[st
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
                       probs: Sequence[float], names: Sequence[str],
-                      in_memory_limit: int | None = IN_MEMORY_GROUP_LIMIT) -> DataFrame:
+                      in_memory_limit=_CONFIGURED) -> DataFrame:
     """Exact interpolated percentiles of ``value`` per group of ``keys``.
 
     Returns one row per group having at least one non-null value, with the
