@@ -3,7 +3,7 @@
 The pipeline, all on Spark:
 
 * terms of a text are its word tokens and adjacent token pairs, hashed into
-  2^18 buckets and counted inside the row (no shuffle);
+  2^18 buckets and counted per (trace, bucket), combined map-side first;
 * IDF is fitted on the baseline days, ``ln((1 + N) / (1 + df)) + 1``, and
   applied to every trace; weights have unit length per trace;
 * the right singular vectors of the baseline weight matrix come from block
