@@ -11,7 +11,7 @@ import pytest
 from conftest import assert_frames_match, duck
 from tracewise.functions import stats
 from tracewise.operators import sql_statements as sql
-from tracewise.plans import reports
+from tracewise.plans import drifting, reports
 
 CASES = [
     ("fleet_overview", reports.fleet_overview_job, sql.FLEET_OVERVIEW_SQL, None),
@@ -22,6 +22,7 @@ CASES = [
     ("latency_bands", reports.latency_bands_job, sql.LATENCY_BANDS_SQL, ["date"]),
     ("tail_latency_regression", reports.tail_latency_regression_job, sql.TAIL_LATENCY_REGRESSION_SQL, ["model"]),
     ("scorecard_by_day", reports.scorecard_by_day_job, sql.SCORECARD_BY_DAY_SQL, ["date", "model"]),
+    ("latency_psi_by_model", drifting.latency_psi_by_model_job, sql.LATENCY_PSI_BY_MODEL_SQL, ["model", "date"]),
 ]
 
 

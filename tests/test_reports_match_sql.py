@@ -54,6 +54,7 @@ CASES = [
     ("baseline_bin_edges", drifting.baseline_bin_edges_job, sql.BASELINE_BIN_EDGES_SQL, ["edge_index"]),
     ("binned_distribution", drifting.binned_distribution_job, sql.BINNED_DISTRIBUTION_SQL, ["window", "bin"]),
     ("psi", drifting.psi_job, sql.PSI_SQL, ["date"]),
+    ("latency_psi_by_model", drifting.latency_psi_by_model_job, sql.LATENCY_PSI_BY_MODEL_SQL, ["model", "date"]),
     ("kl_divergence", drifting.kl_divergence_job, sql.KL_DIVERGENCE_SQL, ["date"]),
     ("hashed_ngrams", drifting.hashed_ngrams_job, sql.HASHED_NGRAMS_SQL, ["trace_id", "bucket"]),
 ]

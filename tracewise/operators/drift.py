@@ -30,7 +30,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracewise.functions.stats import bounded_by, exact_percentiles
+from tracewise.functions.stats import bounded_by, exact_percentiles, group_key
 from tracewise.functions.text import N_BUCKETS, term_bucket, unigrams_and_bigrams, word_tokens
 from tracewise.sources.staging import stage
 
@@ -315,6 +315,55 @@ def psi_and_kl(distribution: DataFrame) -> DataFrame:
             .select(F.to_date(F.when(F.col("window") != "baseline", F.col("window"))).alias("date"), "psi", "kl"))
 
 
+# Broadcast the per-group edges only up to this many groups; beyond it the
+# edges are joined by a shuffle, which adaptive execution splits for a hot group.
+MAX_BROADCAST_GROUPS = 200_000
+
+
+def grouped_psi(values: DataFrame, window: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """PSI and KL of every (group, date) against that group's own baseline.
+
+    ``values`` has the ``keys``, ``date`` and ``value`` (already rounded).
+    Each group gets its own decile edges from its baseline-day values (exact,
+    interpolated, via ``exact_percentiles``, which never gathers a group), so
+    a group is compared only with itself.  A group with no baseline values
+    has no reference distribution and gives no rows.  Returns the keys,
+    ``date``, ``n`` (values of that group and day), ``psi`` and ``kl``.
+    """
+    probs = [i / N_BINS for i in range(1, N_BINS)]
+    names = [f"e{i}" for i in range(1, N_BINS)]
+    base_values = bounded_by(values.join(baseline_dates(window), "date", "left_semi"), values)
+    edges = exact_percentiles(base_values, keys, "value", probs, names) \
+        .select("_g", F.array(*[F.col(n) for n in names]).alias("_edges"))
+    if edges.count() <= MAX_BROADCAST_GROUPS:
+        edges = F.broadcast(edges)
+    keyed = values.select(group_key(keys).alias("_g"), "date", "value")
+    binned = keyed.join(edges, "_g").select(
+        "_g", "date", F.size(F.filter("_edges", lambda e: e <= F.col("value"))).cast("int").alias("bin"))
+    per_day = binned.groupBy("_g", "date", "bin").agg(F.count(F.lit(1)).alias("n"))
+    per_base = (per_day.join(baseline_dates(window), "date", "left_semi")
+                .groupBy("_g", "bin").agg(F.sum("n").alias("n_base")))
+    all_bins = F.explode(F.sequence(F.lit(0), F.lit(N_BINS - 1))).alias("bin")
+    share_floor = F.lit(SHARE_FLOOR)
+    day_grid = per_day.select("_g", "date").distinct().select("_g", "date", all_bins)
+    day = (day_grid.join(per_day, ["_g", "date", "bin"], "left")
+           .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long")))
+    day_total = F.sum("n").over(Window.partitionBy("_g", "date"))
+    day = day.select("_g", "date", "bin", "n", day_total.alias("n_day"),
+                     F.greatest(F.col("n") / F.greatest(day_total, F.lit(1)), share_floor).alias("a"))
+    base_grid = per_base.select("_g").distinct().select("_g", all_bins)
+    base = base_grid.join(per_base, ["_g", "bin"], "left").withColumn("n_base", F.coalesce(F.col("n_base"), F.lit(0)))
+    base_total = F.sum("n_base").over(Window.partitionBy("_g"))
+    base = base.select("_g", "bin", F.greatest(F.col("n_base") / F.greatest(base_total, F.lit(1)), share_floor)
+                       .alias("e"))
+    ratio = F.log(F.col("a") / F.col("e"))
+    out = (day.join(base, ["_g", "bin"])
+           .groupBy("_g", "date").agg(F.max("n_day").alias("n"),
+                                      F.sum((F.col("a") - F.col("e")) * ratio).alias("psi"),
+                                      F.sum(F.col("a") * ratio).alias("kl")))
+    return out.select(*[F.col(f"_g.{k}").alias(k) for k in keys], "date", "n", "psi", "kl")
+
+
 def psi_from_shares(expected: Sequence[float], actual: Sequence[float]) -> float:
     """PSI of two share vectors; for checks and examples."""
     return float(sum((a - e) * math.log(a / e) for e, a in zip(expected, actual)))

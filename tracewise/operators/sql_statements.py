@@ -452,3 +452,35 @@ SELECT date, model, count(*) AS ok_traces, count(*) FILTER (WHERE latency_ms > 2
   count(*) FILTER (WHERE latency_ms > 2000) / count(*) AS breach_rate
 FROM c WHERE status = 'ok' AND latency_ms IS NOT NULL GROUP BY date, model ORDER BY date, model
 """)
+
+LATENCY_PSI_BY_MODEL_SQL = over_conformed("""
+, w AS (
+  SELECT date, row_number() OVER (ORDER BY date) - 1 < greatest(2, floor(count(*) OVER () * 0.4)) AS is_baseline
+  FROM (SELECT DISTINCT date FROM c))
+, v AS (SELECT model, date, round(latency_ms, 9) AS value FROM c WHERE latency_ms IS NOT NULL)
+, e AS (
+  SELECT model, quantile_cont(value, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS q
+  FROM v WHERE date IN (SELECT date FROM w WHERE is_baseline) GROUP BY model)
+, b AS (
+  SELECT v.model, v.date, len(list_filter(e.q, lambda x: x <= v.value)) AS bin
+  FROM v JOIN e ON v.model IS NOT DISTINCT FROM e.model)
+, day_counts AS (SELECT model, date, bin, count(*) AS n FROM b GROUP BY ALL)
+, day_grid AS (SELECT DISTINCT model, date FROM b)
+, day AS (
+  SELECT g.model, g.date, r.bin, coalesce(d.n, 0) AS n,
+    sum(coalesce(d.n, 0)) OVER (PARTITION BY g.model, g.date) AS n_day
+  FROM day_grid g CROSS JOIN range(10) r(bin)
+  LEFT JOIN day_counts d ON d.model IS NOT DISTINCT FROM g.model AND d.date = g.date AND d.bin = r.bin)
+, base_counts AS (
+  SELECT model, bin, count(*) AS n FROM b WHERE date IN (SELECT date FROM w WHERE is_baseline) GROUP BY ALL)
+, base AS (
+  SELECT g.model, r.bin, coalesce(bc.n, 0) AS n, sum(coalesce(bc.n, 0)) OVER (PARTITION BY g.model) AS n_all
+  FROM (SELECT DISTINCT model FROM base_counts) g CROSS JOIN range(10) r(bin)
+  LEFT JOIN base_counts bc ON bc.model IS NOT DISTINCT FROM g.model AND bc.bin = r.bin)
+, shares AS (
+  SELECT d.model, d.date, d.n_day,
+    greatest(d.n / greatest(d.n_day, 1), 1e-6) AS a, greatest(bs.n / greatest(bs.n_all, 1), 1e-6) AS e
+  FROM day d JOIN base bs ON bs.model IS NOT DISTINCT FROM d.model AND bs.bin = d.bin)
+SELECT model, date, CAST(max(n_day) AS BIGINT) AS n, sum((a - e) * ln(a / e)) AS psi, sum(a * ln(a / e)) AS kl
+FROM shares GROUP BY model, date ORDER BY model, date
+""")

@@ -95,6 +95,20 @@ def kl_divergence_job(spark: SparkSession, root: str, column: str = "latency_ms"
         .select("date", "kl").orderBy("date")
 
 
+def latency_psi_by_model_job(spark: SparkSession, root: str, column: str = "latency_ms") -> DataFrame:
+    """Per model and day, PSI and KL of a numeric column against that model's own baseline days.
+
+    The fleet-wide PSI mixes models, so a shift in one model's latency can
+    hide behind a change in the traffic mix; here each model is binned by its
+    own baseline deciles.  Baseline days are the fleet's (the earliest 40 %
+    of dates with data); a null model is a group of its own.
+    """
+    conformed = conformed_snapshot(spark, root)
+    values = bounded_by(conformed.where(F.col(column).isNotNull())
+                        .select("model", "date", D.rounded(F.col(column)).alias("value")), conformed)
+    return D.grouped_psi(values, D.baseline_window(conformed), ["model"]).orderBy("model", "date")
+
+
 def drift_timeline_job(spark: SparkSession, root: str, per_day: int | None = None,
                        text_col: str = "response", seed: int = DEFAULT_SEED) -> DataFrame:
     """Daily text-drift timeline with alert and watch flags."""
