@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewise.llm import exact_dedup, simhash
+from tracewise.llm import decontamination, exact_dedup, sentencepiece_codec, simhash
 from tracewise.llm.tables import read_table
 
 
@@ -16,3 +18,14 @@ def exact_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, root, "documents"))
+
+
+def benchmark_overlap_job(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats passages of the benchmark items."""
+    return decontamination.benchmark_overlap(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def piece_ids_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document; the model comes from ``TOKENIZER_DIR`` unless given."""
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentencepiece_codec.encode_documents(read_table(spark, root, "documents"), model_path)
