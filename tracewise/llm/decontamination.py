@@ -18,22 +18,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracewise.llm.tables import checkpointed, column, text_bytes
+from tracewise.llm.tables import checkpointed, column, text_bytes, words_of
 
 #: Benchmark words searched for at once; more are searched for in further passes.
 MAX_PATTERN_WORDS = 2_000_000
 #: Longest piece of a benchmark item, in words, that is kept as one row.
 PIECE_WORDS = 100_000
 
-#: ASCII letters in lower case, digits and all bytes of other characters stay; the rest separates words.
-_WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
-
-
-def words_of(text: bytes) -> list[bytes]:
-    """Lower-cased words of a UTF-8 text: runs of ASCII letters, digits and non-ASCII characters."""
-    return text.translate(_WORD_BYTES).split()
-
-
 class _Patterns:
     """Shift table and buckets for patterns of one length."""
 

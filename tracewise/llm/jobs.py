@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tracewise.llm import decontamination, exact_dedup, sentencepiece_codec, simhash
+from tracewise.llm import decontamination, exact_dedup, sentencepiece_codec, simhash, toxicity
 from tracewise.llm.tables import read_table
 
+#: A document is predicted to have a label from this score on.
+LEAST_SCORE = 0.7
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document's labels are kept for testing, by the CRC-32 of its id modulo ``parts``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
 
 def exact_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """Which documents repeat another's text, white space aside, and which one stays."""
@@ -29,3 +38,16 @@ def piece_ids_job(spark: SparkSession, root: str, model_path: str | None = None)
     """SentencePiece ids of every document; the model comes from ``TOKENIZER_DIR`` unless given."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return sentencepiece_codec.encode_documents(read_table(spark, root, "documents"), model_path)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> bytes:
+    """The toxicity model fitted on the labels of ``root`` that are not held out."""
+    return toxicity.train_toxicity(docs, read_table(spark, root, "labels").filter(~held_out(3, 1)))
+
+
+def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document: score, prediction and the offsets of its toxic words."""
+    docs = read_table(spark, root, "documents")
+    scores = toxicity.toxicity_scores(docs, toxicity_model(spark, docs, root))
+    return scores.select("doc_id", held_out(3, 1).alias("held_out"), "score",
+                         (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"), "spans")
