@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewise.llm import decontamination, exact_dedup, sentencepiece_codec, simhash, toxicity
+from tracewise.llm import decontamination, exact_dedup, sentencepiece_codec, simhash, token_files, toxicity
 from tracewise.llm.tables import read_table
+from tracewise.session import work_path
 
 #: A document is predicted to have a label from this score on.
 LEAST_SCORE = 0.7
@@ -51,3 +52,15 @@ def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
     scores = toxicity.toxicity_scores(docs, toxicity_model(spark, docs, root))
     return scores.select("doc_id", held_out(3, 1).alias("held_out"), "score",
                          (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"), "spans")
+
+
+def token_files_job(spark: SparkSession, root: str, tokenizer_path: str | None = None, out: str | None = None) -> DataFrame:
+    """Write the corpus as binary token files and report every document's place in them.
+
+    The tokenizer comes from ``TOKENIZER_DIR`` unless given; without ``out`` the
+    files go to a fresh folder in the shared work area.
+    """
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    out = out or work_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, root, "documents"), tokenizer_path, out, end_id=1)
+    return token_files.token_file_summary(spark, out)
