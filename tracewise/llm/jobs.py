@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewise.llm import decontamination, exact_dedup, sentencepiece_codec, simhash, token_files, toxicity
+from tracewise.llm import decontamination, exact_dedup, secret_scan, sentencepiece_codec, simhash, token_files, toxicity
 from tracewise.llm.tables import read_table
 from tracewise.session import work_path
 
@@ -64,3 +64,8 @@ def token_files_job(spark: SparkSession, root: str, tokenizer_path: str | None =
     out = out or work_path(spark, "token-files")
     token_files.write_token_files(read_table(spark, root, "documents"), tokenizer_path, out, end_id=1)
     return token_files.token_file_summary(spark, out)
+
+
+def secrets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds passwords, keys and tokens."""
+    return secret_scan.secrets(read_table(spark, root, "documents"))
