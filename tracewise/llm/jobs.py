@@ -7,13 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewise.llm import decontamination, exact_dedup, secret_scan, sentencepiece_codec, simhash, token_files, toxicity
+from tracewise.llm import decontamination, exact_dedup, secret_scan, sentencepiece_codec, simhash, token_files, toxicity, url_filter
 from tracewise.llm.tables import read_table
 from tracewise.session import work_path
 
 #: A document is predicted to have a label from this score on.
 LEAST_SCORE = 0.7
 
+#: Domain rules of the URL filter.
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+
 
 def held_out(parts: int, part: int) -> Column:
     """Whether a document's labels are kept for testing, by the CRC-32 of its id modulo ``parts``."""
@@ -69,3 +72,8 @@ def token_files_job(spark: SparkSession, root: str, tokenizer_path: str | None =
 def secrets_job(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds passwords, keys and tokens."""
     return secret_scan.secrets(read_table(spark, root, "documents"))
+
+
+def url_verdicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages' URLs to allow and which to block."""
+    return url_filter.judge_urls(read_table(spark, root, "pages"), URL_RULES)
