@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewise.llm import decontamination, exact_dedup, secret_scan, sentencepiece_codec, simhash, token_files, toxicity, url_filter
+from tracewise.llm import decontamination, exact_dedup, quality, secret_scan, sentencepiece_codec, simhash, token_files, toxicity, url_filter
 from tracewise.llm.tables import read_table
 from tracewise.session import work_path
 
@@ -77,3 +77,11 @@ def secrets_job(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts_job(spark: SparkSession, root: str) -> DataFrame:
     """Which pages' URLs to allow and which to block."""
     return url_filter.judge_urls(read_table(spark, root, "pages"), URL_RULES)
+
+
+def quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document: score and prediction."""
+    docs = read_table(spark, root, "documents")
+    model = quality.train_quality(docs, read_table(spark, root, "labels").filter(~held_out(4, 2)))
+    return quality.quality_scores(docs, model).select(
+        "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracewise.llm.labelled import fit_logistic, labelled_sample, probability
 from tracewise.llm.tables import column, text_bytes, words_of
 
 #: Most documents of each class that a model is fitted on.
@@ -148,11 +149,7 @@ def fit_chain(texts: list[bytes], toxic: np.ndarray, prior: float, rounds: int =
                   weights[-6:-2].reshape(2, 2), weights[-2:], np.zeros(3))
     shown = [w for w, h in zip(words, held) if h]
     x, y = document_features(chain, shown, {})[0], toxic[held]
-    share = np.where(y == 1, prior / y.mean(), (1 - prior) / (1 - y.mean()))
-    for _ in range(30):  # Newton steps of a logistic regression at the classes' true shares
-        q = 1 / (1 + np.exp(-np.clip(x @ chain.document, -30, 30)))
-        curve = (x * (share * q * (1 - q))[:, None]).T @ x + 0.001 * np.eye(3)
-        chain.document = chain.document + np.linalg.solve(curve, x.T @ (share * (y - q)) - 0.001 * chain.document)
+    chain.document = fit_logistic(x, y, prior)
     return chain
 
 
@@ -173,21 +170,10 @@ def document_features(chain: Chain, texts: list[list[bytes]], known: dict[bytes,
     return np.stack([np.ones(len(texts)), np.log(expected + 0.05), np.log(lengths + 50.0)], axis=1), parts
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most: int) -> tuple[DataFrame, float]:
-    """Up to ``most`` labelled documents of each class, and the share of class 1 among all labels."""
-    usable = labels.select(column(id_col).alias("__id"), column(label_col).cast("int").alias("label")).filter("__id is not null and label in (0, 1)")
-    counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
-    order = F.xxhash64("__id")
-    picked = [usable.filter(F.col("label") == y).orderBy(order, "__id").limit(most) for y in (0, 1)]
-    sample = docs.join(F.broadcast(picked[0].union(picked[1])), column(id_col) == F.col("__id"))
-    prior = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
-    return sample.select("label", F.xxhash64("__id").alias("turn"), text_bytes(text_col).alias("text")), prior
-
-
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", max_documents_per_class: int = MAX_DOCUMENTS_PER_CLASS) -> bytes:
     """Fit the chain in one task on a bounded sample of the labelled documents; returns the stored model."""
-    sample, prior = _labelled_sample(docs, labels, id_col, text_col, label_col, max_documents_per_class)
+    sample, prior = labelled_sample(docs, labels, id_col, text_col, label_col, max_documents_per_class)
 
     def fit(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(parts), ignore_index=True).sort_values("turn").drop_duplicates("text")
@@ -218,7 +204,7 @@ def toxicity_scores(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_
                     scores, spans = np.full(len(texts), prior), [[] for _ in texts]
                 else:
                     x, found = document_features(chain, [words_of(t) for t in texts], known)
-                    scores = 1 / (1 + np.exp(-np.clip(x @ chain.document, -30, 30)))
+                    scores = probability(x, chain.document)
                     spans = [_offsets(t, np.flatnonzero(p > 0.5)) for t, p in zip(texts, found)]
                 if len(known) > REMEMBERED_WORDS:
                     known.clear()
