@@ -10,75 +10,17 @@ stays the same.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracewise.llm.bit_filter import MAX_FILTER_BITS, BitFilter
 from tracewise.llm.tables import checkpointed, column
 
-#: Largest filter that is sent to the executors, in bits (32 MiB).
-MAX_FILTER_BITS = 1 << 28
-#: Filter bits for each row, as long as the filter is below its largest size.
-BITS_PER_ROW = 16
-#: Bits of the filter that one task merges.
-SEGMENT_BITS = 1 << 20
-
-
 def squeezed_text(text: Column) -> Column:
     """Text without ASCII white space; a null text is empty."""
     return F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), "[\\x20\\x09-\\x0D]+", "")
 
 
-def _positions(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two different filter positions for every hash; ``bits`` is a power of two."""
-    h = hashes.view(np.uint64)
-    first = h & np.uint64(bits - 1)
-    step = (h >> np.uint64(32)) | np.uint64(1)
-    return first, (first + step) & np.uint64(bits - 1)
-
-
-def repeated_bits(hashes: DataFrame, bits: int) -> np.ndarray:
-    """The filter's bits that two or more rows of ``hashes(hash)`` have set, packed.
-
-    Each task sends, for every segment of the filter, the positions it has seen
-    once and those it has seen more often; one task per segment adds them up.
-    """
-    segment_bits = min(bits, SEGMENT_BITS)
-
-    def seen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.concatenate(_positions(b.column(0).to_numpy(zero_copy_only=False), bits)) for b in batches]
-        if not parts:
-            return
-        at, times = np.unique(np.concatenate(parts), return_counts=True)
-        segment = (at // segment_bits).astype(np.int64)
-        within = (at % segment_bits).astype("<u4")
-        cuts = np.flatnonzero(np.diff(segment)) + 1
-        rows = [(int(s[0]), w[t == 1].tobytes(), w[t > 1].tobytes())
-                for s, w, t in zip(np.split(segment, cuts), np.split(within, cuts), np.split(times, cuts)) if len(s)]
-        yield pa.RecordBatch.from_pylist([{"segment": s, "once": a, "more": b} for s, a, b in rows],
-                                         pa.schema([("segment", pa.int64()), ("once", pa.binary()), ("more", pa.binary())]))
-
-    def merged(key: tuple, pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        times = np.zeros(segment_bits, np.uint8)
-        for piece in pieces:
-            for once, more in zip(piece["once"], piece["more"]):
-                at = np.frombuffer(once, "<u4")
-                times[at] = np.minimum(times[at] + 1, 2)
-                times[np.frombuffer(more, "<u4")] = 2
-        yield pd.DataFrame({"segment": [key[0]], "bits": [np.packbits(times > 1, bitorder="little").tobytes()]})
-
-    packed = np.zeros(max(1, bits // 8), np.uint8)
-    pieces = hashes.mapInArrow(seen, "segment long, once binary, more binary")
-    for row in pieces.groupBy("segment").applyInPandas(merged, "segment long, bits binary").toLocalIterator():
-        start = row["segment"] * segment_bits // 8
-        packed[start:start + segment_bits // 8] = np.frombuffer(row["bits"], np.uint8)
-    return packed
-
-
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      max_filter_bits: int = MAX_FILTER_BITS) -> DataFrame:
     """Group documents whose texts are equal but for ASCII white space.
@@ -91,25 +33,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     repeat an id count as rows of the group and are all kept or all dropped.  A
     row without an id loses every tie.  An empty table gives no rows.
     """
-    spark = docs.sparkSession
     squeezed = squeezed_text(column(text_col))
     hashed = docs.select(column(id_col).alias("doc_id"),
                          F.coalesce(F.char_length(column(text_col)), F.lit(0)).alias("n_chars"),
                          F.sha2(squeezed, 256).alias("text_sha256"))
     hashed = checkpointed(hashed.withColumn("hash", F.xxhash64("text_sha256")))
-    wanted = max(64, hashed.count() * BITS_PER_ROW)
-    bits = min(max_filter_bits, 1 << (wanted - 1).bit_length())
-    repeated = spark.sparkContext.broadcast(repeated_bits(hashed.select("hash"), bits))
-
-    @F.pandas_udf("boolean")
-    def maybe_repeated(hashes: pd.Series) -> pd.Series:
-        packed = repeated.value
-        hit = np.ones(len(hashes), bool)
-        for at in _positions(hashes.to_numpy(np.int64), bits):
-            hit &= (packed[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        return pd.Series(hit)
-
-    marked = hashed.withColumn("maybe", maybe_repeated("hash"))
+    repeated = BitFilter.of(hashed, "hash", least=2, max_bits=max_filter_bits)
+    marked = hashed.withColumn("maybe", repeated.may_hold("hash"))
     single = marked.filter(~F.col("maybe")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")

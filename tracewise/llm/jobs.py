@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewise.llm import decontamination, exact_dedup, quality, secret_scan, sentencepiece_codec, simhash, token_files, toxicity, url_filter
+from tracewise.llm import decontamination, exact_dedup, line_dedup, quality, secret_scan, sentencepiece_codec, simhash, token_files, toxicity, url_filter
 from tracewise.llm.tables import read_table
 from tracewise.session import work_path
 
@@ -85,3 +85,8 @@ def quality_job(spark: SparkSession, root: str) -> DataFrame:
     model = quality.train_quality(docs, read_table(spark, root, "labels").filter(~held_out(4, 2)))
     return quality.quality_scores(docs, model).select(
         "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))
+
+
+def similar_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which lines of the documents repeat others nearly or exactly, and which one stays."""
+    return line_dedup.similar_lines(read_table(spark, root, "documents"))
