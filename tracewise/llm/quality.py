@@ -28,7 +28,7 @@ MAX_DOCUMENTS_PER_CLASS = 2_000
 #: Hashed n-grams.
 CELLS = 1 << 18
 #: Words whose codes a worker remembers.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 500_000
 
 _RUNS = re.compile(rb"([a-z\x80-\xff])[a-z\x80-\xff]*|([A-Z])[A-Z]*|([0-9])[0-9]*|([^a-zA-Z0-9\x80-\xff])\4*")
 

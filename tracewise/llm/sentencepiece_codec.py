@@ -27,7 +27,7 @@ from tracewise.llm.tables import column
 #: SentencePiece's mark for a space.
 MARK = "▁"
 #: Words remembered by a worker, and the longest word that is remembered.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 500_000
 REMEMBERED_LENGTH = 64
 #: Documents whose new words are encoded in one batch.
 DOCUMENTS_AT_ONCE = 64

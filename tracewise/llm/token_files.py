@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tracewise.llm.tables import column, text_bytes
 
 #: Words remembered by a worker, and the longest word that is remembered.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 500_000
 REMEMBERED_LENGTH = 64
 #: Stands in the files for a document without an id.
 NO_ID = -(1 << 63)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import pickle
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -27,9 +26,9 @@ from tracewise.llm.tables import column, text_bytes, words_of
 #: Most documents of each class that a model is fitted on.
 MAX_DOCUMENTS_PER_CLASS = 1_500
 #: Words scored in one chain.
-CHAIN_WORDS = 500_000
+CHAIN_WORDS = 200_000
 #: Words whose score a worker remembers.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 500_000
 
 _SPANS = re.compile("[0-9a-z\u0080-\U0010ffff]+")
 
@@ -100,14 +99,25 @@ def marginals(scores: np.ndarray, opens: np.ndarray, moves: np.ndarray, first: n
     return both[:, 1] / both.sum(1), ahead, back
 
 
-def word_labels(texts: list[list[bytes]], toxic: np.ndarray, least_documents: int = 3, least_odds: float = 2.0) -> set[bytes]:
-    """Words that stand in ``least_documents`` toxic texts and whose log odds of doing so are ``least_odds`` higher."""
-    seen = [Counter(), Counter()]
+def _chain_gradient(scores: np.ndarray, tags: np.ndarray, opens: np.ndarray, moves: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Seen less expected: toxic tags of every word; and the four moves between tags and the two first tags."""
+    p, ahead, back = marginals(scores, opens, moves, first)
+    inside = np.flatnonzero(~opens)
+    pairs = ahead[inside - 1][:, :, None] * _steps(scores, opens, moves, first)[inside] * back[inside][:, None, :]
+    pairs /= pairs.sum((1, 2))[:, None, None]
+    moved = np.bincount(2 * tags[inside - 1] + tags[inside], minlength=4) - pairs.sum(0).ravel()
+    opening = (tags - p)[opens].sum()
+    return tags - p, np.append(moved, [-opening, opening])
+
+
+def toxic_words(texts: list[np.ndarray], toxic: np.ndarray, n_words: int, least_documents: int = 3, least_odds: float = 2.0) -> np.ndarray:
+    """For each word number, 1 if it stands in ``least_documents`` toxic texts and its log odds of
+    doing so are ``least_odds`` higher than for clean ones, else 0."""
+    seen = np.zeros((2, n_words))
     for words, label in zip(texts, toxic):
-        seen[label].update(set(words))
-    n = [max(1, int((toxic == y).sum())) for y in (0, 1)]
-    return {w for w, k in seen[1].items() if k >= least_documents
-            and np.log((k + 0.5) / (n[1] + 1)) - np.log((seen[0][w] + 0.5) / (n[0] + 1)) >= least_odds}
+        seen[label, np.unique(words)] += 1
+    share = np.log((seen + 0.5) / (np.bincount(toxic, minlength=2)[:, None] + 1))
+    return ((seen[1] >= least_documents) & (share[1] - share[0] >= least_odds)).astype(int)
 
 
 def fit_chain(texts: list[bytes], toxic: np.ndarray, prior: float, rounds: int = 40, decay: float = 1e-3) -> Chain | None:
@@ -116,38 +126,39 @@ def fit_chain(texts: list[bytes], toxic: np.ndarray, prior: float, rounds: int =
     One text in three is kept from the chain and used for the document score.
     ``prior`` is the share of toxic documents among all labelled ones.
     """
-    words = [words_of(t) for t in texts]
     held = np.arange(len(texts)) % 3 == 0
-    bad = word_labels([w for w, h in zip(words, held) if not h], toxic[~held])
-    if not bad or not 0 < toxic[held].sum() < held.sum():
-        return None
     vocabulary: dict[bytes, int] = {}
+    coded = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words_of(t)], np.int32)
+             for t, h in zip(texts, held) if not h]
+    bad = toxic_words(coded, toxic[~held], len(vocabulary))
+    if not bad.any() or not 0 < toxic[held].sum() < held.sum():
+        return None
     names: dict[bytes, int] = {}
-    flat = [(vocabulary.setdefault(w, len(vocabulary)), label and w in bad, i == 0)
-            for text, label, h in zip(words, toxic, held) if not h for i, w in enumerate(text)]
-    at, tags, opens = (np.array(x) for x in zip(*flat))
-    tags = tags.astype(int)
+    at = np.concatenate(coded)
+    tags = np.concatenate([label * bad[c] for c, label in zip(coded, toxic[~held])])
+    opens = np.zeros(len(at), bool)
+    opens[np.cumsum([0] + [len(c) for c in coded if len(c)])[:-1]] = True
     table = np.array([[names.setdefault(f, len(names)) for f in features(w)] for w in vocabulary])
     # Adam on the mean log-likelihood; the last six weights are the moves between tags and the first tag.
     weights, speed, spread = np.zeros(len(names) + 6), np.zeros(len(names) + 6), np.zeros(len(names) + 6)
     weights[-6:] = [0, -3, -1, 0, 0, -3]
-    inside = np.flatnonzero(~opens)
+    texts_open = np.flatnonzero(opens)
+    cuts = np.unique(texts_open[np.searchsorted(texts_open, np.arange(0, len(at), CHAIN_WORDS), "right") - 1]).tolist() + [len(at)]
     for turn in range(1, rounds + 1):
-        moves, first = weights[-6:-2].reshape(2, 2), weights[-2:]
-        scores = weights[table].sum(1)[at]
-        p, ahead, back = marginals(scores, opens, moves, first)
-        pull = np.bincount(at, tags - p, len(vocabulary))
+        scores = weights[table].sum(1)
+        pull, moved = np.zeros(len(vocabulary)), np.zeros(6)
+        for a, b in zip(cuts, cuts[1:]):
+            more, steps = _chain_gradient(scores[at[a:b]], tags[a:b], opens[a:b], weights[-6:-2].reshape(2, 2), weights[-2:])
+            pull += np.bincount(at[a:b], more, len(vocabulary))
+            moved += steps
         gradient = np.bincount(table.ravel(), np.repeat(pull, table.shape[1]), len(weights))
-        pairs = ahead[inside - 1][:, :, None] * _steps(scores, opens, moves, first)[inside] * back[inside][:, None, :]
-        pairs /= pairs.sum((1, 2))[:, None, None]
-        gradient[-6:-2] = np.bincount(2 * tags[inside - 1] + tags[inside], minlength=4) - pairs.sum(0).ravel()
-        gradient[-2:] = [(p - tags)[opens].sum(), (tags - p)[opens].sum()]
+        gradient[-6:] = moved
         gradient = gradient / max(1, tags.sum()) - decay * weights
         speed, spread = 0.9 * speed + 0.1 * gradient, 0.99 * spread + 0.01 * gradient ** 2
         weights = weights + 0.3 * (speed / (1 - 0.9 ** turn)) / (np.sqrt(spread / (1 - 0.99 ** turn)) + 1e-6)
     chain = Chain({n: float(weights[i]) for n, i in names.items() if abs(weights[i]) > 1e-3},
                   weights[-6:-2].reshape(2, 2), weights[-2:], np.zeros(3))
-    shown = [w for w, h in zip(words, held) if h]
+    shown = [words_of(t) for t, h in zip(texts, held) if h]
     x, y = document_features(chain, shown, {})[0], toxic[held]
     chain.document = fit_logistic(x, y, prior)
     return chain
