@@ -19,6 +19,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import ascii_uppercase, punctuation
 from urllib.parse import urlparse
 
 import numpy as np
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from tracewise.llm.tables import column, text_bytes
 
 #: Words remembered by a worker, and the longest word that is remembered.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_500_000
 REMEMBERED_LENGTH = 64
 #: Stands in the files for a document without an id.
 NO_ID = -(1 << 63)
@@ -47,11 +48,29 @@ class TextEncoder:
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         one, both = self._encode(["a", "b"]), self._encode(["a b", "\ta \r\n b\x0b\x0c"])
         self.by_word = both == [b"".join(one)] * 2
+        normalise, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.lower = normalise is not None and normalise.normalize_str(ascii_uppercase) == ascii_uppercase.lower()
+        #: Signs that the tokenizer always cuts off a letter or digit; an apostrophe may belong to an ending.
+        self.signs = "".join(p for p in punctuation if p != "'" and cut is not None
+                             and all(len(cut.pre_tokenize_str(x + p + x)) == 3 for x in "a1")).encode()
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _parts(self, word: bytes) -> list[bytes]:
+        """The word's core and the signs before and after it, if they are encoded on their own."""
+        if any(t.lower() in word.lower() for t in self.special):
+            return [word]
+        if self.lower:
+            word = word.lower()
+        core = word.strip(self.signs)
+        if not (core[:1].isalnum() and core[-1:].isalnum()):  # ASCII letters and digits only
+            return [word]
+        start = word.index(core)
+        return [p for p in (word[:start], core, word[start + len(core):]) if p]
+
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text, packed."""
         if not self.by_word:
@@ -59,10 +78,13 @@ class TextEncoder:
         words = text.split()
         known = self.known
         new = list({w for w in words if w not in known})
-        if new:
-            known.update(zip(new, self._encode([w.decode("utf-8", "replace") for w in new])))
+        parts = [self._parts(w) for w in new]
+        fresh = list({p for some in parts for p in some if p not in known})
+        if fresh:
+            known.update(zip(fresh, self._encode([p.decode("utf-8", "replace") for p in fresh])))
+        known.update(zip(new, [b"".join([known[p] for p in some]) for some in parts]))
         ids = b"".join([known[w] for w in words])
-        for word in new:
+        for word in {*new, *fresh}:
             if len(word) > REMEMBERED_LENGTH:
                 del known[word]
         if len(known) > REMEMBERED_WORDS:
