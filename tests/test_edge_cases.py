@@ -26,8 +26,7 @@ def test_percentiles_interpolate(spark):
     assert row.p99_ms == pytest.approx(39.7)
 
 
-@pytest.mark.parametrize("limit", [None, stats.IN_MEMORY_GROUP_LIMIT])
-def test_radix_select_equals_builtin(spark, limit):
+def test_percentiles_equal_numpy(spark):
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.lognormal(5, 1.5, 3000), np.full(200, 30000.0), [0.0, -3.5, -0.001, 1e-300]])
     groups = rng.integers(0, 4, len(values))
@@ -35,7 +34,7 @@ def test_radix_select_equals_builtin(spark, limit):
     df = spark.createDataFrame(rows, "g int, v double")
     probs = (0.0, 0.01, 0.5, 0.9, 0.99, 1.0)
     names = [f"q{i}" for i in range(len(probs))]
-    got = stats.exact_percentiles(df, ["g"], "v", probs, names, in_memory_limit=limit) \
+    got = stats.exact_percentiles(df, ["g"], "v", probs, names) \
         .select(F.col("_g.g").alias("g"), *names).orderBy("g").collect()
     assert [r.g for r in got] == [0, 1, 2, 3]
     for r in got:

@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracewise.functions.stats import (bounded_by, exact_percentiles, fits_in_memory, group_key,
-                                      percentile_aggregates, radix_percentiles)
+from tracewise.functions.stats import exact_percentiles, group_key
 
 P50_P90_P99 = (0.5, 0.9, 0.99)
 
@@ -29,24 +28,16 @@ def _rates() -> list[Column]:
 
 
 def sorted_report(df: DataFrame, *order) -> DataFrame:
-    """Order a report whose size follows a dimension (models, days, tenants).
-
-    The rows are gathered in one partition and sorted there, which avoids
-    the sampling job of a range-partitioned global sort.
-    """
-    return df.repartition(1).sortWithinPartitions(*order)
+    """Order a report; ranges of rows are sorted in tasks of their own, however many tenants or days there are."""
+    return df.orderBy(*order)
 
 
 def _grouped(df: DataFrame, keys: Sequence[str], aggs: list[Column], probs: Sequence[float] = (),
              names: Sequence[str] = (), value: str = "latency_ms") -> DataFrame:
     """Per-group aggregates plus exact percentiles, keys expanded back to columns."""
-    if probs and fits_in_memory(df, value):
-        agg = df.groupBy(group_key(keys).alias("_g")).agg(*aggs, *percentile_aggregates(value, probs, names))
-    elif probs:
-        agg = (df.groupBy(group_key(keys).alias("_g")).agg(*aggs)
-               .join(radix_percentiles(df, keys, value, probs, names), "_g", "left"))
-    else:
-        agg = df.groupBy(group_key(keys).alias("_g")).agg(*aggs)
+    agg = df.groupBy(group_key(keys).alias("_g")).agg(*aggs)
+    if probs:
+        agg = agg.join(exact_percentiles(df, keys, value, probs, names), "_g", "left")
     if keys:
         return agg.select(*[F.col("_g")[k].alias(k) for k in keys], *[c for c in agg.columns if c != "_g"])
     return agg.drop("_g")
@@ -55,20 +46,19 @@ def _grouped(df: DataFrame, keys: Sequence[str], aggs: list[Column], probs: Sequ
 def fleet_overview(conformed: DataFrame) -> DataFrame:
     """Headline row: volume, tokens, spend, latency, failure rates, tenants, models.
 
-    Distinct tenants and models use ``size(collect_set)``: both are small
-    dimensions, and this keeps the aggregate a single pass without the
-    ``Expand`` that two exact distinct counts would add.
+    Tenants and models are counted over their distinct pairs, which are
+    combined map-side, so no task holds all names.
     """
+    pairs = conformed.select("tenant", "model").distinct()
+    names = pairs.agg(F.count_distinct("tenant").alias("tenants"), F.count_distinct("model").alias("models"))
     out = _grouped(conformed, [], [
         F.count(F.lit(1)).alias("total_traces"),
         F.sum("total_tokens").cast("long").alias("total_tokens"),
         F.sum("cost_usd").alias("total_cost"),
         F.avg("latency_ms").alias("avg_latency"),
         *_rates(),
-        F.size(F.collect_set("tenant")).cast("long").alias("tenants"),
-        F.size(F.collect_set("model")).cast("long").alias("models"),
     ], (0.5, 0.99), ("p50_latency", "p99_latency"))
-    return out.select("total_traces", "total_tokens", "total_cost", "avg_latency", "p50_latency",
+    return out.crossJoin(names).select("total_traces", "total_tokens", "total_cost", "avg_latency", "p50_latency",
                       "p99_latency", "error_rate", "timeout_rate", "halluc_rate", "tenants", "models")
 
 
@@ -126,14 +116,13 @@ def requests_per_minute(conformed: DataFrame) -> DataFrame:
 
     ``window`` keeps the zone-less timestamp type, unlike ``date_trunc``.
     """
-    out = (conformed.groupBy(F.window("ts", "1 minute").start.alias("minute"))
-           .agg(F.count(F.lit(1)).alias("rpm")))
-    return bounded_by(out, conformed)
+    return (conformed.groupBy(F.window("ts", "1 minute").start.alias("minute"))
+            .agg(F.count(F.lit(1)).alias("rpm")))
 
 
 def throughput(per_minute: DataFrame) -> DataFrame:
     """Median, 95th percentile and peak of requests per busy minute."""
-    rpm = bounded_by(per_minute.select(F.col("rpm").cast("double").alias("rpm_d"), "rpm"), per_minute)
+    rpm = per_minute.select(F.col("rpm").cast("double").alias("rpm_d"), "rpm")
     out = _grouped(rpm, [], [F.max("rpm").alias("peak_rpm")], (0.5, 0.95), ("median_rpm", "p95_rpm"),
                    value="rpm_d")
     return out.select("median_rpm", "p95_rpm", F.col("peak_rpm").cast("long").alias("peak_rpm"))
@@ -143,8 +132,7 @@ def latency_bands(conformed: DataFrame, model: str) -> DataFrame:
     """Daily fleet p50, p90, p99 in seconds next to one model's daily p99."""
     fleet = _grouped(conformed, ["date"], [F.count(F.lit(1)).alias("_n")], P50_P90_P99,
                      ("p50", "p90", "p99"))
-    one = exact_percentiles(bounded_by(conformed.where(F.col("model") == F.lit(model)), conformed),
-                            ["date"], "latency_ms",
+    one = exact_percentiles(conformed.where(F.col("model") == F.lit(model)), ["date"], "latency_ms",
                             (0.99,), ("model_p99",))
     one = one.select(F.col("_g")["date"].alias("date"), "model_p99")
     return sorted_report(fleet.join(one, "date", "left")
@@ -180,7 +168,7 @@ def regime_comparison(conformed: DataFrame) -> DataFrame:
 
 def tail_latency_regression(conformed: DataFrame, factor: float = 1.4) -> DataFrame:
     """Per model, p99 of ok calls before and after the cutover and a regression flag."""
-    ok = bounded_by(conformed.where(F.col("status") == "ok"), conformed)
+    ok = conformed.where(F.col("status") == "ok")
     models = ok.groupBy(group_key(["model"]).alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
     per = exact_percentiles(ok, ["model", "regime"], "latency_ms", (0.99,), ("p99",))
     per = per.select(F.struct(F.col("_g")["model"].alias("model")).alias("_g"),

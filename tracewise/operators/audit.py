@@ -12,16 +12,17 @@ from tracewise.sources.schema import RAW_COLUMNS
 COST_TOLERANCE = 1e-6
 
 
-def integrity_audit(raw: DataFrame, conformed: DataFrame) -> DataFrame:
+def integrity_audit(raw: DataFrame, conformed: DataFrame, stored: list[str]) -> DataFrame:
     """Rows, ids, repeats, days, null prompts and costs, missing columns.
 
+    ``stored`` names the columns that the files hold; ``raw`` has all, with nulls for the others.
+
     Each figure is an aggregate: repeated ids come from grouping by the key.
     Deliveries equal in (trace_id, ingested_at) are copies of each other, so
     distinct whole rows are counted as distinct (trace_id, ingested_at)
     pairs, which avoids shuffling the text columns.
     """
-    present = set(raw.columns)
-    missing = sorted(c for c in RAW_COLUMNS if c not in present)
+    missing = sorted(set(RAW_COLUMNS) - set(stored))
     per_id = raw.groupBy("trace_id").agg(F.count(F.lit(1)).alias("_n"))
     ids = per_id.agg(F.count(F.lit(1)).alias("distinct_trace_ids"),
                      F.count_if(F.col("_n") > 1).alias("repeated_ids"),
@@ -47,9 +48,7 @@ def integrity_audit(raw: DataFrame, conformed: DataFrame) -> DataFrame:
 
 def cost_audit(conformed: DataFrame, prices: DataFrame) -> DataFrame:
     """Traces whose billed cost is off from the price book or cannot be checked."""
-    priced = price_traces(conformed, prices).select("trace_id", "price_in", "priced_cost_usd")
-    d = conformed.select("trace_id", "model", "cost_usd", "prompt_tokens", "completion_tokens").join(
-        priced, "trace_id")
+    d = price_traces(conformed, prices, "cost_usd")
     exp = F.col("priced_cost_usd")
     issue = (F.when(F.col("price_in").isNull(), F.lit("unpriced_model"))
              .when(F.col("prompt_tokens").isNull() | F.col("completion_tokens").isNull(), F.lit("missing_tokens"))

@@ -23,9 +23,6 @@ FEATURES = ("groundedness", "hedge_count", "resp_len", "log_completion_tokens",
 # Weight of the hedge term in the rule score and the hedge count it saturates at.
 HEDGE_WEIGHT = 0.15
 HEDGE_CAP = 4
-# Largest lexicon held as an array literal in the expressions; a larger one
-# is matched by a join instead.
-LEXICON_LITERAL_LIMIT = 10_000
 
 
 def groundedness_column(prompt: Column, response: Column) -> Column:
@@ -36,37 +33,21 @@ def groundedness_column(prompt: Column, response: Column) -> Column:
     return F.when(union == 0, F.lit(0.0)).otherwise(F.size(F.array_intersect(p, r)) / union)
 
 
-def lexicon_terms(hedge_terms: DataFrame) -> list[str] | None:
-    """The lexicon as a list when it is small enough to inline, else None."""
-    rows = hedge_terms.select("token").where(F.col("token").isNotNull()).distinct() \
-        .limit(LEXICON_LITERAL_LIMIT + 1).collect()
-    if len(rows) > LEXICON_LITERAL_LIMIT:
-        return None
-    return sorted(r[0] for r in rows)
-
-
-def hedge_count_column(response: Column, terms: list[str]) -> Column:
-    """Response tokens equal to a lexicon token, repeats included."""
-    lex = F.array(*[F.lit(t) for t in terms]).cast("array<string>")
-    return F.size(F.filter(whitespace_tokens(response), lambda t: F.array_contains(lex, t))).cast("int")
+def hedge_hits(texts: DataFrame, hedge_terms: DataFrame) -> DataFrame:
+    """(trace_id, hedge_count) of the responses that hold lexicon tokens, repeats included.
 
+    Tokens are matched by a join, whose planner decides from the lexicon's size
+    whether to broadcast it; only matches are counted per trace.
+    """
+    tokens = texts.select("trace_id", F.explode(whitespace_tokens(F.col("response"))).alias("token"))
+    return (tokens.join(hedge_terms.select("token").distinct(), "token")
+            .groupBy("trace_id").agg(F.count(F.lit(1)).cast("int").alias("hedge_count")))
 
-def with_hedge_count(df: DataFrame, hedge_terms: DataFrame, response: str = "response",
-                     out: str = "hedge_count", key: str = "trace_id") -> DataFrame:
-    """Add the hedge count of ``response``.
 
-    A lexicon of up to ``LEXICON_LITERAL_LIMIT`` tokens is inlined as an array
-    literal.  A larger one is matched by exploding tokens and joining on the
-    token, then counting per ``key`` (unique per row), so the lexicon is never
-    held in one place.
-    """
-    terms = lexicon_terms(hedge_terms)
-    if terms is not None:
-        return df.withColumn(out, hedge_count_column(F.col(response), terms))
-    toks = df.select(key, F.explode(whitespace_tokens(F.col(response))).alias("token"))
-    hits = (toks.join(hedge_terms.select("token").distinct(), "token")
-            .groupBy(key).agg(F.count(F.lit(1)).cast("int").alias(out)))
-    return df.join(hits, key, "left").withColumn(out, F.coalesce(F.col(out), F.lit(0)))
+def with_hedge_count(rows: DataFrame, texts: DataFrame, hedge_terms: DataFrame) -> DataFrame:
+    """Add the hedge count of each trace's response in ``texts`` to ``rows``, which need not hold the text."""
+    return (rows.join(hedge_hits(texts, hedge_terms), "trace_id", "left")
+            .withColumn("hedge_count", F.coalesce(F.col("hedge_count"), F.lit(0))))
 
 
 def groundedness(conformed: DataFrame) -> DataFrame:
@@ -76,23 +57,24 @@ def groundedness(conformed: DataFrame) -> DataFrame:
 
 def hedge_count(conformed: DataFrame, hedge_terms: DataFrame) -> DataFrame:
     """Per trace, hedge tokens in the response."""
-    return with_hedge_count(conformed.select("trace_id", "response"), hedge_terms).select("trace_id", "hedge_count")
+    return with_hedge_count(conformed.select("trace_id"), conformed, hedge_terms).select("trace_id", "hedge_count")
 
 
 def detector_features(conformed: DataFrame, hedge_terms: DataFrame) -> DataFrame:
     """The six detector features and the label for every ok trace."""
     ok = conformed.where(F.col("status") == "ok").select(
         "trace_id", "prompt", "response", "prompt_tokens", "completion_tokens", "n_tool_calls", "is_hallucination")
-    d = with_hedge_count(ok, hedge_terms)
-    return d.select(
+    rows = ok.select(
         "trace_id",
         groundedness_column(F.col("prompt"), F.col("response")).alias("groundedness"),
-        "hedge_count",
         F.size(whitespace_tokens(F.col("response"))).cast("int").alias("resp_len"),
         F.log1p(F.col("completion_tokens")).alias("log_completion_tokens"),
         F.log1p(F.col("prompt_tokens")).alias("log_prompt_tokens"),
         F.col("n_tool_calls").cast("int").alias("n_tool_calls"),
         "is_hallucination")
+    return with_hedge_count(rows, ok, hedge_terms).select(
+        "trace_id", "groundedness", "hedge_count", "resp_len", "log_completion_tokens", "log_prompt_tokens",
+        "n_tool_calls", "is_hallucination")
 
 
 def detector_rows(features: DataFrame) -> DataFrame:

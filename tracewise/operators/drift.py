@@ -27,12 +27,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracewise.functions.stats import bounded_by, exact_percentiles, group_key
+from tracewise.functions.stats import exact_percentiles, group_key
 from tracewise.functions.text import N_BUCKETS, term_bucket, unigrams_and_bigrams, word_tokens
-from tracewise.sources.staging import stage
+from tracewise.sources.staging import Scratch, stage
 
 BASELINE_FRAC = 0.4
 ALERT_LEVEL = 0.25
@@ -40,6 +41,8 @@ WATCH_LEVEL = 0.10
 N_BINS = 10
 SHARE_FLOOR = 1e-6
 SCORE_DECIMALS = 9
+# Tasks that multiply the baseline matrix in each round of the power iteration.
+MATRIX_PARTS = 256
 
 
 # Baseline days -----------------------------------------------------------------
@@ -164,20 +167,22 @@ def top_singular_vectors(packed: DataFrame, k: int = 8, extra: int = 8, tol: flo
     the small Gram matrix ``(XV)^T (XV)``; the driver orthonormalises the
     basis (vocabulary size, at most 2^18, by k + extra numbers) and stops
     when every wanted Ritz pair has a residual below ``tol`` relative to its
-    value.  The first column starts at all ones, so a non-negative matrix's
+    value; it raises an error if ``max_rounds`` are not enough.  The first column starts at all ones, so a non-negative matrix's
     leading vector is found without sign ambiguity; signs are fixed so each
     vector's largest-magnitude entry is positive.  Returned vectors have
     length ``n_buckets``.
     """
     spark = packed.sparkSession
-    packed = stage(packed.select("buckets", "weights"), "packed-baseline")
-    # Every round reads the matrix; keep it in executor memory (spilling to
-    # disk) for the duration of the iteration, backed by the staged table.
-    packed = packed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _iterate(spark, packed, k, extra, tol, max_rounds, n_buckets)
-    finally:
-        packed.unpersist()
+    with Scratch(spark, "singular-vectors") as scratch:
+        packed = scratch.stage(packed.select("buckets", "weights"), "packed")
+        # Every round reads the matrix, in at most MATRIX_PARTS tasks, so the partial
+        # results of a round do not grow with the input.  It is kept in executor memory
+        # (spilling to disk) for the duration, backed by the staged table.
+        packed = packed.coalesce(MATRIX_PARTS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return _iterate(spark, packed, k, extra, tol, max_rounds, n_buckets)
+        finally:
+            packed.unpersist()
 
 
 def _iterate(spark, packed: DataFrame, k: int, extra: int, tol: float, max_rounds: int, n_buckets: int) -> Basis:
@@ -211,7 +216,7 @@ def _iterate(spark, packed: DataFrame, k: int, extra: int, tol: float, max_round
         kk = min(k, width)
         scale = np.maximum(np.abs(theta[:kk]), 1e-300)
         done = np.all(np.linalg.norm(resid[:, :kk], axis=0) <= tol * scale) or theta[0] == 0.0
-        if done or rnd == max_rounds:
+        if done:
             bc_vocab.unpersist()
             vectors = np.zeros((n_buckets, k))
             vectors[vocab, :kk] = ritz[:, :kk]
@@ -223,7 +228,7 @@ def _iterate(spark, packed: DataFrame, k: int, extra: int, tol: float, max_round
             values[:kk] = np.sqrt(np.maximum(theta[:kk], 0.0))
             return Basis(vectors, values, rnd)
         v, _ = np.linalg.qr(w @ y)
-    raise AssertionError("unreachable")
+    raise RuntimeError(f"the singular vectors have not converged after {max_rounds} rounds")
 
 
 def basis_frame(spark, basis: Basis, components: int | None = None) -> DataFrame:
@@ -261,7 +266,7 @@ def bin_edges(values: DataFrame, window: DataFrame) -> list[float | None]:
     ``values`` has ``date`` and ``value`` (already rounded).  The nine numbers
     are model state and are returned to the caller.
     """
-    base = bounded_by(values.join(baseline_dates(window), "date", "left_semi"), values)
+    base = values.join(baseline_dates(window), "date", "left_semi")
     probs = [i / N_BINS for i in range(1, N_BINS)]
     names = [f"e{i}" for i in range(1, N_BINS)]
     row = exact_percentiles(base, [], "value", probs, names).first()
@@ -315,11 +320,6 @@ def psi_and_kl(distribution: DataFrame) -> DataFrame:
             .select(F.to_date(F.when(F.col("window") != "baseline", F.col("window"))).alias("date"), "psi", "kl"))
 
 
-# Broadcast the per-group edges only up to this many groups; beyond it the
-# edges are joined by a shuffle, which adaptive execution splits for a hot group.
-MAX_BROADCAST_GROUPS = 200_000
-
-
 def grouped_psi(values: DataFrame, window: DataFrame, keys: Sequence[str]) -> DataFrame:
     """PSI and KL of every (group, date) against that group's own baseline.
 
@@ -332,11 +332,9 @@ def grouped_psi(values: DataFrame, window: DataFrame, keys: Sequence[str]) -> Da
     """
     probs = [i / N_BINS for i in range(1, N_BINS)]
     names = [f"e{i}" for i in range(1, N_BINS)]
-    base_values = bounded_by(values.join(baseline_dates(window), "date", "left_semi"), values)
+    base_values = values.join(baseline_dates(window), "date", "left_semi")
     edges = exact_percentiles(base_values, keys, "value", probs, names) \
         .select("_g", F.array(*[F.col(n) for n in names]).alias("_edges"))
-    if edges.count() <= MAX_BROADCAST_GROUPS:
-        edges = F.broadcast(edges)
     keyed = values.select(group_key(keys).alias("_g"), "date", "value")
     binned = keyed.join(edges, "_g").select(
         "_g", "date", F.size(F.filter("_edges", lambda e: e <= F.col("value"))).cast("int").alias("bin"))
@@ -388,23 +386,24 @@ def text_scores(traces: DataFrame, text_col: str, baseline_frac: float = BASELIN
     """
     spark = traces.sparkSession
     window = stage(baseline_window(traces, baseline_frac), "baseline-window")
-    grams = stage(hashed_ngrams(traces, text_col), "ngrams")
-    weights = stage(tfidf(grams, traces, window), "tfidf")
-    base_w = weights.join(traces.join(baseline_dates(window), "date", "left_semi").select("trace_id"),
-                          "trace_id", "left_semi")
-    basis = top_singular_vectors(packed_rows(base_w), k=1, extra=7)
-    lead = basis_frame(spark, basis, 1).select("bucket", "value")
-    dots = (weights.join(F.broadcast(lead), "bucket").groupBy("trace_id")
-            .agg(F.sum(F.col("weight") * F.col("value")).alias("_s")))
-    scores = (traces.select("trace_id", "date").join(dots, "trace_id", "left")
-              .select("trace_id", "date", F.coalesce(F.col("_s"), F.lit(0.0)).alias("score")))
-    return bounded_by(stage(scores, "drift-scores"), traces), window, basis
+    with Scratch(spark, "text-drift") as scratch:
+        grams = scratch.stage(hashed_ngrams(traces, text_col), "ngrams")
+        weights = scratch.stage(tfidf(grams, traces, window), "tfidf")
+        base_w = weights.join(traces.join(baseline_dates(window), "date", "left_semi").select("trace_id"),
+                              "trace_id", "left_semi")
+        basis = top_singular_vectors(packed_rows(base_w), k=1, extra=7)
+        lead = basis_frame(spark, basis, 1).select("bucket", "value")
+        dots = (weights.join(F.broadcast(lead), "bucket").groupBy("trace_id")
+                .agg(F.sum(F.col("weight") * F.col("value")).alias("_s")))
+        scores = (traces.select("trace_id", "date").join(dots, "trace_id", "left")
+                  .select("trace_id", "date", F.coalesce(F.col("_s"), F.lit(0.0)).alias("score")))
+        return stage(scores, "drift-scores"), window, basis
 
 
 def drift_timeline(scores: DataFrame, window: DataFrame, alert: float = ALERT_LEVEL,
                    watch: float = WATCH_LEVEL) -> DataFrame:
     """Per date: n, mean score, PSI, KL and the alert and watch flags."""
-    values = bounded_by(scores.select("date", rounded(F.col("score")).alias("value")), scores)
+    values = scores.select("date", rounded(F.col("score")).alias("value"))
     inner = bin_edges(values, window)
     dist = binned_distribution(values, window, inner)
     pk = psi_and_kl(dist)
@@ -447,21 +446,43 @@ def fit_frozen_text_model(conformed: DataFrame, text_col: str = "response",
     """Fit IDF, leading vector, decile edges and baseline shares on the baseline days."""
     spark = conformed.sparkSession
     traces = conformed.select("trace_id", "date", F.col(text_col))
-    window = stage(baseline_window(traces, baseline_frac), "baseline-window")
-    grams = stage(hashed_ngrams(traces, text_col), "ngrams")
-    n = baseline_count(traces, window)
-    idf = stage(fit_idf(grams, traces, window, n), "idf")
-    weights = stage(apply_idf(grams, idf, n), "tfidf")
-    base_ids = traces.join(baseline_dates(window), "date", "left_semi").select("trace_id")
-    basis = top_singular_vectors(packed_rows(weights.join(base_ids, "trace_id", "left_semi")), k=1, extra=7)
-    leading = stage(basis_frame(spark, basis, 1).select("bucket", "value"), "leading-vector")
-    scores = bounded_by(stage(_scores_from_weights(traces, weights, leading), "drift-scores"), traces)
-    inner = bin_edges(scores, window)
-    dist = binned_distribution(scores, window, inner).where(F.col("window") == "baseline")
-    shares = [r["share"] for r in dist.orderBy("bin").collect()]
+    with Scratch(spark, "frozen-model") as scratch:
+        window = scratch.stage(baseline_window(traces, baseline_frac), "baseline-window")
+        grams = scratch.stage(hashed_ngrams(traces, text_col), "ngrams")
+        n = baseline_count(traces, window)
+        idf = stage(fit_idf(grams, traces, window, n), "idf")
+        weights = scratch.stage(apply_idf(grams, idf, n), "tfidf")
+        base_ids = traces.join(baseline_dates(window), "date", "left_semi").select("trace_id")
+        basis = top_singular_vectors(packed_rows(weights.join(base_ids, "trace_id", "left_semi")), k=1, extra=7)
+        leading = stage(basis_frame(spark, basis, 1).select("bucket", "value"), "leading-vector")
+        scores = scratch.stage(_scores_from_weights(traces, weights, leading), "drift-scores")
+        inner = bin_edges(scores, window)
+        dist = binned_distribution(scores, window, inner).where(F.col("window") == "baseline")
+        shares = [r["share"] for r in dist.orderBy("bin").collect()]
     return FrozenTextModel(text_col, idf, n, leading, inner, shares)
 
 
+def save_frozen_model(state: FrozenTextModel, folder: str) -> None:
+    """Write the whole baseline state, so that a restarted stream goes on with it."""
+    spark = state.idf.sparkSession
+    state.idf.write.mode("overwrite").parquet(f"{folder}/idf")
+    state.leading.write.mode("overwrite").parquet(f"{folder}/leading")
+    numbers = [(state.text_col, state.n_baseline, [None if e is None else float(e) for e in state.inner_edges],
+                [float(s) for s in state.baseline_shares])]
+    spark.createDataFrame(numbers, "text_col string, n_baseline long, inner_edges array<double>, baseline_shares array<double>") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{folder}/numbers")
+
+
+def load_frozen_model(spark, folder: str) -> FrozenTextModel | None:
+    """The state saved in ``folder``; None if its last part, the numbers, is not there."""
+    try:
+        row = spark.read.parquet(f"{folder}/numbers").first()
+    except AnalysisException:
+        return None
+    return FrozenTextModel(row["text_col"], spark.read.parquet(f"{folder}/idf"), row["n_baseline"],
+                           spark.read.parquet(f"{folder}/leading"), list(row["inner_edges"]), list(row["baseline_shares"]))
+
+
 def _scores_from_weights(traces: DataFrame, weights: DataFrame, leading: DataFrame) -> DataFrame:
     """(date, value): rounded projection on the leading vector; 0 without terms."""
     dots = (weights.join(F.broadcast(leading), "bucket").groupBy("trace_id")

@@ -128,17 +128,19 @@ def default_cutover(first_day: date) -> date:
     return first_day + timedelta(days=CUTOVER_OFFSET_DAYS)
 
 
-def price_traces(conformed: DataFrame, prices: DataFrame) -> DataFrame:
+def price_traces(conformed: DataFrame, prices: DataFrame, *extra: str) -> DataFrame:
     """Price every trace from the price book; unknown models get null prices.
 
+    Columns of ``conformed`` named in ``extra`` are kept.
+
     The price book is a dimension with one row per model; the planner
     broadcasts it when its size estimate is under the broadcast threshold and
     falls back to a shuffle join otherwise.
     """
     p = prices.select("model", "price_in", "price_out")
-    joined = conformed.select("trace_id", "model", "prompt_tokens", "completion_tokens").join(p, "model", "left")
+    joined = conformed.select("trace_id", "model", "prompt_tokens", "completion_tokens", *extra).join(p, "model", "left")
     return joined.select(
-        "trace_id", "model", "prompt_tokens", "completion_tokens", "price_in", "price_out",
+        "trace_id", "model", "prompt_tokens", "completion_tokens", "price_in", "price_out", *extra,
         (F.col("prompt_tokens") / F.lit(1e6) * F.col("price_in")
          + F.col("completion_tokens") / F.lit(1e6) * F.col("price_out")).alias("priced_cost_usd"))
 

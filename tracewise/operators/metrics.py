@@ -128,13 +128,13 @@ def auc_and_ap(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """ROC AUC (ties half) and average precision per group from the counts."""
     keys = list(keys)
     cum = running_counts(counts, keys)
-    agg = [F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)).alias("_auc_num"),
-           F.sum(F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("_ap_num"),
+    agg = [F.sum(F.col("neg").cast("double") * (F.col("cum_pos") - F.col("pos") / 2.0)).alias("_auc_num"),
+           F.sum(F.col("pos").cast("double") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("_ap_num"),
            F.sum("pos").alias("positives"), F.sum("neg").alias("negatives")]
     s = cum.groupBy(*keys).agg(*agg) if keys else cum.agg(*agg)
     p, n = F.col("positives"), F.col("negatives")
     return s.select(*keys,
-                    F.when((p > 0) & (n > 0), F.col("_auc_num") / (p * n)).alias("auc"),
+                    F.when((p > 0) & (n > 0), F.col("_auc_num") / (p.cast("double") * n)).alias("auc"),
                     F.when(p > 0, F.col("_ap_num") / p).alias("ap"),
                     p.cast("long").alias("positives"), n.cast("long").alias("negatives"))
 

@@ -22,6 +22,7 @@ from tracewise.operators import sampling as P
 from tracewise.plans.snapshot import conformed_snapshot
 from tracewise.session import work_path
 from tracewise.sources import tables
+from tracewise.sources.staging import stage
 
 DEFAULT_SEED = 1234
 TEST_SIZE = 0.3
@@ -53,6 +54,7 @@ def fit_detector(spark: SparkSession, rows: DataFrame, seed: int = DEFAULT_SEED,
                  test_size: float = TEST_SIZE) -> DetectorRun:
     """Split detector rows, standardise on train, fit, and score every row."""
     folder = work_path(spark, "detector")
+    rows = write_table(rows, f"{folder}/features")  # the split reads them several times
     split = write_table(P.stratified_split(rows, test_size, seed), f"{folder}/split")
     train = split.where(F.col("split") == "train")
     std = H.fit_standardizer(train)
@@ -109,6 +111,8 @@ def detector_report_of(run: DetectorRun, seed: int = DEFAULT_SEED) -> DataFrame:
         F.col("random_ap"))
     report = write_table(report, f"{run.folder}/summary")
     write_table(M.pr_curve(clf), f"{run.folder}/pr_curve")
+    rule = counts.where(F.col("scorer") == "heur").drop("scorer")
+    write_table(M.threshold_metrics(rule, M.best_f1_threshold(rule)), f"{run.folder}/heuristic_at_best_f1")
     write_table(run.model.coefficient_frame(spark), f"{run.folder}/coefficients")
     return report
 
@@ -152,8 +156,23 @@ def standardize_features_job(spark: SparkSession, root: str, seed: int = DEFAULT
 
 def train_detector_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fitted coefficients, one row per term."""
-    run = fit_detector(spark, detector_rows_of(spark, root), seed)
-    return write_table(run.model.coefficient_frame(spark), f"{run.folder}/coefficients")
+    return fit_detector(spark, detector_rows_of(spark, root), seed).model.coefficient_frame(spark).coalesce(1)
+
+
+def load_detector(spark: SparkSession, folder: str) -> H.DetectorModel:
+    """The detector that a run saved in ``folder``: thirteen numbers."""
+    std = {r["feature"]: r for r in spark.read.parquet(f"{folder}/standardization").collect()}
+    terms = {r["term"]: r for r in spark.read.parquet(f"{folder}/coefficients").collect()}
+    return H.DetectorModel(H.Standardizer({f: std[f]["mean"] for f in H.FEATURES}, {f: std[f]["scale"] for f in H.FEATURES}),
+                           terms["intercept"]["coefficient"], {f: terms[f]["coefficient"] for f in H.FEATURES},
+                           terms["intercept"]["n_train"])
+
+
+def score_with_saved(spark: SparkSession, folder: str, rows: DataFrame, threshold: float) -> DataFrame:
+    """Probability and flag of detector rows from the detector saved in ``folder``, without training."""
+    model = load_detector(spark, folder)
+    return H.standardize(rows, model.standardizer).select("trace_id", model.probability().alias("probability")) \
+        .withColumn("flagged", F.col("probability") >= F.lit(float(threshold)))
 
 
 def score_traces_job(spark: SparkSession, root: str, threshold: float | None = None,
@@ -168,7 +187,9 @@ def score_traces_job(spark: SparkSession, root: str, threshold: float | None = N
 
 
 def _heuristic_counts(spark: SparkSession, root: str) -> DataFrame:
-    return M.score_counts(heuristic_rows(conformed_snapshot(spark, root), tables.read_hedge_terms(spark, root)))
+    """Counts per heuristic score, stored: the metrics read them several times, the texts once."""
+    rows = heuristic_rows(conformed_snapshot(spark, root), tables.read_hedge_terms(spark, root))
+    return stage(M.score_counts(rows), "heuristic-counts")
 
 
 def pr_curve_job(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +224,7 @@ def random_baseline_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED
     ok = conformed_snapshot(spark, root).where(F.col("status") == "ok")
     rows = ok.select(uniform01(seed_tag("random", seed), F.col("trace_id")).alias("score"),
                      F.col("is_hallucination").alias("label"))
-    q = M.auc_and_ap(M.score_counts(rows))
+    q = M.auc_and_ap(stage(M.score_counts(rows), "random-counts"))
     return q.select((F.col("positives") + F.col("negatives")).alias("rows"),
                     (F.col("positives") / (F.col("positives") + F.col("negatives"))).alias("prevalence"),
                     F.col("auc").alias("random_auc"), F.col("ap").alias("random_ap"))

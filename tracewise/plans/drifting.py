@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewise.functions.stats import bounded_by
 from tracewise.operators import drift as D
 from tracewise.operators import sampling as P
 from tracewise.plans.snapshot import conformed_snapshot
@@ -24,10 +23,9 @@ def text_traces(spark: SparkSession, root: str, text_col: str = "response", per_
     """trace_id, date and one text column; every trace, or a seeded per-day sample."""
     conformed = conformed_snapshot(spark, root)
     if per_day is None:
-        return bounded_by(conformed.select("trace_id", "date", F.col(text_col)), conformed)
+        return conformed.select("trace_id", "date", F.col(text_col))
     sample = P.daily_sample(conformed, per_day, seed).select("trace_id")
-    return bounded_by(conformed.join(sample, "trace_id", "left_semi").select("trace_id", "date", F.col(text_col)),
-                      conformed)
+    return conformed.join(sample, "trace_id", "left_semi").select("trace_id", "date", F.col(text_col))
 
 
 def baseline_window_job(spark: SparkSession, root: str, baseline_frac: float = D.BASELINE_FRAC) -> DataFrame:
@@ -66,7 +64,7 @@ def drift_score_job(spark: SparkSession, root: str) -> DataFrame:
 def _latency_values(spark: SparkSession, root: str, column: str = "latency_ms"):
     conformed = conformed_snapshot(spark, root)
     values = conformed.where(F.col(column).isNotNull()).select("date", D.rounded(F.col(column)).alias("value"))
-    return bounded_by(values, conformed), D.baseline_window(conformed)
+    return values, D.baseline_window(conformed)
 
 
 def baseline_bin_edges_job(spark: SparkSession, root: str, column: str = "latency_ms") -> DataFrame:
@@ -104,8 +102,7 @@ def latency_psi_by_model_job(spark: SparkSession, root: str, column: str = "late
     of dates with data); a null model is a group of its own.
     """
     conformed = conformed_snapshot(spark, root)
-    values = bounded_by(conformed.where(F.col(column).isNotNull())
-                        .select("model", "date", D.rounded(F.col(column)).alias("value")), conformed)
+    values = conformed.where(F.col(column).isNotNull()).select("model", "date", D.rounded(F.col(column)).alias("value"))
     return D.grouped_psi(values, D.baseline_window(conformed), ["model"]).orderBy("model", "date")
 
 

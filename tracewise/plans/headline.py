@@ -9,6 +9,7 @@ per-stage wall time in its output folder.
 
 from __future__ import annotations
 
+import json
 import time
 from contextlib import contextmanager
 
@@ -34,9 +35,6 @@ JSON_ARTIFACTS = ("overview", "detector_metrics", "fleet", "query_timings", "dri
 
 MANIFEST_SCHEMA = "artifact string, format string, rows bigint"
 
-_runs: dict[tuple, tuple[str, DataFrame]] = {}
-
-
 @contextmanager
 def _timed(timings: dict[str, float], name: str):
     start = time.perf_counter()
@@ -44,51 +42,38 @@ def _timed(timings: dict[str, float], name: str):
     timings[name] = time.perf_counter() - start
 
 
+_CSV = {"header": True, "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False, "emptyValue": '""', "nullValue": ""}
+_JSON = {"dateFormat": "yyyy-MM-dd", "ignoreNullFields": False}
+
+
 def export_results(results: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write report tables as CSV with a header and one-row reports as JSON.
 
-    Returns the manifest: one row per artifact with its format and the rows
-    written, counted from the files read back.
+    The schemas are kept in ``schemas`` beside the files.  Returns the manifest:
+    one row per artifact with its format and the rows written, counted from the
+    files read back.
     """
     spark = next(iter(results.values())).sparkSession
-    rows = []
     for name in CSV_ARTIFACTS:
-        path = f"{folder}/{name}"
-        results[name].write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
-        rows.append((name, "csv", spark.read.option("header", True).csv(path).count()))
+        results[name].write.mode("overwrite").options(**_CSV).csv(f"{folder}/{name}")
     for name in JSON_ARTIFACTS:
-        path = f"{folder}/{name}"
-        results[name].write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").json(path)
-        rows.append((name, "json", spark.read.json(path).count()))
-    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+        results[name].write.mode("overwrite").options(**_JSON).json(f"{folder}/{name}")
+    schemas = [(name, results[name].schema.json()) for name in CSV_ARTIFACTS + JSON_ARTIFACTS]
+    spark.createDataFrame(schemas, "artifact string, schema string").coalesce(1).write.mode("overwrite").parquet(f"{folder}/schemas")
+    return export_manifest(spark, folder)
 
 
 def load_results(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Read exported report files back, with their schemas and parsed dates."""
-    out = {}
-    for name in CSV_ARTIFACTS:
-        df = spark.read.option("header", True).option("inferSchema", True).csv(f"{folder}/{name}")
-        if "date" in df.columns:
-            df = df.withColumn("date", F.to_date("date"))
-        out[name] = df
-    for name in JSON_ARTIFACTS:
-        df = spark.read.json(f"{folder}/{name}")
-        for c in ("first_alert_day",):
-            if c in df.columns:
-                df = df.withColumn(c, F.to_date(c))
-        for c in ("alert_days", "baseline_days"):
-            if c in df.columns:
-                df = df.withColumn(c, F.transform(c, lambda d: F.to_date(d)))
-        out[name] = df
-    return out
+    """Read exported report files back with the types they were written from."""
+    schemas = {r["artifact"]: T.StructType.fromJson(json.loads(r["schema"])) for r in spark.read.parquet(f"{folder}/schemas").collect()}
+    out = {name: spark.read.schema(schemas[name]).options(**_CSV).csv(f"{folder}/{name}") for name in CSV_ARTIFACTS}
+    return out | {name: spark.read.schema(schemas[name]).options(**_JSON).json(f"{folder}/{name}") for name in JSON_ARTIFACTS}
 
 
 def run_headline(spark: SparkSession, root: str, n: int = 200_000, per_day: int = 3000, seed: int = 1234,
                  out: str | None = None) -> tuple[str, DataFrame]:
     """Run every stage, export the results, and return (folder, headline row)."""
-    key = (spark.sparkContext.applicationId, str(root), n, per_day, seed, out)
-    if key in _runs:
-        return _runs[key]
     folder = out or work_path(spark, "headline")
     timings: dict[str, float] = {}
     res: dict[str, DataFrame] = {}
@@ -134,7 +119,6 @@ def run_headline(spark: SparkSession, root: str, n: int = 200_000, per_day: int
                     "clf_ap", "random_ap", "clf_precision", "clf_recall", "clf_f1", "weighted_quality",
                     "best_model", "worst_model"))
     head = stage(head, "headline")
-    _runs[key] = (folder, head)
     return folder, head
 
 

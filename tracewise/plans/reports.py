@@ -160,7 +160,7 @@ def integrity_audit_job(spark: SparkSession, root: str) -> DataFrame:
     """Integrity figures of the delivered trace table."""
     configure(spark)
     raw = tables.read_traces(spark, root)
-    return audit.integrity_audit(raw, ingest.conform_traces(raw))
+    return audit.integrity_audit(raw, ingest.conform_traces(raw), tables.stored_columns(spark, root, "traces"))
 
 
 def cost_audit_job(spark: SparkSession, root: str) -> DataFrame:

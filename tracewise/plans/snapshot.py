@@ -14,28 +14,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewise.functions.stats import register_row_bound
 from tracewise.operators.ingest import conform_traces
 from tracewise.session import configure, work_path
 from tracewise.sources.tables import read_traces
 from tracewise.sources.trace_table import read_trace_table, write_trace_table
 
-_written: dict[tuple[str, str, str], tuple[str, DataFrame, DataFrame]] = {}
+_written: dict[tuple[str, str, str], str] = {}
 
 
 def register_snapshot(spark: SparkSession, root: str, path: str, cutover=None) -> None:
-    """Use an already written trace table at ``path`` as the snapshot of ``root``.
-
-    The table's row count is recorded as an upper bound of every report
-    input derived from it, and the read DataFrames are kept, so the folder
-    listing happens once per run.
-    """
-    plain = read_trace_table(spark, path)
-    versioned = read_trace_table(spark, path, with_version=True)
-    rows = plain.count()
-    register_row_bound(plain, rows)
-    register_row_bound(versioned, rows)
-    _written[(spark.sparkContext.applicationId, str(root), str(cutover))] = (path, plain, versioned)
+    """Use the trace table that this run wrote at ``path``, and nobody changes, as the snapshot of ``root``."""
+    _written[(spark.sparkContext.applicationId, str(root), str(cutover))] = path
 
 
 def conformed_snapshot(spark: SparkSession, root: str, cutover=None, refresh: bool = False,
@@ -47,5 +36,4 @@ def conformed_snapshot(spark: SparkSession, root: str, cutover=None, refresh: bo
         path = work_path(spark, "conformed")
         write_trace_table(conform_traces(read_traces(spark, root), cutover, keep_version=True), path)
         register_snapshot(spark, root, path, cutover)
-    _, plain, versioned = _written[key]
-    return versioned if with_version else plain
+    return read_trace_table(spark, _written[key], with_version=with_version)

@@ -34,13 +34,15 @@ def ingest_traces(spark: SparkSession, root: str, out: str | None = None, cutove
     """Conform the delivered traces of ``root`` and write the trace table to ``out``.
 
     The write replaces the table, so a rerun (also after a stop part-way)
-    leaves exactly one run's result.
+    leaves exactly one run's result.  A table in the run's own work folder also
+    serves the reports on ``root``; one at ``out`` does not, as later merges change it.
     """
     configure(spark)
+    own = out is None
     out = out or work_path(spark, "traces")
     cut = first_day_cutover(spark, root, cutover)
     T.write_trace_table(conform_traces(tables.read_traces(spark, root), cut, keep_version=True), out)
-    if cutover is None:
+    if cutover is None and own:
         register_snapshot(spark, root, out)
     return T.read_trace_table(spark, out)
 

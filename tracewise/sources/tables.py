@@ -8,10 +8,12 @@ explicit schema, so files are aligned by column name and never inferred.
 from __future__ import annotations
 
 import os
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracewise.sources.schema import (HEDGE_SCHEMA, PRICE_SCHEMA, RAW_SCHEMA, RESEND_SCHEMA,
                                       SCAN_COLUMNS)
@@ -42,25 +44,39 @@ def read_hedge_terms(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(HEDGE_SCHEMA).parquet(table_path(root, "hedge_terms"))
 
 
+def stored_columns(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Names of the columns that the files of an input table really hold."""
+    return spark.read.option("mergeSchema", True).parquet(table_path(root, name)).columns
+
+
 def scan_trace_files(spark: SparkSession, paths: list[str], start: date | str | None = None,
                      end: date | str | None = None) -> DataFrame:
     """Read trace files of one data set as one table, matching columns by name.
 
     Files may list their columns in any order and may lack some of them; a
-    missing column reads as null for that file's rows.  The date bounds become
-    a filter on ``ts`` that Parquet row-group statistics (and ``date=``
-    folders, where the data set has them) use to skip data outside the range.
+    missing column reads as null for that file's rows.  Where a path has
+    ``date=`` folders, the bounds prune them, and files of other days are never
+    opened.  Elsewhere a session in UTC reads ``ts`` as an instant for the
+    filter, whose bounds Parquet row-group statistics can then skip by.
     """
-    df = spark.read.schema(RESEND_SCHEMA).parquet(*paths)
-    return _between_days(df.select(*SCAN_COLUMNS), start, end)
+    parts = [_scan_path(spark, path, start, end) for path in paths]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _between_days(df: DataFrame, start, end) -> DataFrame:
+def _scan_path(spark: SparkSession, path: str, start, end) -> DataFrame:
+    by_day = "date" in spark.read.parquet(path).columns
+    fields = [f for f in RESEND_SCHEMA.fields if f.name != "ts"]
+    # Spark pushes no filter on a timestamp without zone into Parquet, but does on an instant.
+    schema = T.StructType([*fields, T.StructField("ts", T.TimestampType()), *([T.StructField("date", T.DateType())] if by_day else [])])
+    df = spark.read.schema(schema).parquet(path)
     if start is not None:
-        df = df.where(F.col("ts") >= F.to_timestamp_ntz(F.lit(str(start))))
+        df = df.where(F.col("ts") >= F.lit(f"{start} 00:00:00").cast("timestamp"))
+        df = df.where(F.col("date") >= F.lit(str(start)).cast("date")) if by_day else df
     if end is not None:
-        df = df.where(F.col("ts") < F.to_timestamp_ntz(F.date_add(F.lit(str(end)).cast("date"), 1)))
-    return df
+        after = date.fromisoformat(str(end)) + timedelta(days=1)
+        df = df.where(F.col("ts") < F.lit(f"{after} 00:00:00").cast("timestamp"))
+        df = df.where(F.col("date") <= F.lit(str(end)).cast("date")) if by_day else df
+    return df.withColumn("ts", F.col("ts").cast("timestamp_ntz")).select(*SCAN_COLUMNS)
 
 
 def scan_traces(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:

@@ -11,14 +11,15 @@ table (or an incomplete attempt that the rerun replaces), never a mix.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracewise.operators.ingest import latest_delivery
-
 from tracewise.sources.schema import CONFORMED_COLUMNS, CONFORMED_SCHEMA, VERSION_COLUMN
-from tracewise.sources.staging import stage
+from tracewise.sources.staging import Scratch
 
 # Upper bound of rows per written file, so no file grows with a day's volume.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -97,31 +98,38 @@ def read_by_tenant(spark: SparkSession, path: str, buckets: int, tenant: str | N
 def replace_days(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
     """Overwrite the day folders present in ``days`` and leave every other day.
 
-    ``days`` is conformed rows of whole request days.  Dynamic partition
-    overwrite replaces exactly the date folders the new rows fall in; a
-    re-exported trace that the table still holds on another day is removed
-    from that day, whose folder is rewritten as well.
+    ``days`` is conformed rows of whole request days.  A re-exported trace that
+    the table still holds on another day is removed from that day, whose folder
+    is rewritten as well, also when nothing is left in it.
     """
-    new = days.select(*CONFORMED_COLUMNS, VERSION_COLUMN)
-    current = read_trace_table(spark, path, with_version=True)
-    new_days = new.select("date").distinct()
-    moved = (current.join(new_days, "date", "left_anti")
-             .join(new.select("trace_id"), "trace_id", "left_semi"))
-    moved_days = moved.select("date").distinct()
-    # Kept rows of days that lose a re-exported trace, minus that trace.
-    kept = (current.join(moved_days, "date", "left_semi")
-            .join(new.select("trace_id"), "trace_id", "left_anti"))
-    out = stage(new.unionByName(kept), "replace-days")
-    _overwrite_days(out, path)
+    with Scratch(spark, "replace-days") as scratch:
+        new = scratch.stage(days.select(*CONFORMED_COLUMNS, VERSION_COLUMN), "new")
+        current = read_trace_table(spark, path, with_version=True)
+        new_days = new.select("date").distinct()
+        moved_days = scratch.stage(current.select("trace_id", "date").join(new_days, "date", "left_anti")
+                                   .join(new.select("trace_id"), "trace_id", "left_semi").select("date").distinct(), "moved-days")
+        # Kept rows of days that lose a re-exported trace, minus that trace.
+        kept = (current.join(moved_days, "date", "left_semi")
+                .join(new.select("trace_id"), "trace_id", "left_anti"))
+        out = scratch.stage(new.unionByName(kept), "days")
+        overwrite_days(out, path, [r[0] for r in new_days.union(moved_days).collect()])
     return read_trace_table(spark, path)
 
 
-def _overwrite_days(df: DataFrame, path: str) -> None:
-    (_ordered_for_write(df).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("compression", "zstd")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .partitionBy("date").parquet(path))
+def overwrite_days(df: DataFrame, path: str, days: list) -> None:
+    """Make ``df`` the whole content of the given day folders of a date-partitioned table.
+
+    ``df`` is read twice.  Days without rows in it are overwritten with an empty
+    file, after the other days are written: a stop in between leaves a moved trace
+    on both days, and repeating the merge clears the older one.
+    """
+    filled = {r[0] for r in df.select("date").distinct().collect()}
+    (_ordered_for_write(df) if "ts" in df.columns else df).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").option("compression", "zstd") \
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("date").parquet(path)
+    empty = df.drop("date").limit(0)
+    for day in sorted(set(days) - filled - {None}):
+        empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/date={day.isoformat()}")
 
 
 def _signature() -> Column:
@@ -135,34 +143,53 @@ def upsert_traces(spark: SparkSession, path: str, updates: DataFrame, prefer_upd
     return read_trace_table(spark, path)
 
 
-def merge_into(spark: SparkSession, path: str, updates: DataFrame, prefer_updates: bool = True) -> list:
+def stored_versions(current: DataFrame, updates: DataFrame, prefer_updates: bool = True) -> DataFrame:
+    """(trace_id, old_date, tie) of the updates that are not older than what the table holds.
+
+    Reads only ids, delivery times and days.  ``old_date`` is null for a new trace;
+    ``tie`` marks rows of equal delivery time, whose content still has to be compared.
+    """
+    old = current.select("trace_id", F.col(VERSION_COLUMN).alias("_old"), F.col("date").alias("old_date"))
+    both = updates.select("trace_id", VERSION_COLUMN).join(old, "trace_id", "left")
+    tie = F.coalesce(F.col(VERSION_COLUMN) == F.col("_old"), F.lit(False))
+    newer = F.col("_old").isNull() | (F.col(VERSION_COLUMN) > F.col("_old"))
+    return both.where(newer | (tie & F.lit(prefer_updates))).select("trace_id", "old_date", tie.alias("tie"))
+
+
+def merge_into(spark: SparkSession, path: str, updates: DataFrame, prefer_updates: bool = True,
+               before_write: Callable[[list], None] | None = None) -> list:
     """Merge conformed rows (with ``ingested_at``) by ``trace_id``; return changed days.
 
-    Per trace the row with the greatest ``ingested_at`` wins; on a tie the
-    update wins when ``prefer_updates``.  Only day folders whose content
-    changes are rewritten, so merging the same rows twice rewrites nothing
-    the second time.  A trace whose day changed is removed from its old day.
-    The list of changed days is at most one entry per day.
+    Per trace the row with the greatest ``ingested_at`` wins, and its delivery time
+    is stored even if nothing else differs; on a tie the update wins when
+    ``prefer_updates``.  Only day folders whose content changes are rewritten, so
+    merging the same rows twice rewrites nothing the second time.  A trace whose
+    day changed is removed from its old day.  ``before_write`` gets the changed
+    days, at most one entry per day, before the table is touched.
     """
-    upd = latest_delivery(updates.select(*CONFORMED_COLUMNS, VERSION_COLUMN))
-    current = read_trace_table(spark, path, with_version=True)
-    u = upd.withColumn("_sig", _signature())
-    c = current.select("trace_id", F.col(VERSION_COLUMN).alias("_c_ver"), F.col("date").alias("_c_date"),
-                       _signature().alias("_c_sig"))
-    both = u.join(c, "trace_id", "left")
-    newer = (F.col("_c_ver").isNull() | (F.col(VERSION_COLUMN) > F.col("_c_ver"))
-             | ((F.col(VERSION_COLUMN) == F.col("_c_ver")) & F.lit(prefer_updates)))
-    changed = F.col("_c_sig").isNull() | (F.col("_sig") != F.col("_c_sig"))
-    winners = stage(both.where(newer & changed).drop("_sig", "_c_ver", "_c_sig"), "upsert-winners")
-    changed_days = (winners.select("date")
-                    .unionByName(winners.where(F.col("_c_date").isNotNull()).select(F.col("_c_date").alias("date")))
-                    .distinct())
-    win_rows = winners.select(*CONFORMED_COLUMNS, VERSION_COLUMN)
-    kept = (current.join(F.broadcast(changed_days), "date", "left_semi")
-            .join(win_rows.select("trace_id"), "trace_id", "left_anti"))
-    days = sorted(r[0] for r in changed_days.collect())
-    if days:
-        _overwrite_days(stage(win_rows.unionByName(kept), "upsert-days"), path)
+    with Scratch(spark, "merge") as scratch:
+        upd = scratch.stage(latest_delivery(updates.select(*CONFORMED_COLUMNS, VERSION_COLUMN)), "updates")
+        current = read_trace_table(spark, path, with_version=True)
+        found = scratch.stage(stored_versions(current, upd, prefer_updates), "found")
+        winners = found.where(~F.col("tie")).select("trace_id", "old_date")
+        ties = found.where("tie")
+        if not ties.isEmpty():
+            old = (current.join(ties.select(F.col("old_date").alias("date")).distinct(), "date", "left_semi")
+                   .join(ties.select("trace_id"), "trace_id", "left_semi")
+                   .select("trace_id", F.col("date").alias("old_date"), _signature().alias("_old_row")))
+            differs = upd.select("trace_id", _signature().alias("_row")).join(old, "trace_id").where("_row != _old_row")
+            winners = winners.union(differs.select("trace_id", "old_date"))
+        winners = scratch.stage(winners, "winners")
+        win_rows = upd.join(winners.select("trace_id"), "trace_id", "left_semi")
+        changed_days = scratch.stage(win_rows.select("date").union(winners.select("old_date").where("old_date is not null"))
+                                     .distinct(), "days")
+        days = sorted(r[0] for r in changed_days.collect())
+        if days:
+            if before_write:
+                before_write(days)
+            kept = (current.join(changed_days, "date", "left_semi")
+                    .join(winners.select("trace_id"), "trace_id", "left_anti"))
+            overwrite_days(scratch.stage(win_rows.unionByName(kept), "rows"), path, days)
     return days
 
 

@@ -22,9 +22,9 @@ from tracewise.streaming.traces import run_trace_stream, stream_folders, table_s
 CUBE_ACCURACY = 10000
 
 
-def stream_ingest_traces_job(spark: SparkSession, root: str, cutover=None) -> DataFrame:
+def stream_ingest_traces_job(spark: SparkSession, root: str, cutover=None, folder: str | None = None) -> DataFrame:
     """Keep the trace table current from the delivery stream."""
-    table, ckpt = stream_folders(spark, "stream-ingest")
+    table, ckpt, _ = stream_folders(spark, "stream-ingest", folder)
     run_trace_stream(spark, table_source(root), table, ckpt, cutover)
     return read_trace_table(spark, table)
 
@@ -34,10 +34,9 @@ def minute_view(rows: DataFrame) -> DataFrame:
     return A.requests_per_minute(rows).withColumn("date", F.to_date("minute"))
 
 
-def stream_requests_per_minute_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_requests_per_minute_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Requests per busy minute, refreshed for every day a batch touches."""
-    table, ckpt = stream_folders(spark, "stream-rpm")
-    view = table.rsplit("/", 1)[0] + "/rpm"
+    table, ckpt, view = stream_folders(spark, "stream-rpm", folder)
     run_trace_stream(spark, table_source(root), table, ckpt, views={view: minute_view})
     return spark.read.parquet(view).select("minute", "rpm")
 
@@ -55,46 +54,43 @@ def hourly_cube_view(rows: DataFrame, accuracy: int = CUBE_ACCURACY) -> DataFram
                     F.to_date("hour").alias("date")))
 
 
-def stream_hourly_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_hourly_rollup_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Hourly cube per model and tenant, kept current at ingest."""
-    table, ckpt = stream_folders(spark, "stream-cube")
-    view = table.rsplit("/", 1)[0] + "/cube"
+    table, ckpt, view = stream_folders(spark, "stream-cube", folder)
     run_trace_stream(spark, table_source(root), table, ckpt, views={view: hourly_cube_view})
     return spark.read.parquet(view).drop("date")
 
 
-def stream_score_traces_job(spark: SparkSession, root: str, threshold: float = 1.0) -> DataFrame:
-    """Heuristic score and flag of every trace whose latest delivery is ok."""
-    terms = H.lexicon_terms(tables.read_hedge_terms(spark, root))
-    if terms is None:
-        raise ValueError("the streaming scorer inlines the lexicon; it is larger than the inline limit")
-
+def score_view(hedge_terms: DataFrame, threshold: float):
+    """View of the heuristic score and flag of every trace that is ok."""
     def scored(rows: DataFrame) -> DataFrame:
-        ok = rows.where(F.col("status") == "ok")
-        score = H.heuristic_score_column(H.groundedness_column(F.col("prompt"), F.col("response")),
-                                         H.hedge_count_column(F.col("response"), terms))
-        return ok.select("trace_id", "ts", "model", "tenant", score.alias("score"), "date") \
-            .withColumn("flagged", F.col("score") >= F.lit(float(threshold)))
-
-    table, ckpt = stream_folders(spark, "stream-score")
-    view = table.rsplit("/", 1)[0] + "/scores"
+        scores = H.heuristic_score(rows, hedge_terms).select("trace_id", "score")
+        return (rows.select("trace_id", "ts", "model", "tenant", "date").join(scores, "trace_id")
+                .withColumn("flagged", F.col("score") >= F.lit(float(threshold))))
+    return scored
+
+
+def stream_score_traces_job(spark: SparkSession, root: str, threshold: float = 1.0, folder: str | None = None) -> DataFrame:
+    """Heuristic score and flag of every trace whose latest delivery is ok."""
+    table, ckpt, view = stream_folders(spark, "stream-score", folder)
+    scored = score_view(tables.read_hedge_terms(spark, root), threshold)
     run_trace_stream(spark, table_source(root), table, ckpt, views={view: scored})
     return spark.read.parquet(view).select("trace_id", "ts", "model", "tenant", "score", "flagged")
 
 
-def stream_drift_scoring_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_drift_scoring_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Daily drift figures from a frozen baseline text model applied at ingest.
 
     The baseline state (IDF table, leading vector, decile edges and baseline
-    shares) is fitted once on the conformed table and stored; every batch then
-    refreshes the per-day bin counts of the days it touched.
+    shares) is fitted once on the conformed table and saved before the stream
+    starts; a restart in the same ``folder`` loads it.  Every batch then refreshes
+    the per-day bin counts of the days it touched.
     """
-    state = D.fit_frozen_text_model(conformed_snapshot(spark, root), "response")
-
-    def day_counts(rows: DataFrame) -> DataFrame:
-        return D.frozen_day_counts(rows, state)
-
-    table, ckpt = stream_folders(spark, "stream-drift")
-    view = table.rsplit("/", 1)[0] + "/day-bins"
-    run_trace_stream(spark, table_source(root), table, ckpt, views={view: day_counts})
+    table, ckpt, view = stream_folders(spark, "stream-drift", folder)
+    model = f"{ckpt}-state/model"
+    state = D.load_frozen_model(spark, model)
+    if state is None:
+        D.save_frozen_model(D.fit_frozen_text_model(conformed_snapshot(spark, root), "response"), model)
+        state = D.load_frozen_model(spark, model)
+    run_trace_stream(spark, table_source(root), table, ckpt, views={view: lambda rows: D.frozen_day_counts(rows, state)})
     return D.frozen_timeline(spark.read.parquet(view), state)
