@@ -5,15 +5,17 @@ share a band are candidates; the exact Jaccard similarity of their shingle sets
 decides, and union-find joins linked lines into components.  Of each component,
 the line that comes first in the corpus stays.
 
-A band can be shared by a great many lines.  They are first compared with one of
-them only, which usually joins nearly all.  Then the lines left out are compared
-with every line of the band that they are not joined with yet, so no link is lost
-and no band needs all its pairs.
+A band can be shared by a great many lines.  They are first compared with the most
+frequent of them only: changed copies resemble their original more than each other,
+so this usually joins nearly all.  Then the lines left out are compared with every
+line of the band that they are not joined with yet, so no link is lost and few
+bands need all their pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +42,17 @@ def line_id(line: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+@lru_cache(maxsize=1_000)
+def shingle_set(line: str, length: int) -> frozenset[str]:
+    """Every ``length`` letters in a row; a shorter line is one shingle."""
+    return frozenset([line[i:i + length] for i in range(max(1, len(line) - length + 1))])
+
+
 def jaccard(a: str, b: str, length: int) -> float:
-    """Jaccard similarity of the sets of ``length`` letters in a row; a shorter line is one shingle."""
-    x, y = ({s[i:i + length] for i in range(max(1, len(s) - length + 1))} for s in (a, b))
-    return len(x & y) / len(x | y)
+    """Jaccard similarity of both lines' shingle sets."""
+    x, y = shingle_set(a, length), shingle_set(b, length)
+    common = len(x & y)
+    return common / (len(x) + len(y) - common)
 
 
 def band_keys(lines: list[str], length: int, bands: int, rows: int) -> np.ndarray:
@@ -153,23 +162,24 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     first.  An empty table gives no rows.
     """
     lines = checkpointed(_lines(docs, id_col, text_col, shingle_letters, bands, rows))
-    keys = checkpointed(lines.filter("size(keys) > 0").groupBy("line_id").agg(F.first("keys").alias("keys"))
-                        .select("line_id", F.explode("keys").alias("key")))
+    keys = checkpointed(lines.groupBy("line_id").agg(F.max("keys").alias("keys"), F.count("*").alias("n"))
+                        .select("line_id", "n", F.explode("keys").alias("key")))
     shared = checkpointed(keys.filter(BitFilter.of(keys, "key", least=2).may_hold("key")))
-    lowest = checkpointed(shared.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"))
-                          .filter("low < high").select(F.col("key").alias("band"), "low"))
-    members = checkpointed(shared.join(lowest, F.col("key") == F.col("band")).select("band", "line_id", "low"))
+    centres = checkpointed(shared.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
+                                                     F.max(F.struct("n", "line_id")).alias("top"))
+                           .filter("low < high").select(F.col("key").alias("band"), F.col("top.line_id").alias("centre")))
+    members = checkpointed(shared.join(centres, F.col("key") == F.col("band")).select("band", "line_id", "centre"))
     texts = checkpointed(_texts_of(docs, text_col, members))
 
-    stars = members.filter("line_id != low").select(F.col("low").alias("a"), F.col("line_id").alias("b")).distinct()
+    stars = members.filter("line_id != centre").select(F.col("centre").alias("a"), F.col("line_id").alias("b")).distinct()
     links = checkpointed(_linked(stars, texts, shingle_letters, similarity))
     joined = checkpointed(connected_components(links))
     named = checkpointed(members.join(joined, F.col("line_id") == F.col("node"), "left")
-                         .select("band", "line_id", "low", F.coalesce("component", "line_id").alias("group")))
-    main = named.filter("line_id = low").select(F.col("band").alias("main_band"), F.col("group").alias("main"))
+                         .select("band", "line_id", "centre", F.coalesce("component", "line_id").alias("group")))
+    main = named.filter("line_id = centre").select(F.col("band").alias("main_band"), F.col("group").alias("main"))
     apart = checkpointed(named.join(main, F.col("band") == F.col("main_band")).filter("group != main")
                          .select(F.col("band").alias("at"), F.col("line_id").alias("a"), F.col("group").alias("own"), "main"))
-    others = (apart.join(named, (F.col("at") == F.col("band")) & (F.col("own") != F.col("group")) & (F.col("line_id") != F.col("low"))
+    others = (apart.join(named, (F.col("at") == F.col("band")) & (F.col("own") != F.col("group")) & (F.col("line_id") != F.col("centre"))
                          & ((F.col("group") == F.col("main")) | (F.col("a") < F.col("line_id"))))
               .select("a", F.col("line_id").alias("b")).distinct())
     components = checkpointed(connected_components(links.union(_linked(others, texts, shingle_letters, similarity))))
