@@ -64,7 +64,7 @@ def scan_trace_files(spark: SparkSession, paths: list[str], start: date | str |
 
 
 def _scan_path(spark: SparkSession, path: str, start, end) -> DataFrame:
-    by_day = "date" in spark.read.parquet(path).columns
+    by_day = "date" in spark.read.schema(RESEND_SCHEMA).parquet(path).columns  # lists folders, opens no file
     fields = [f for f in RESEND_SCHEMA.fields if f.name != "ts"]
     # Spark pushes no filter on a timestamp without zone into Parquet, but does on an instant.
     schema = T.StructType([*fields, T.StructField("ts", T.TimestampType()), *([T.StructField("date", T.DateType())] if by_day else [])])
