@@ -223,3 +223,33 @@ def latency_slo_breaches(conformed: DataFrame, slo_ms: float = 2000.0) -> DataFr
                 F.count_if(F.col("latency_ms") > F.lit(float(slo_ms))).alias("breaches"))
            .withColumn("breach_rate", F.col("breaches") / F.col("ok_traces")))
     return sorted_report(out, "date", "model")
+
+
+def rollout_impact(conformed: DataFrame, flag: str = "is_hallucination") -> DataFrame:
+    """Per (model, topic): how shifted traffic and worse answers each moved the fleet's rate of ``flag``.
+
+    ``mix_effect`` is what the pair's changed share of the traffic adds to the
+    fleet rate, ``rate_effect`` what its own changed rate adds; over all rows they
+    sum to the rate after the cutover less the rate before.  A pair without
+    traces on one side counts there with its rate of the other side.  Both
+    effects are null when all traces lie on one side of the cutover.
+    """
+    before, after, hit = F.col("regime") == "baseline", F.col("regime") == "drift", F.col(flag)
+    pairs = conformed.groupBy("model", "topic").agg(
+        F.count_if(before).alias("baseline_traces"), F.count_if(after).alias("drift_traces"),
+        F.count_if(before & hit).alias("_hits0"), F.count_if(after & hit).alias("_hits1"))
+    fleet = pairs.agg(*(F.sum(c).alias(f"_all_{c}") for c in ("baseline_traces", "drift_traces", "_hits0", "_hits1")))
+
+    def ratio(part: str, whole: str) -> Column:
+        return F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+
+    share0, share1 = ratio("baseline_traces", "_all_baseline_traces"), ratio("drift_traces", "_all_drift_traces")
+    level = (ratio("_all__hits0", "_all_baseline_traces") + ratio("_all__hits1", "_all_drift_traces")) / 2
+    rate0, rate1 = F.coalesce("baseline_rate", "drift_rate"), F.coalesce("drift_rate", "baseline_rate")
+    out = (pairs.crossJoin(fleet)  # one row
+           .withColumn("baseline_rate", ratio("_hits0", "baseline_traces"))
+           .withColumn("drift_rate", ratio("_hits1", "drift_traces")))
+    return sorted_report(out.select(
+        "model", "topic", "baseline_traces", "drift_traces", "baseline_rate", "drift_rate",
+        ((share1 - share0) * ((rate0 + rate1) / 2 - level)).alias("mix_effect"),
+        ((rate1 - rate0) * (share0 + share1) / 2).alias("rate_effect")), "model", "topic")

@@ -484,3 +484,44 @@ LATENCY_PSI_BY_MODEL_SQL = over_conformed("""
 SELECT model, date, CAST(max(n_day) AS BIGINT) AS n, sum((a - e) * ln(a / e)) AS psi, sum(a * ln(a / e)) AS kl
 FROM shares GROUP BY model, date ORDER BY model, date
 """)
+
+ROLLOUT_IMPACT_SQL = over_conformed("""
+, fleet AS (
+  SELECT count(*) FILTER (regime = 'baseline') AS n0, count(*) FILTER (regime = 'drift') AS n1,
+    (avg(is_hallucination::INT) FILTER (regime = 'baseline') + avg(is_hallucination::INT) FILTER (regime = 'drift')) / 2 AS h
+  FROM c
+), pairs AS (
+  SELECT model, topic, count(*) FILTER (regime = 'baseline') AS baseline_traces, count(*) FILTER (regime = 'drift') AS drift_traces,
+    avg(is_hallucination::INT) FILTER (regime = 'baseline') AS baseline_rate, avg(is_hallucination::INT) FILTER (regime = 'drift') AS drift_rate
+  FROM c GROUP BY model, topic
+), filled AS (
+  SELECT *, coalesce(baseline_rate, drift_rate) AS h0, coalesce(drift_rate, baseline_rate) AS h1,
+    baseline_traces / nullif(n0, 0) AS w0, drift_traces / nullif(n1, 0) AS w1 FROM pairs, fleet
+)
+SELECT model, topic, baseline_traces, drift_traces, baseline_rate, drift_rate,
+  (w1 - w0) * ((h0 + h1) / 2 - h) AS mix_effect, (h1 - h0) * (w0 + w1) / 2 AS rate_effect
+FROM filled ORDER BY model, topic
+""")
+
+CHARGEBACK_RESTATEMENT_SQL = """
+WITH d AS (
+  SELECT trace_id, date_trunc('month', ts)::DATE AS month, tenant, cost_usd, ingested_at, 0 AS resent FROM traces
+  UNION ALL
+  SELECT trace_id, date_trunc('month', ts)::DATE, tenant, cost_usd, ingested_at, 1 FROM trace_resends
+), closes AS (SELECT DISTINCT month AS closed FROM d),
+invoiced AS (
+  SELECT d.* FROM closes JOIN d ON ingested_at < closed + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY closed, trace_id ORDER BY ingested_at DESC, resent DESC) = 1 AND month = closed
+), owed AS (
+  SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY trace_id ORDER BY ingested_at DESC, resent DESC) = 1
+), sides AS (
+  SELECT coalesce(i.month, o.month) AS month, CASE WHEN i.trace_id IS NULL THEN o.tenant ELSE i.tenant END AS tenant,
+    i.cost_usd AS invoiced, o.cost_usd AS owed,
+    i.trace_id IS NULL OR o.trace_id IS NULL OR i.cost_usd IS DISTINCT FROM o.cost_usd AS changed
+  FROM invoiced i FULL JOIN owed o ON i.trace_id = o.trace_id AND i.month = o.month
+    AND coalesce('=' || i.tenant, '') = coalesce('=' || o.tenant, '')
+)
+SELECT month, tenant, coalesce(sum(invoiced), 0) AS invoiced_usd, coalesce(sum(owed), 0) AS owed_usd,
+  round(coalesce(sum(owed), 0) - coalesce(sum(invoiced), 0), 9) AS adjustment_usd, count(*) FILTER (changed) AS changed_traces
+FROM sides GROUP BY month, tenant
+"""

@@ -19,8 +19,9 @@ from tracewise.functions.hashing import seed_tag, uniform01
 from tracewise.operators import detector as H
 from tracewise.operators import metrics as M
 from tracewise.operators import sampling as P
+from tracewise.operators.ingest import conform_traces
 from tracewise.plans.snapshot import conformed_snapshot
-from tracewise.session import work_path
+from tracewise.session import configure, work_path
 from tracewise.sources import tables
 from tracewise.sources.staging import stage
 
@@ -168,9 +169,21 @@ def load_detector(spark: SparkSession, folder: str) -> H.DetectorModel:
                            terms["intercept"]["n_train"])
 
 
-def score_with_saved(spark: SparkSession, folder: str, rows: DataFrame, threshold: float) -> DataFrame:
-    """Probability and flag of detector rows from the detector saved in ``folder``, without training."""
+def save_threshold(run: DetectorRun) -> float:
+    """The threshold with the best F1 on the test rows, stored beside the detector."""
+    test = run.scored.where(F.col("split") == "test").select(F.col("probability").alias("score"), "label")
+    best = M.best_f1_threshold(M.score_counts(test)).select("threshold")
+    return float(write_table(best, f"{run.folder}/threshold").first()["threshold"])
+
+
+def score_with_saved(spark: SparkSession, folder: str, rows: DataFrame, threshold: float | None = None) -> DataFrame:
+    """Probability and flag of detector rows from the detector saved in ``folder``, without training.
+
+    The saved threshold applies unless one is given.  Without a saved detector this fails.
+    """
     model = load_detector(spark, folder)
+    if threshold is None:
+        threshold = spark.read.parquet(f"{folder}/threshold").first()["threshold"]
     return H.standardize(rows, model.standardizer).select("trace_id", model.probability().alias("probability")) \
         .withColumn("flagged", F.col("probability") >= F.lit(float(threshold)))
 
@@ -180,12 +193,26 @@ def score_traces_job(spark: SparkSession, root: str, threshold: float | None = N
     """Probability and flag per detector row; threshold tuned on test rows by default."""
     run = fit_detector(spark, detector_rows_of(spark, root), seed)
     if threshold is None:
-        test = run.scored.where(F.col("split") == "test").select(F.col("probability").alias("score"), "label")
-        threshold = float(M.best_f1_threshold(M.score_counts(test)).first()["threshold"])
+        threshold = save_threshold(run)
     return run.scored.select("trace_id", "split", "probability",
                              (F.col("probability") >= F.lit(threshold)).alias("flagged"))
 
 
+def score_new_traces_job(spark: SparkSession, root: str, saved: str | None = None) -> DataFrame:
+    """Probability and flag of every re-exported ok trace from the detector saved in the folder ``saved``.
+
+    Without a folder, a first run fits a detector on the traces and saves it; the
+    new rows are then scored from what that run stored.
+    """
+    if saved is None:
+        run = fit_detector(spark, detector_rows_of(spark, root))
+        save_threshold(run)
+        saved = run.folder
+    configure(spark)
+    new = conform_traces(tables.read_resends(spark, root))
+    return score_with_saved(spark, saved, H.detector_rows(H.detector_features(new, tables.read_hedge_terms(spark, root))))
+
+
 def _heuristic_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts per heuristic score, stored: the metrics read them several times, the texts once."""
     rows = heuristic_rows(conformed_snapshot(spark, root), tables.read_hedge_terms(spark, root))

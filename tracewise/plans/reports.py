@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewise.operators import analytics, audit, ingest, scorecard
+from tracewise.operators import analytics, audit, billing, ingest, scorecard
 from tracewise.plans.snapshot import conformed_snapshot
 from tracewise.session import configure, work_path
 from tracewise.sources import tables
@@ -181,3 +181,14 @@ def scorecard_by_tenant_job(spark: SparkSession, root: str) -> DataFrame:
 def latency_slo_breaches_job(spark: SparkSession, root: str, slo_ms: float = 2000.0) -> DataFrame:
     """Ok calls over the latency objective per day and model."""
     return analytics.latency_slo_breaches(conformed(spark, root), slo_ms)
+
+
+def rollout_impact_job(spark: SparkSession, root: str, cutover=None, flag: str = "is_hallucination") -> DataFrame:
+    """The change of a failure rate at the cutover, split into traffic and answers per model and topic."""
+    return analytics.rollout_impact(conformed(spark, root, cutover), flag)
+
+
+def chargeback_restatement_job(spark: SparkSession, root: str) -> DataFrame:
+    """Invoiced and owed sums per month and tenant."""
+    configure(spark)
+    return billing.chargeback_restatement(tables.read_traces(spark, root), tables.read_resends(spark, root))
