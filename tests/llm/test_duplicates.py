@@ -52,6 +52,21 @@ def test_components_of_chains_stars_and_random_graphs(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_components_when_tasks_forget_after_every_edge(spark):
+    """Each child's parents are then united by joins alone."""
+    rng = random.Random(8)
+    edges = [(900, 1), (900, 2), (900, 3), (901, 3), (901, 4)] + [(rng.randrange(1000, 1060), rng.randrange(1000, 1060)) for _ in range(50)]
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1")
+    try:
+        found = connected_components(spark.createDataFrame(edges, "a long, b long").coalesce(1), nodes_in_memory=1).collect()
+    finally:
+        spark.conf.set(name, before)
+    linked = [e for e in edges if e[0] != e[1]]
+    assert sorted(map(tuple, found)) == sorted(roots({n for e in linked for n in e}, linked).items())
+
+
 def expected_exact(rows):
     groups = {}
     for i, text in rows:
