@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
@@ -144,6 +146,37 @@ def test_url_verdicts(spark):
     assert all(got[i]["verdict"] == "block" for i in range(1507, len(urls)))
 
 
+def test_url_scores_equal_plain_counts(spark):
+    """Made-up hosts and paths of random letters: nearly every context is a new one."""
+    rng = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789é"
+    texts = ["".join(rng.choices(letters, k=rng.choice([1, 3, 60]))) for _ in range(400)] + ["same.org/page"] * 20
+    rows = [(f"{'casino.' if i % 3 == 0 else ''}{t}/{t[::-1]}") for i, t in enumerate(texts)]
+    frame = spark.createDataFrame([(i, "http://" + t) for i, t in enumerate(rows)], "page_id long, url string").repartition(3)
+    got = {r["page_id"]: r["score"] for r in url_filter.judge_urls(frame, []).collect()}
+    held = {r["t"] for r in spark.createDataFrame([(t,) for t in set(rows)], "t string")
+            .filter(F.pmod(F.xxhash64(F.col("t").cast("binary")), F.lit(5)) == 0).collect()}
+    joint, context = Counter(), Counter()
+    places = {t: [(b"\xff" * 5 + t.encode())[at:at + 6] for at in range(len(t.encode()))] for t in set(rows)}
+    for t in rows:
+        for run in places[t] if t not in held else ():
+            for start in range(6):
+                joint[t.startswith("casino."), run[start:]] += 1
+                context[t.startswith("casino."), run[start:-1]] += 1
+
+    def likelihood(t, rejected):
+        total = 0.0
+        for run in places[t]:
+            chance = 1 / 256
+            for start in range(5, -1, -1):
+                chance = (joint[rejected, run[start:]] + 4 * chance) / (context[rejected, run[start:-1]] + 4)
+            total += math.log(chance)
+        return total / len(places[t])
+
+    assert len(got) == len(rows)
+    assert all(math.isclose(got[i], likelihood(t, False) - likelihood(t, True), abs_tol=1e-9) for i, t in enumerate(rows))
+
+
 def test_chain_marginals_equal_enumeration():
     rng = np.random.default_rng(5)
     scores, opens = rng.normal(size=9), np.array([1, 0, 0, 0, 1, 1, 0, 0, 0], bool)

@@ -5,25 +5,23 @@ accepted and one from rejected URLs.  Each predicts a letter from up to ``order`
 letters before it, and backs off to shorter contexts as far as the longer ones
 are rare.  The difference of both log-likelihoods per letter decides, against a
 threshold calibrated on labelled URLs that the models have not seen.
+
+The models are a table with a row for every run of letters that the URLs hold, so
+they grow with the URLs, and each URL's letters are joined to it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewise.llm.tables import checkpointed, column
 
 #: Longest context, in letters.
 ORDER = 5
-#: Hashed cells for the counts of each context length.
-CELLS = 1 << 18
 #: Share of accepted URLs that the threshold may reject.
 MAX_REJECTED = 0.01
 
@@ -57,61 +55,41 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def _cells(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every letter and context length: the cell of (context, letter) and of the context, and the letter's text."""
-    ends = np.cumsum([len(t) for t in texts])
-    letters = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
-    owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
-    place = np.arange(len(letters)) - (ends - np.diff(ends, prepend=0))[owner]
-    context = np.zeros((order + 1, len(letters)), np.uint64)
-    for length in range(1, order + 1):  # letters before the text's start count as zero
-        before = np.zeros(len(letters), np.uint64)
-        before[length:] = letters[:-length] if length < len(letters) else 0
-        before[place < length] = 0
-        context[length] = (context[length - 1] + before + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = lambda h: ((h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - 18)).astype(np.int64)
-    rows = np.arange(order + 1)[:, None] * CELLS
-    return mixed(context + (letters + np.uint64(1)) * np.uint64(0x94D049BB133111EB)) + rows, mixed(context) + rows, owner
+def _runs(urls: DataFrame, order: int) -> DataFrame:
+    """A row for every letter of ``urls(text, ...)``: ``run``, the letter after its context, in place of ``text``.
+
+    Bytes that no UTF-8 text holds stand before the text's start.
+    """
+    others = [column(name) for name in urls.columns if name != "text"]
+    padded = urls.select(*others, F.concat(F.lit(b"\xff" * order), "text").alias("padded"))
+    places = padded.select("*", F.explode(F.sequence(F.lit(1), F.length("padded") - order)).alias("at"))
+    return places.select(*others, F.substring("padded", F.col("at"), F.lit(order + 1)).alias("run"))
 
 
-def url_counts(urls: DataFrame, order: int = ORDER) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Counts of hashed (context, letter) pairs and contexts for each label of ``urls(text, label)``.
+def letter_scores(urls: DataFrame, order: int = ORDER) -> DataFrame:
+    """(run, difference) for every run of letters in ``urls(text, label, held)``.
 
-    Tasks count in tables of fixed size, and Spark adds the cells up.
+    ``difference`` is the log-likelihood of the run's last letter after the others,
+    among accepted URLs (label 1) less that among rejected ones (label 0).  URLs
+    that are ``held`` are not learned from.  Contexts back off by Witten-Bell-like
+    smoothing.  No text is empty.
     """
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = (order + 1) * CELLS
-        totals = {(label, part): np.zeros(size, np.int64) for label in (0, 1) for part in (0, 1)}
-        for batch in batches:
-            labels = np.array(batch.column(1))
-            texts = batch.column(0).to_pylist()
-            for label in (0, 1):
-                some = [t for t, y in zip(texts, labels) if y == label]
-                if any(some):
-                    for part, cells in enumerate(_cells(some, order)[:2]):
-                        totals[label, part] += np.bincount(cells.ravel(), minlength=size)
-        for (label, part), table in totals.items():
-            cells = np.flatnonzero(table)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(cells), 2 * label + part)), pa.array(cells), pa.array(table[cells])],
-                                             names=["part", "cell", "n"])
-
-    sums = urls.select("text", "label").mapInArrow(count, "part long, cell long, n long").groupBy("part", "cell").agg(F.sum("n").alias("n"))
-    tables = np.zeros((4, (order + 1) * CELLS), np.int32)
-    for batch in sums.toArrow().to_batches():  # at most four tables of fixed size
-        part, cell, n = (np.array(c) for c in batch.columns)
-        tables[part, cell] = n
-    return {label: (tables[2 * label], tables[2 * label + 1]) for label in (0, 1)}
-
-
-def log_likelihood(texts: list[bytes], counts: tuple[np.ndarray, np.ndarray], order: int) -> np.ndarray:
-    """Mean log-likelihood of a letter for every text; contexts back off by Witten-Bell-like smoothing."""
-    joint, context, owner = _cells(texts, order)
-    chance = np.full(joint.shape[1], 1 / 256)
+    learned = [F.sum((~F.col("held") & (F.col("label") == label)).cast("long")).alias(f"n{label}") for label in (0, 1)]
+    counts = checkpointed(_runs(urls, order).groupBy("run").agg(*learned))
+    chances = None
     for length in range(order + 1):
-        seen = counts[1][context[length]]
-        chance = (counts[0][joint[length]] + 4 * chance) / (seen + 4)
-    lengths = np.array([max(1, len(t)) for t in texts])
-    return np.bincount(owner, np.log(np.minimum(chance, 1)), len(texts)) / lengths
+        ending = F.substring("run", order + 1 - length, length + 1)
+        level = counts.groupBy(ending.alias("run")).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+        context = Window.partitionBy(F.substring("run", 1, length))
+        level = level.select("run", "n0", "n1", *(F.sum(f"n{label}").over(context).alias(f"seen{label}") for label in (0, 1)))
+        if chances is None:
+            level = level.withColumns({"shorter0": F.lit(1 / 256), "shorter1": F.lit(1 / 256)})
+        else:
+            shorter = chances.select(F.col("run").alias("end"), F.col("chance0").alias("shorter0"), F.col("chance1").alias("shorter1"))
+            level = level.join(shorter, F.substring("run", 2, length) == F.col("end"))
+        chances = level.select("run", *(((F.col(f"n{label}") + 4 * F.col(f"shorter{label}")) / (F.col(f"seen{label}") + 4)).alias(f"chance{label}")
+                                        for label in (0, 1)))
+    return checkpointed(chances.select("run", (F.log("chance1") - F.log("chance0")).alias("difference")))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
@@ -127,31 +105,28 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str =
     A null URL, or one without ``://``, has an empty host and path; without a rule it
     is allowed, as are all URLs if there is no rejected example.
     """
-    spark = pages.sparkSession
     url = column(url_col).cast("string")
     host, path = url_host(url), url_path(url)
-    parts = pages.select(column(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
-    parts = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)).withColumn(
-        "text", F.concat("host", "path").cast("binary"))
-    parts = checkpointed(parts)
     words = "|".join(map(re.escape, rejected_words))
     rejected = F.col("host").rlike(f"(^|[.-])({words})([.-]|$)") if words else F.lit(False)
-    labelled = parts.filter("host != ''").select("text", F.when(rejected, 0).otherwise(1).cast("long").alias("label"))
-    held = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    sent = spark.sparkContext.broadcast(url_counts(labelled.filter(~held), order))
-
-    @F.pandas_udf("double")
-    def difference(texts: pd.Series) -> pd.Series:
-        data = [bytes(t) for t in texts]
-        if not any(data):
-            return pd.Series(np.zeros(len(data)))
-        return pd.Series(log_likelihood(data, sent.value[1], order) - log_likelihood(data, sent.value[0], order))
-
-    tails = labelled.filter(held).withColumn("score", difference("text")).agg(
-        F.percentile_approx(F.when(F.col("label") == 1, F.col("score")), max_rejected, 10_000).alias("accepted"),
-        F.percentile_approx(F.when(F.col("label") == 0, F.col("score")), 1 - max_rejected, 10_000).alias("rejected")).first()
+    parts = pages.select(column(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
+    parts = checkpointed(parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
+                         .withColumn("row", F.monotonically_increasing_id()))
+    text = F.concat("host", "path").cast("binary")
+    held = F.pmod(F.xxhash64(text), F.lit(5)) == 0
+    labelled = parts.filter("host != ''")
+    label = F.when(rejected, 0).otherwise(1)
+    letters = letter_scores(labelled.select(text.alias("text"), label.alias("label"), held.alias("held")), order)
+
+    # Decimals add up to the same sum in any order.
+    total = F.sum(F.col("difference").cast("decimal(18,14)")).cast("double")
+    scores = (_runs(labelled.select("row", text.alias("text")), order).join(letters.withColumnRenamed("run", "known"), F.col("run") == F.col("known"))
+              .groupBy(F.col("row").alias("of")).agg((total / F.count("*")).alias("score")))
+    judged = checkpointed(parts.join(scores, F.col("row") == F.col("of"), "left").drop("row", "of"))
+    tails = judged.filter((F.col("host") != "") & held).agg(
+        F.percentile_approx(F.when(label == 1, F.col("score")), max_rejected, 10_000).alias("accepted"),
+        F.percentile_approx(F.when(label == 0, F.col("score")), 1 - max_rejected, 10_000).alias("rejected")).first()
     least = _threshold(tails["accepted"], tails["rejected"])
-    judged = parts.withColumn("score", F.when(F.col("host") != "", difference("text")))
     by_score = F.when(F.col("score") < least, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("found.rule").alias("rule"),
                          F.coalesce("found.verdict", by_score).alias("verdict"), "score")
