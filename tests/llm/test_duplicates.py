@@ -121,7 +121,8 @@ def test_near_duplicates(spark, max_bits, segments):
     assert len(got) == len(rows)
 
 
-def test_similar_lines(spark):
+@pytest.mark.parametrize("length", [5, 8])
+def test_similar_lines(spark, length):
     rng = random.Random(5)
     lines = []
     for _ in range(30):
@@ -134,10 +135,10 @@ def test_similar_lines(spark):
     rng.shuffle(lines)
     texts = ["\n".join(lines[i:i + 7]) for i in range(0, len(lines), 7)] + [None, ""]
     rows = list(enumerate(texts))
-    got = similar_lines(documents(spark, rows).repartition(4)).collect()
+    got = similar_lines(documents(spark, rows).repartition(4), shingle_letters=length).collect()
     places = {(i, n): comparable(s) for i, t in rows for n, s in enumerate((t or "").split("\n")) if comparable(s)}
     distinct = sorted(set(places.values()))
-    group = roots(distinct, [(a, b) for a, b in combinations(distinct, 2) if jaccard(a, b, 8) >= 0.8])
+    group = roots(distinct, [(a, b) for a, b in combinations(distinct, 2) if jaccard(a, b, length) >= 0.8])
     first = {}
     for place in sorted(places):
         first.setdefault(group[places[place]], place)
@@ -147,6 +148,17 @@ def test_similar_lines(spark):
     assert similar_lines(documents(spark, [])).count() == 0
 
 
+def test_lines_with_a_small_edit_link(spark):
+    """One changed letter in a short line, one changed word in a long one."""
+    short = "the harbour office opens at seven and closes before nightfall"
+    long = ("every visitor signs the book at the gate, leaves large bags with the porter, and walks "
+            "up the gravel path to the old house behind the orchard wall")
+    lines = [short, short.replace("seven", "sever"), long, long.replace("porter", "warden"), "an unrelated line about copper kettles and tin spoons"]
+    got = similar_lines(documents(spark, list(enumerate(lines)))).collect()
+    groups = {r["doc_id"]: r["component_id"] for r in got}
+    assert groups[0] == groups[1] and groups[2] == groups[3] and len(set(groups.values())) == 3
+
+
 def test_lines_left_out_by_the_first_comparison_still_link(spark):
     """A chain of small changes: the ends are unlike, the neighbours alike."""
     rng = random.Random(6)
@@ -156,7 +168,7 @@ def test_lines_left_out_by_the_first_comparison_still_link(spark):
         chain.append("".join(letters))
         letters[30 * step:30 * step + 25] = [rng.choice("qrstuvwxyz") for _ in range(25)]
     assert all(jaccard(a, b, 8) >= 0.8 for a, b in zip(chain, chain[1:])) and jaccard(chain[0], chain[-1], 8) < 0.3
-    got = similar_lines(documents(spark, list(enumerate(chain))), bands=40, rows=2).collect()
+    got = similar_lines(documents(spark, list(enumerate(chain))), shingle_letters=8, bands=40, rows=2).collect()
     assert {r["component_id"] for r in got} == {min(r["line_id"] for r in got)} and sum(r["kept"] for r in got) == 1
 
 

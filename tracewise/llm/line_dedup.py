@@ -146,13 +146,15 @@ def _linked(pairs: DataFrame, texts: DataFrame, length: int, similarity: float)
             .select("a", "b", "x", "y").mapInArrow(check, "a long, b long"))
 
 
-def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_letters: int = 8,
+def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_letters: int = 5,
                   similarity: float = 0.8, bands: int = 10, rows: int = 4) -> DataFrame:
     """One row per line: ``doc_id``, ``line_no``, ``line_id``, ``component_id`` and ``kept``.
 
     Lines end at newlines and are compared in lower case with single spaces.  Two
     lines link if the Jaccard similarity of their sets of ``shingle_letters``
-    letters in a row is at least ``similarity``.  With ten bands of four rows, a
+    letters in a row is at least ``similarity``.  An edit changes every shingle that
+    touches it, so short shingles let a line of 50 letters link with one letter
+    changed; with 8 letters it takes a line of 80.  With ten bands of four rows, a
     pair at similarity 0.8 is found with a chance of 99.5 %, and closer ones more surely.  Of
     each component the line with the smallest (document id, line number) is kept.
 
