@@ -20,7 +20,7 @@ from tracewise.llm import quality, toxicity, url_filter
 from tracewise.llm.decontamination import benchmark_overlap
 from tracewise.llm.secret_scan import Automaton, secrets
 from tracewise.llm.sentencepiece_codec import PieceCodec, encode_documents
-from tracewise.llm.token_files import token_file_summary, write_token_files
+from tracewise.llm.token_files import TextEncoder, token_file_summary, write_token_files
 
 WORDS = "the of la und rain stone walk Blue käse 7 river über night from".split()
 ODD_TEXTS = [None, "", " ", "a", "  two  spaces \n\t", "▁mark <s> </s> <|endoftext|> (<|endoftext|>)", "日本語 🎉🎉 e\u0301", "It's, \"fine\"!!'s 3,000", "x" * 3000]
@@ -77,6 +77,25 @@ def test_piece_ids_equal_the_reference_library(spark):
         assert got[i]["parity"] and (got[i]["round_trip"] or "▁" in text)
 
 
+@pytest.mark.parametrize("remembered", [3, 100_000])
+def test_encoders_that_forget_words(remembered):
+    """Ids stay right when the word memory is emptied between portions; the texts are random signs made up for the test."""
+    rng = random.Random(12)
+    signs = ["a", "B", "é", "'", "'s", ",", ".", "1", "23", " ", "\t", "\x01", "🎉", "\u0301", "<|endoftext|>", "don", "(", "=", "\u0338", "_", "İ"]
+    texts = ["".join(rng.choices(signs, k=12)) for _ in range(3000)] + [prose(rng, 30) for _ in range(50)]
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        codec = PieceCodec(file.read(), remembered)
+    with open(os.path.join(folder, "word_bpe_49k.json"), "rb") as file:
+        encoder = TextEncoder(file.read(), remembered)
+    for start in range(0, len(texts), 500):
+        part = texts[start:start + 500]
+        ids, same = codec.encode(part)
+        assert all(same) and [np.frombuffer(i, "<i4").tolist() for i in ids] == codec.reference.encode(part)
+        packed = [np.array(e.ids, encoder.kind).tobytes() for e in encoder.tokenizer.encode_batch(part, add_special_tokens=False)]
+        assert encoder.encode([t.encode() for t in part]) == packed
+
+
 def test_unigram_model_file():
     """A small unigram model written here field by field, with byte pieces."""
     def number(field, value):

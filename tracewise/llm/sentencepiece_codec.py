@@ -102,7 +102,7 @@ def _merges(model: PieceModel) -> list[tuple[str, str]]:
 class PieceCodec:
     """Encodes and decodes texts as the SentencePiece model in ``data`` does."""
 
-    def __init__(self, data: bytes) -> None:
+    def __init__(self, data: bytes, remembered: int = REMEMBERED_WORDS) -> None:
         import sentencepiece
         from tokenizers import Tokenizer, decoders, models, normalizers
 
@@ -124,6 +124,7 @@ class PieceCodec:
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=data)
         self.spelled = [_spelling(text, kind) for text, _, kind in self.model.pieces]
         self.known: dict[str, bytes] = {}
+        self.remembered = remembered
         self.differing: set[str] = set()
 
     def normalised(self, text: str) -> str:
@@ -136,8 +137,6 @@ class PieceCodec:
 
     def _learn(self, words: list[str]) -> None:
         """Encode words not met before, and hold each against the reference library."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
         stem = len(self.reference.encode("a"))
         led = [w.startswith(MARK) for w in words]
         expected = self.reference.encode([("a" if m else "") + w.replace(MARK, " ") for w, m in zip(words, led)], num_threads=1)
@@ -150,6 +149,8 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
         """Ids of every text as little-endian 32-bit integers, and whether they equal the reference library's."""
+        if len(self.known) > self.remembered:
+            self.known.clear()
         split = [self.words.findall(self.normalised(t)) for t in texts]
         new = {w for words in split for w in words if w not in self.known}
         if new:

@@ -19,7 +19,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from string import ascii_uppercase, punctuation
+from string import ascii_letters, ascii_uppercase, digits, punctuation
 from urllib.parse import urlparse
 
 import numpy as np
@@ -33,15 +33,22 @@ from tracewise.llm.tables import column, text_bytes
 #: Words remembered by a worker, and the longest word that is remembered.
 REMEMBERED_WORDS = 1_500_000
 REMEMBERED_LENGTH = 64
+#: New words that are encoded as one text, and bytes of documents that are encoded together.
+WORDS_TOGETHER = 500
+BYTES_AT_ONCE = 2_000_000
 #: Stands in the files for a document without an id.
 NO_ID = -(1 << 63)
 MANIFEST = "part int, name string, documents long, tokens long, width int"
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizers-library file, each distinct word once where words are independent."""
+    """Encodes texts with a tokenizers-library file.
 
-    def __init__(self, definition: bytes) -> None:
+    Where the tokenizer treats words on their own, texts are cut into words and
+    signs, and each distinct one is encoded once, together with the other new ones.
+    """
+
+    def __init__(self, definition: bytes, remembered: int = REMEMBERED_WORDS) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(definition)
@@ -50,48 +57,71 @@ class TextEncoder:
         self.by_word = both == [b"".join(one)] * 2
         normalise, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.lower = normalise is not None and normalise.normalize_str(ascii_uppercase) == ascii_uppercase.lower()
-        #: Signs that the tokenizer always cuts off a letter or digit; an apostrophe may belong to an ending.
-        self.signs = "".join(p for p in punctuation if p != "'" and cut is not None
-                             and all(len(cut.pre_tokenize_str(x + p + x)) == 3 for x in "a1")).encode()
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: 1 for letters and digits, 2 for signs that the tokenizer always cuts off them; an apostrophe may belong to an ending.
+        self.sides = np.zeros(256, np.uint8)
+        self.sides[list((ascii_letters + digits).encode())] = 1
+        self.sides[[ord(p) for p in punctuation if p != "'" and cut is not None
+                    and all(len(cut.pre_tokenize_str(x + p + x)) == 3 for x in "a1")]] = 2
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: A control character with an id of its own, which separates words that are encoded together.
+        self.separator = next((c for c in map(chr, range(1, 9)) if self._encode([c, f"a {c} b"]) == [
+            (mark := self._encode([c])[0]), one[0] + mark + one[1]] and len(mark) == self.kind.itemsize), None)
         self.known: dict[bytes, bytes] = {}
+        self.remembered = remembered
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _parts(self, word: bytes) -> list[bytes]:
-        """The word's core and the signs before and after it, if they are encoded on their own."""
-        if any(t.lower() in word.lower() for t in self.special):
-            return [word]
-        if self.lower:
-            word = word.lower()
-        core = word.strip(self.signs)
-        if not (core[:1].isalnum() and core[-1:].isalnum()):  # ASCII letters and digits only
-            return [word]
-        start = word.index(core)
-        return [p for p in (word[:start], core, word[start + len(core):]) if p]
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, packed."""
-        if not self.by_word:
-            return self._encode([text.decode("utf-8", "replace")])[0]
-        words = text.split()
-        known = self.known
-        new = list({w for w in words if w not in known})
-        parts = [self._parts(w) for w in new]
-        fresh = list({p for some in parts for p in some if p not in known})
-        if fresh:
-            known.update(zip(fresh, self._encode([p.decode("utf-8", "replace") for p in fresh])))
-        known.update(zip(new, [b"".join([known[p] for p in some]) for some in parts]))
-        ids = b"".join([known[w] for w in words])
-        for word in {*new, *fresh}:
+    def _words(self, text: bytes) -> list[bytes]:
+        """The text's words, cut where letters or digits meet signs."""
+        letters = np.frombuffer(text.lower() if self.lower else text, np.uint8)
+        side = self.sides[letters]
+        return np.insert(letters, np.flatnonzero((side[1:] ^ side[:-1]) == 3) + 1, 32).tobytes().split()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of every word, many words being encoded as one text."""
+        if not self.separator:
+            return self._encode(words)
+        groups = [words[i:i + WORDS_TOGETHER] for i in range(0, len(words), WORDS_TOGETHER)]
+        mark, width, found = np.frombuffer(self._encode([self.separator])[0], self.kind)[0], self.kind.itemsize, []
+        for group, ids in zip(groups, self._encode([f" {self.separator} ".join(g) for g in groups])):
+            at = (np.flatnonzero(np.frombuffer(ids, self.kind) == mark) * width).tolist()
+            if len(at) == len(group) - 1:
+                found += [ids[a:b] for a, b in zip([0, *(i + width for i in at)], [*at, len(ids)])]
+            else:  # the separator stands in a word itself
+                found += self._encode(group)
+        return found
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The packed ids of every UTF-8 text."""
+        whole = [i for i, t in enumerate(texts) if not self.by_word or any(s in t.lower() for s in self.special)]
+        found = dict(zip(whole, self._encode([texts[i].decode("utf-8", "replace") for i in whole])))
+        if len(self.known) > self.remembered:
+            self.known.clear()
+        known, split, new = self.known, {i: self._words(t) for i, t in enumerate(texts) if i not in found}, set()
+        for words in split.values():
+            new.update(words)
+        fresh = list(new - known.keys())
+        known.update(zip(fresh, self._encode_words([w.decode("utf-8", "replace") for w in fresh])))
+        ids = [found[i] if i in found else b"".join([known[w] for w in split[i]]) for i in range(len(texts))]
+        for word in fresh:
             if len(word) > REMEMBERED_LENGTH:
                 del known[word]
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
         return ids
 
 
+def _portions(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts in order, about ``BYTES_AT_ONCE`` at a time."""
+    portion, size = [], 0
+    for text in texts:
+        portion.append(text.as_py())
+        size += len(portion[-1])
+        if size > BYTES_AT_ONCE:
+            yield portion
+            portion, size = [], 0
+    yield portion
+
+
 @lru_cache(maxsize=2)
 def _encoder(definition: bytes) -> TextEncoder:
     return TextEncoder(definition)
@@ -131,11 +161,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
             offsets.write(np.array([0], "<i8").tobytes())
             for batch in batches:
                 numbers.write(np.array(batch.column(0).fill_null(NO_ID), "<i8").tobytes())
-                for text in batch.column(1):
-                    found = encoder.encode(text.as_py()) + end
-                    ids.write(found)
-                    tokens += len(found) // encoder.kind.itemsize
-                    offsets.write(np.array([tokens], "<i8").tobytes())
+                for portion in _portions(batch.column(1)):
+                    for found in encoder.encode(portion):
+                        ids.write(found + end)
+                        tokens += len(found) // encoder.kind.itemsize + 1
+                        offsets.write(tokens.to_bytes(8, "little"))
                 documents += batch.num_rows
         yield pa.RecordBatch.from_pylist([{"part": part, "name": name, "documents": documents, "tokens": tokens, "width": encoder.kind.itemsize}],
                                          pa.schema([("part", pa.int32()), ("name", pa.string()), ("documents", pa.int64()),
