@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewise.llm import decontamination, exact_dedup, line_dedup, quality, secret_scan, sentencepiece_codec, simhash, token_files, toxicity, url_filter
+from tracewise.llm import (decontamination, embedding_dedup, exact_dedup, line_dedup, quality, secret_scan, sentencepiece_codec, simhash, spelling,
+                           token_alignment, token_files, toxicity, url_filter)
 from tracewise.llm.tables import read_table
 from tracewise.session import work_path
 
@@ -17,6 +18,9 @@ LEAST_SCORE = 0.7
 #: Domain rules of the URL filter.
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
+#: One word in so many loses a letter before spelling variants are counted.
+SLIPS = 199
+
 
 def held_out(parts: int, part: int) -> Column:
     """Whether a document's labels are kept for testing, by the CRC-32 of its id modulo ``parts``."""
@@ -90,3 +94,23 @@ def quality_job(spark: SparkSession, root: str) -> DataFrame:
 def similar_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """Which lines of the documents repeat others nearly or exactly, and which one stays."""
     return line_dedup.similar_lines(read_table(spark, root, "documents"))
+
+
+def similar_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which embeddings of equal label are nearly the same, and which one of each group stays."""
+    return embedding_dedup.similar_vectors(read_table(spark, root, "embeddings"))
+
+
+def token_alignment_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How every document's byte-level tokens line up with its SentencePiece ids.
+
+    The tokenizer files come from ``folder``, or from ``TOKENIZER_DIR``.
+    """
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return token_alignment.aligned_tokens(read_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                          os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def spelling_variants_job(spark: SparkSession, root: str, one_in: int = SLIPS) -> DataFrame:
+    """Words that are spelled almost like a far more frequent one, with that one."""
+    return spelling.spelling_variants(read_table(spark, root, "documents"), one_in=one_in)
