@@ -33,6 +33,8 @@ _SUB_BUCKETS = 64
 # Offset that keeps the exponent part positive for every finite double.
 _EXP_OFFSET = 1100
 _TOP_CODE = (2 * _EXP_OFFSET + 4) * _SUB_BUCKETS
+# Bucket of rows without a value, below all others.
+_NO_VALUE = -_TOP_CODE - 2
 
 
 def group_key(keys: Sequence[str]) -> Column:
@@ -119,11 +121,42 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
     return res.select("_g", *outs)
 
 
-def with_percentiles(agg: DataFrame, df: DataFrame, keys: Sequence[str], value: str,
-                     probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Left-join exact percentiles onto a per-group aggregate that carries ``_g``."""
-    pct = exact_percentiles(df, keys, value, probs, names)
-    return agg.join(pct, "_g", "left")
+def sums_with_percentiles(df: DataFrame, keys: Sequence[str], parts: dict[str, Column], value: str,
+                          probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Additive figures and exact percentiles per group from two scans.
+
+    The first scan builds one histogram per group that carries, beside the number of
+    values, the sums ``parts`` of each bucket.  It yields both the group's sums and
+    the few buckets that hold wanted ranks.  The second scan reads only the keys and
+    the value, and keeps the rows of those buckets.  Returns ``_g``, the parts
+    summed up, and the percentiles; a group without values has null percentiles.
+    """
+    rows = df.select("*", group_key(keys).alias("_g"), F.col(value).cast("double").alias("_v"))
+    rows = rows.withColumn("_b", F.when(F.col("_v").isNotNull(), order_bucket(F.col("_v"))).otherwise(F.lit(_NO_VALUE)))
+    histogram = rows.groupBy("_g", "_b").agg(F.count("_v").alias("_c"), *[part.alias(n) for n, part in parts.items()])
+    group = Window.partitionBy("_g")
+    running = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    histogram = histogram.select("_g", "_b", "_c", F.sum("_c").over(running).alias("_end"), F.sum("_c").over(group).alias("_n"),
+                                 *[F.sum(n).over(group).alias(n) for n in parts])
+    start = F.col("_end") - F.col("_c")
+    ranks = [(f"{side}{i}", f(F.lit(float(p)) * (F.col("_n") - 1))) for i, p in enumerate(probs) for side, f in (("lo", F.floor), ("hi", F.ceil))]
+    wanted = F.filter(F.array(*[F.when((rank >= start) & (rank < F.col("_end")), F.struct(F.lit(t).alias("t"), (rank - start).alias("off")))
+                                for t, rank in ranks]), lambda w: w.isNotNull())
+    group_row = F.struct("_n", *parts).alias("_row")
+    buckets = histogram.select("_g", "_b", wanted.alias("_w"), group_row, "_n").where((F.size("_w") > 0) | (F.col("_n") == 0)).drop("_n")
+
+    near = rows.select("_g", "_b", "_v").join(buckets, ["_g", "_b"])
+    values = near.groupBy("_g", "_b", "_v").agg(F.count("_v").alias("_c"), F.first("_w").alias("_w"), F.first("_row").alias("_row"))
+    values = values.withColumn("_end", F.sum("_c").over(Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)))
+    here = F.transform(F.filter("_w", lambda w: (w["off"] >= F.col("_end") - F.col("_c")) & (w["off"] < F.col("_end"))), lambda w: w["t"])
+    at = {t: F.max(F.when(F.array_contains(here, t), F.col("_v"))).alias(t) for t, _ in ranks}
+    found = values.groupBy("_g").agg(F.first("_row").alias("_row"), *at.values()).select("_g", "_row.*", *at)
+    outs = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        position = F.lit(float(p)) * (F.col("_n") - 1)
+        low, high = F.floor(position), F.ceil(position)
+        outs.append(F.when(low == high, F.col(f"lo{i}")).otherwise((high - position) * F.col(f"lo{i}") + (position - low) * F.col(f"hi{i}")).alias(name))
+    return found.select("_g", *parts, *outs)
 
 
 def rint_round(x: Column, places: int = 4) -> Column:

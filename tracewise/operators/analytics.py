@@ -1,7 +1,8 @@
 """Fleet reports over conformed traces: spend, tokens, latency and reliability.
 
-Every report is one lazy plan: a partially aggregated ``groupBy`` for the
-additive figures and ``exact_percentiles`` for latency, joined on the group.
+Every report is one lazy plan.  Additive figures and exact latency percentiles come
+from the same histogram, so a report scans the table twice, the second time only
+for the latencies near the wanted ranks.
 Failure and hallucination rates are means of the flag over all rows, failed
 calls included.
 """
@@ -9,13 +10,15 @@ calls included.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracewise.functions.stats import exact_percentiles, group_key
+from tracewise.functions.stats import exact_percentiles, group_key, sums_with_percentiles
 
 P50_P90_P99 = (0.5, 0.9, 0.99)
+RATES = (("error", "error_rate"), ("timeout", "timeout_rate"), ("hallucination", "halluc_rate"))
 
 
 def _rate(flag: str) -> Column:
@@ -23,8 +26,47 @@ def _rate(flag: str) -> Column:
 
 
 def _rates() -> list[Column]:
-    return [_rate("is_error").alias("error_rate"), _rate("is_timeout").alias("timeout_rate"),
-            _rate("is_hallucination").alias("halluc_rate")]
+    return [_rate(f"is_{flag}").alias(name) for flag, name in RATES]
+
+
+@dataclass(frozen=True)
+class Figure:
+    """A report column made of sums: ``total``, or ``total`` over ``count`` if that is given."""
+
+    name: str
+    total: Column
+    count: Column | None = None
+    times: float = 1.0
+
+    def parts(self) -> dict[str, Column]:
+        return {f"_{self.name}_total": self.total} | ({} if self.count is None else {f"_{self.name}_count": self.count})
+
+    def column(self) -> Column:
+        total = F.col(f"_{self.name}_total")
+        if self.count is None:
+            return total.alias(self.name)
+        count = F.col(f"_{self.name}_count")
+        return F.when(count > 0, total / count * F.lit(self.times)).alias(self.name)
+
+
+def count_rows(name: str) -> Figure:
+    """Number of rows."""
+    return Figure(name, F.count(F.lit(1)))
+
+
+def total(column: str, name: str) -> Figure:
+    """Sum of a column; null if it has no values."""
+    return Figure(name, F.sum(column))
+
+
+def mean(column: str, name: str, times: float = 1.0) -> Figure:
+    """Mean of a column or flag over its values."""
+    return Figure(name, F.sum(F.col(column).cast("double")), F.count(column), times)
+
+
+def rate_figures() -> list[Figure]:
+    """Shares of failed, timed-out and hallucinated calls among all rows."""
+    return [mean(f"is_{flag}", name) for flag, name in RATES]
 
 
 def sorted_report(df: DataFrame, *order) -> DataFrame:
@@ -32,15 +74,12 @@ def sorted_report(df: DataFrame, *order) -> DataFrame:
     return df.orderBy(*order)
 
 
-def _grouped(df: DataFrame, keys: Sequence[str], aggs: list[Column], probs: Sequence[float] = (),
-             names: Sequence[str] = (), value: str = "latency_ms") -> DataFrame:
-    """Per-group aggregates plus exact percentiles, keys expanded back to columns."""
-    agg = df.groupBy(group_key(keys).alias("_g")).agg(*aggs)
-    if probs:
-        agg = agg.join(exact_percentiles(df, keys, value, probs, names), "_g", "left")
-    if keys:
-        return agg.select(*[F.col("_g")[k].alias(k) for k in keys], *[c for c in agg.columns if c != "_g"])
-    return agg.drop("_g")
+def grouped_figures(df: DataFrame, keys: Sequence[str], figures: list[Figure], probs: Sequence[float],
+                    names: Sequence[str], value: str = "latency_ms") -> DataFrame:
+    """Figures and exact percentiles per group, keys expanded back to columns."""
+    parts = {name: part for figure in figures for name, part in figure.parts().items()}
+    found = sums_with_percentiles(df, keys, parts, value, probs, names)
+    return found.select(*[F.col("_g")[k].alias(k) for k in keys], *[f.column() for f in figures], *names)
 
 
 def fleet_overview(conformed: DataFrame) -> DataFrame:
@@ -51,12 +90,9 @@ def fleet_overview(conformed: DataFrame) -> DataFrame:
     """
     pairs = conformed.select("tenant", "model").distinct()
     names = pairs.agg(F.count_distinct("tenant").alias("tenants"), F.count_distinct("model").alias("models"))
-    out = _grouped(conformed, [], [
-        F.count(F.lit(1)).alias("total_traces"),
-        F.sum("total_tokens").cast("long").alias("total_tokens"),
-        F.sum("cost_usd").alias("total_cost"),
-        F.avg("latency_ms").alias("avg_latency"),
-        *_rates(),
+    out = grouped_figures(conformed, [], [
+        count_rows("total_traces"), total("total_tokens", "total_tokens"), total("cost_usd", "total_cost"),
+        mean("latency_ms", "avg_latency"), *rate_figures(),
     ], (0.5, 0.99), ("p50_latency", "p99_latency"))
     return out.crossJoin(names).select("total_traces", "total_tokens", "total_cost", "avg_latency", "p50_latency",
                       "p99_latency", "error_rate", "timeout_rate", "halluc_rate", "tenants", "models")
@@ -64,12 +100,9 @@ def fleet_overview(conformed: DataFrame) -> DataFrame:
 
 def by_model(conformed: DataFrame) -> DataFrame:
     """Per model: traces, tokens, spend, cost per 1k traces, percentiles, rates."""
-    out = _grouped(conformed, ["model"], [
-        F.count(F.lit(1)).alias("traces"),
-        F.sum("total_tokens").cast("long").alias("tokens"),
-        F.sum("cost_usd").alias("cost_usd"),
-        (F.avg("cost_usd") * F.lit(1000.0)).alias("cost_per_1k_traces"),
-        *_rates(),
+    out = grouped_figures(conformed, ["model"], [
+        count_rows("traces"), total("total_tokens", "tokens"), total("cost_usd", "cost_usd"),
+        mean("cost_usd", "cost_per_1k_traces", 1000.0), *rate_figures(),
     ], P50_P90_P99, ("p50_ms", "p90_ms", "p99_ms"))
     out = out.select("model", "traces", "tokens", "cost_usd", "cost_per_1k_traces", "p50_ms", "p90_ms",
                       "p99_ms", "error_rate", "timeout_rate", "halluc_rate")
@@ -78,11 +111,8 @@ def by_model(conformed: DataFrame) -> DataFrame:
 
 def by_day(conformed: DataFrame) -> DataFrame:
     """Daily series of volume, spend, tokens, latency percentiles and rates."""
-    out = _grouped(conformed, ["date"], [
-        F.count(F.lit(1)).alias("traces"),
-        F.sum("cost_usd").alias("cost_usd"),
-        F.sum("total_tokens").cast("long").alias("tokens"),
-        *_rates(),
+    out = grouped_figures(conformed, ["date"], [
+        count_rows("traces"), total("cost_usd", "cost_usd"), total("total_tokens", "tokens"), *rate_figures(),
     ], P50_P90_P99, ("p50_ms", "p90_ms", "p99_ms"))
     return sorted_report(out.select("date", "traces", "cost_usd", "tokens", "p50_ms", "p90_ms", "p99_ms",
                                     "error_rate", "timeout_rate", "halluc_rate"), "date")
@@ -94,11 +124,9 @@ def by_tenant(conformed: DataFrame) -> DataFrame:
     One tenant may carry a large share of rows: the additive figures are
     combined map-side, and the percentile never gathers a tenant in one task.
     """
-    out = _grouped(conformed, ["tenant"], [
-        F.count(F.lit(1)).alias("traces"),
-        F.sum("cost_usd").alias("cost_usd"),
-        F.sum("total_tokens").cast("long").alias("tokens"),
-        _rate("is_hallucination").alias("halluc_rate"),
+    out = grouped_figures(conformed, ["tenant"], [
+        count_rows("traces"), total("cost_usd", "cost_usd"), total("total_tokens", "tokens"),
+        mean("is_hallucination", "halluc_rate"),
     ], (0.99,), ("p99_ms",))
     return sorted_report(out.select("tenant", "traces", "cost_usd", "tokens", "p99_ms", "halluc_rate"),
                          F.col("cost_usd").desc_nulls_last(), F.col("tenant").asc_nulls_first())
@@ -106,7 +134,7 @@ def by_tenant(conformed: DataFrame) -> DataFrame:
 
 def by_model_day(conformed: DataFrame) -> DataFrame:
     """Latency percentiles per (date, model)."""
-    out = _grouped(conformed, ["date", "model"], [F.count(F.lit(1)).alias("traces")],
+    out = grouped_figures(conformed, ["date", "model"], [count_rows("traces")],
                    P50_P90_P99, ("p50_ms", "p90_ms", "p99_ms"))
     return sorted_report(out.select("date", "model", "traces", "p50_ms", "p90_ms", "p99_ms"), "date", "model")
 
@@ -122,16 +150,15 @@ def requests_per_minute(conformed: DataFrame) -> DataFrame:
 
 def throughput(per_minute: DataFrame) -> DataFrame:
     """Median, 95th percentile and peak of requests per busy minute."""
-    rpm = per_minute.select(F.col("rpm").cast("double").alias("rpm_d"), "rpm")
-    out = _grouped(rpm, [], [F.max("rpm").alias("peak_rpm")], (0.5, 0.95), ("median_rpm", "p95_rpm"),
-                   value="rpm_d")
-    return out.select("median_rpm", "p95_rpm", F.col("peak_rpm").cast("long").alias("peak_rpm"))
+    rpm = per_minute.select(F.col("rpm").cast("double").alias("rpm"))
+    return grouped_figures(rpm, [], [], (0.5, 0.95, 1.0), ("median_rpm", "p95_rpm", "peak_rpm"), value="rpm") \
+        .withColumn("peak_rpm", F.col("peak_rpm").cast("long"))
 
 
 def latency_bands(conformed: DataFrame, model: str) -> DataFrame:
     """Daily fleet p50, p90, p99 in seconds next to one model's daily p99."""
-    fleet = _grouped(conformed, ["date"], [F.count(F.lit(1)).alias("_n")], P50_P90_P99,
-                     ("p50", "p90", "p99"))
+    fleet = grouped_figures(conformed, ["date"], [], P50_P90_P99,
+                            ("p50", "p90", "p99"))
     one = exact_percentiles(conformed.where(F.col("model") == F.lit(model)), ["date"], "latency_ms",
                             (0.99,), ("model_p99",))
     one = one.select(F.col("_g")["date"].alias("date"), "model_p99")

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracewise.functions.stats import exact_percentiles, group_key, rint_round
-from tracewise.operators.analytics import by_model, sorted_report
+from tracewise.functions.stats import rint_round
+from tracewise.operators.analytics import by_model, count_rows, grouped_figures, rate_figures, sorted_report, total
 
 # Weights of the three quality terms and the latency objective.
 W_HALLUC, W_RELIABILITY, W_LATENCY = 0.45, 0.35, 0.20
@@ -91,12 +91,6 @@ def scorecard_by_tenant(conformed: DataFrame) -> DataFrame:
 
 def scorecard_by(conformed: DataFrame, keys: list[str]) -> DataFrame:
     """Traces, spend, p99, rates, rounded quality score and grade per group."""
-    agg = conformed.groupBy(group_key(keys).alias("_g")).agg(
-        F.count(F.lit(1)).alias("traces"), F.sum("cost_usd").alias("cost_usd"),
-        F.avg(F.col("is_error").cast("double")).alias("error_rate"),
-        F.avg(F.col("is_timeout").cast("double")).alias("timeout_rate"),
-        F.avg(F.col("is_hallucination").cast("double")).alias("halluc_rate"))
-    agg = agg.join(exact_percentiles(conformed, keys, "latency_ms", (0.99,), ("p99_ms",)), "_g", "left")
-    out = agg.select(*[F.col("_g")[k].alias(k) for k in keys], "traces",
-                     "cost_usd", "p99_ms", "error_rate", "timeout_rate", "halluc_rate")
-    return _score_and_grade(out)
+    figures = [count_rows("traces"), total("cost_usd", "cost_usd"), *rate_figures()]
+    return _score_and_grade(grouped_figures(conformed, keys, figures, (0.99,), ("p99_ms",)).select(
+        *keys, "traces", "cost_usd", "p99_ms", "error_rate", "timeout_rate", "halluc_rate"))

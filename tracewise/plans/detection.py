@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewise.functions.hashing import seed_tag, uniform01
+from tracewise.operators import backtest
 from tracewise.operators import detector as H
 from tracewise.operators import metrics as M
 from tracewise.operators import sampling as P
@@ -283,3 +284,11 @@ def score_sample_job(spark: SparkSession, root: str, size: int = 20_000, seed: i
     run = fit_detector(spark, detector_rows_of(spark, root), seed)
     test = run.scored.where(F.col("split") == "test").select("trace_id", F.col("probability").alias("score"), "label")
     return P.score_sample(test, size, seed)
+
+
+def detector_backtest_job(spark: SparkSession, root: str, first_week: int = 4, folder: str | None = None) -> DataFrame:
+    """Weekly retraining against a detector never retrained; the weekly detectors are kept in ``folder``."""
+    conformed = conformed_snapshot(spark, root)
+    first_day = conformed.agg(F.min("date")).first()[0]
+    rows = detector_rows_of(spark, root).join(conformed.select("trace_id", "date"), "trace_id")
+    return backtest.detector_backtest(rows, first_day, first_week, f"{folder or work_path(spark, 'backtest')}/weekly-detectors")

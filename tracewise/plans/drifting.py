@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewise.operators import drift as D
+from tracewise.operators import drift_terms
 from tracewise.operators import sampling as P
 from tracewise.plans.snapshot import conformed_snapshot
 from tracewise.sources.staging import stage
@@ -124,3 +125,9 @@ def drift_summary_job(spark: SparkSession, root: str, per_day: int | None = None
     """Alert days, first alert and baseline days of the response drift timeline."""
     scores, window, _ = D.text_scores(text_traces(spark, root, "response", per_day, seed), "response")
     return D.drift_summary(D.drift_timeline(scores, window), window)
+
+
+def drift_drivers_job(spark: SparkSession, root: str, text_col: str = "response", k: int = 20) -> DataFrame:
+    """The words and word pairs that set each later day apart from the baseline."""
+    traces = text_traces(spark, root, text_col)
+    return drift_terms.drift_drivers(traces, D.baseline_window(traces), text_col, k)

@@ -16,10 +16,13 @@ from tracewise.operators.ingest import conform_traces, default_cutover
 from tracewise.plans.snapshot import conformed_snapshot, register_snapshot
 from tracewise.session import configure, work_path
 from tracewise.sources import tables
+from tracewise.sources import archive
 from tracewise.sources import trace_table as T
 from tracewise.sources.schema import RAW_COLUMNS
 
 TENANT_BUCKETS = 16
+#: Days that stay in the trace table when older ones are archived.
+HOT_DAYS = 30
 
 
 def first_day_cutover(spark: SparkSession, root: str, cutover=None):
@@ -100,3 +103,10 @@ def ingest_traces_job(spark: SparkSession, root: str, out: str | None = None, cu
 def tenant_report(spark: SparkSession, path: str, tenant: str, buckets: int = TENANT_BUCKETS) -> DataFrame:
     """One tenant's traces from the tenant-bucketed layout (reads one bucket only)."""
     return T.read_by_tenant(spark, path, buckets, tenant).where(F.col("tenant") == tenant)
+
+
+def archive_old_days_job(spark: SparkSession, root: str, hot_days: int = HOT_DAYS, folder: str | None = None) -> DataFrame:
+    """Build the trace table and move its old days to an archive beside it."""
+    folder = folder or work_path(spark, "tiers")
+    ingest_traces(spark, root, f"{folder}/hot")
+    return archive.archive_old_days(spark, f"{folder}/hot", f"{folder}/cold", hot_days)
