@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewise.operators import analytics, audit, billing, ingest, scorecard
+from tracewise.operators import analytics, audit, billing, concurrency, ingest, scorecard
 from tracewise.plans.snapshot import conformed_snapshot
 from tracewise.session import configure, work_path
 from tracewise.sources import tables
@@ -192,3 +192,8 @@ def chargeback_restatement_job(spark: SparkSession, root: str) -> DataFrame:
     """Invoiced and owed sums per month and tenant."""
     configure(spark)
     return billing.chargeback_restatement(tables.read_traces(spark, root), tables.read_resends(spark, root))
+
+
+def peak_concurrency_job(spark: SparkSession, root: str) -> DataFrame:
+    """Most calls in flight at once, per day, for each model and the fleet."""
+    return concurrency.peak_concurrency(conformed_snapshot(spark, root))

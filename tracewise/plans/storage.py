@@ -9,9 +9,11 @@ none is given, a fresh folder under ``spark.checkpoint.dir`` is used.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracewise.operators import cube
 from tracewise.operators.ingest import conform_traces, default_cutover
 from tracewise.plans.snapshot import conformed_snapshot, register_snapshot
 from tracewise.session import configure, work_path
@@ -19,6 +21,8 @@ from tracewise.sources import tables
 from tracewise.sources import archive
 from tracewise.sources import trace_table as T
 from tracewise.sources.schema import RAW_COLUMNS
+from tracewise.sources.staging import stage
+from tracewise.sources.trace_index import TraceIndex, lookup_traces
 
 TENANT_BUCKETS = 16
 #: Days that stay in the trace table when older ones are archived.
@@ -110,3 +114,56 @@ def archive_old_days_job(spark: SparkSession, root: str, hot_days: int = HOT_DAY
     folder = folder or work_path(spark, "tiers")
     ingest_traces(spark, root, f"{folder}/hot")
     return archive.archive_old_days(spark, f"{folder}/hot", f"{folder}/cold", hot_days)
+
+
+def lookup_traces_job(spark: SparkSession, root: str, ids: DataFrame | None = None, folder: str | None = None) -> DataFrame:
+    """Build and index the trace table, replace the re-exported days, and look traces up by id.
+
+    Without ``ids(trace_id)`` these are all traces of the re-export and all that the
+    replaced days held before, so that removed ones show up as not found.
+    """
+    folder = folder or work_path(spark, "indexed")
+    cut, table = first_day_cutover(spark, root), f"{folder}/traces"
+    ingest_traces(spark, root, table, cut)
+    index = TraceIndex(spark, f"{folder}/index", table).build()
+    resent = conformed_resends(spark, root, cut)
+    if ids is None:
+        before = T.read_trace_table(spark, table).join(resent.select("date").distinct(), "date", "left_semi").select("trace_id")
+        ids = stage(before.union(resent.select("trace_id")), "looked-up-ids")
+    T.replace_days(spark, table, resent, index)
+    return lookup_traces(index, ids)
+
+
+def merge_with_cube(spark: SparkSession, table: str, path: str, updates: DataFrame) -> None:
+    """Merge ``updates`` into the trace table and bring the hourly cube at ``path`` up to date.
+
+    The days that change are noted before the table is touched and forgotten once the
+    cube has them, so a run that stopped in between still refreshes them when repeated.
+    """
+    notes = f"{path}-open-days"
+
+    def read_notes() -> list:
+        try:
+            return [r[0] for r in spark.read.schema("day date").parquet(notes).distinct().collect()]
+        except AnalysisException:
+            return []
+
+    def write_notes(days: list) -> None:
+        spark.createDataFrame([(d,) for d in days], "day date").coalesce(1).write.mode("overwrite").parquet(notes)
+
+    T.merge_into(spark, table, updates, before_write=lambda days: write_notes(sorted({*days, *read_notes()})))
+    days = read_notes()
+    if days:
+        rows = T.read_trace_table(spark, table).where(F.col("date").isin(days))
+        T.overwrite_days(stage(cube.hourly_cube(rows), "cube-days"), path, days)
+        write_notes([])
+
+
+def cube_reports_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store the hourly cube, bring it up to date after a re-export, and answer the dashboard from it alone."""
+    folder = folder or work_path(spark, "cube")
+    cut, table = first_day_cutover(spark, root), f"{folder}/traces"
+    traces = ingest_traces(spark, root, table, cut)
+    cube.hourly_cube(traces).write.partitionBy("date").option("compression", "zstd").parquet(f"{folder}/cube")
+    merge_with_cube(spark, table, f"{folder}/cube", conformed_resends(spark, root, cut))
+    return cube.cube_reports(spark.read.parquet(f"{folder}/cube"))

@@ -47,7 +47,7 @@ def archive_old_days(spark: SparkSession, hot: str, archive: str, hot_days: int)
     if hot_days < 1:
         raise ValueError("at least the newest day stays hot")
     table = read_trace_table(spark, hot, with_version=True)
-    stored = _archive(spark, archive)
+    _archive(spark, archive)
     newest = table.agg(F.max("date")).first()[0]
     if newest is not None:
         is_cold = F.col("date") <= F.date_sub(F.lit(newest), hot_days)

@@ -12,6 +12,7 @@ table (or an incomplete attempt that the rerun replaces), never a mix.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,24 +96,42 @@ def read_by_tenant(spark: SparkSession, path: str, buckets: int, tenant: str | N
     return df.select(*CONFORMED_COLUMNS, F.col("tenant_bucket").cast("int"))
 
 
-def replace_days(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
+class Places(Protocol):
+    """What a merge needs from an index of the table; see ``trace_index``."""
+
+    def places(self, ids: DataFrame) -> DataFrame: ...
+
+    def note(self, rows: DataFrame) -> None: ...
+
+    def settle(self, ids: DataFrame, rows: DataFrame) -> None: ...
+
+
+def replace_days(spark: SparkSession, path: str, days: DataFrame, index: Places | None = None) -> DataFrame:
     """Overwrite the day folders present in ``days`` and leave every other day.
 
     ``days`` is conformed rows of whole request days.  A re-exported trace that
     the table still holds on another day is removed from that day, whose folder
-    is rewritten as well, also when nothing is left in it.
+    is rewritten as well, also when nothing is left in it.  An ``index`` tells where
+    the re-exported traces are, and is kept right.
     """
     with Scratch(spark, "replace-days") as scratch:
         new = scratch.stage(days.select(*CONFORMED_COLUMNS, VERSION_COLUMN), "new")
         current = read_trace_table(spark, path, with_version=True)
         new_days = new.select("date").distinct()
-        moved_days = scratch.stage(current.select("trace_id", "date").join(new_days, "date", "left_anti")
+        held = current if index is None else index.places(new.select("trace_id"))
+        moved_days = scratch.stage(held.select("trace_id", "date").join(new_days, "date", "left_anti")
                                    .join(new.select("trace_id"), "trace_id", "left_semi").select("date").distinct(), "moved-days")
         # Kept rows of days that lose a re-exported trace, minus that trace.
         kept = (current.join(moved_days, "date", "left_semi")
                 .join(new.select("trace_id"), "trace_id", "left_anti"))
         out = scratch.stage(new.unionByName(kept), "days")
+        if index is not None:
+            touched = current.select("trace_id", "date").join(new_days, "date", "left_semi").unionByName(new.select("trace_id", "date"))
+            touched = scratch.stage(touched.distinct(), "touched")
+            index.note(touched)
         overwrite_days(out, path, [r[0] for r in new_days.union(moved_days).collect()])
+        if index is not None:
+            index.settle(touched, new)
     return read_trace_table(spark, path)
 
 
@@ -137,9 +156,10 @@ def _signature() -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in CONFORMED_COLUMNS]))
 
 
-def upsert_traces(spark: SparkSession, path: str, updates: DataFrame, prefer_updates: bool = True) -> DataFrame:
+def upsert_traces(spark: SparkSession, path: str, updates: DataFrame, prefer_updates: bool = True,
+                  index: Places | None = None) -> DataFrame:
     """Merge conformed rows into the stored table by ``trace_id``; return the table."""
-    merge_into(spark, path, updates, prefer_updates)
+    merge_into(spark, path, updates, prefer_updates, index=index)
     return read_trace_table(spark, path)
 
 
@@ -157,7 +177,7 @@ def stored_versions(current: DataFrame, updates: DataFrame, prefer_updates: bool
 
 
 def merge_into(spark: SparkSession, path: str, updates: DataFrame, prefer_updates: bool = True,
-               before_write: Callable[[list], None] | None = None) -> list:
+               before_write: Callable[[list], None] | None = None, index: Places | None = None) -> list:
     """Merge conformed rows (with ``ingested_at``) by ``trace_id``; return changed days.
 
     Per trace the row with the greatest ``ingested_at`` wins, and its delivery time
@@ -165,12 +185,13 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, prefer_update
     ``prefer_updates``.  Only day folders whose content changes are rewritten, so
     merging the same rows twice rewrites nothing the second time.  A trace whose
     day changed is removed from its old day.  ``before_write`` gets the changed
-    days, at most one entry per day, before the table is touched.
+    days, at most one entry per day, before the table is touched.  With an ``index`` the
+    merge finds the traces there instead of reading the ids of the whole table.
     """
     with Scratch(spark, "merge") as scratch:
         upd = scratch.stage(latest_delivery(updates.select(*CONFORMED_COLUMNS, VERSION_COLUMN)), "updates")
         current = read_trace_table(spark, path, with_version=True)
-        found = scratch.stage(stored_versions(current, upd, prefer_updates), "found")
+        found = scratch.stage(stored_versions(current if index is None else index.places(upd), upd, prefer_updates), "found")
         winners = found.where(~F.col("tie")).select("trace_id", "old_date")
         ties = found.where("tie")
         if not ties.isEmpty():
@@ -189,7 +210,12 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, prefer_update
                 before_write(days)
             kept = (current.join(changed_days, "date", "left_semi")
                     .join(winners.select("trace_id"), "trace_id", "left_anti"))
-            overwrite_days(scratch.stage(win_rows.unionByName(kept), "rows"), path, days)
+            rows = scratch.stage(win_rows.unionByName(kept), "rows")
+            if index is not None:
+                index.note(win_rows.select("trace_id", "date"))
+            overwrite_days(rows, path, days)
+            if index is not None:
+                index.settle(win_rows, win_rows)
     return days
 
 
