@@ -23,14 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewise.llm.tables import column
+from tracewise.llm.word_table import joined_texts, numbered, together
 
 #: SentencePiece's mark for a space.
 MARK = "▁"
+SPACE = 32
+#: Put before a word so that the reference library adds no space to it; no piece holds this character with others.
+STEM = "\x02"
 #: Words remembered by a worker, and the longest word that is remembered.
 REMEMBERED_WORDS = 500_000
 REMEMBERED_LENGTH = 64
 #: Documents whose new words are encoded in one batch.
-DOCUMENTS_AT_ONCE = 64
+DOCUMENTS_AT_ONCE = 500
 
 # Piece types and model types of the SentencePiece model format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -116,34 +120,53 @@ class PieceCodec:
             library = models.Unigram([(text, score) for text, score, _ in self.model.pieces], unknown, as_bytes)
         else:
             raise ValueError("only unigram and BPE models can be rebuilt")
+        if hasattr(library, "_resize_cache"):  # words come once, so the library's own memory only costs time
+            library._resize_cache(0)
         self.tokenizer = Tokenizer(library)
         self.tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()])
         self.charsmap = normalizers.Precompiled(self.model.charsmap) if self.model.charsmap else None
-        crossing = any(MARK in text.lstrip(MARK) for text, _, _ in self.model.pieces) or self.model.of_type(USER_DEFINED)
-        self.words = re.compile("(?s).+" if crossing else f"{MARK}*[^{MARK}]+|{MARK}+")
+        self.cuts = self._cuts(as_bytes)
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=data)
         self.spelled = [_spelling(text, kind) for text, _, kind in self.model.pieces]
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         self.remembered = remembered
-        self.differing: set[str] = set()
-
-    def normalised(self, text: str) -> str:
-        """The text as the pieces see it: mapped characters, spaces as marks, one in front."""
+        self.differing: set[bytes] = set()
+
+    def _cuts(self, as_bytes: bool) -> np.ndarray:
+        """Where no piece can reach over: a table of a byte and the next one.
+
+        Such places split a text into words that are encoded on their own.  Without
+        byte pieces, unknown characters in a row share one id, so only a space cuts.
+        """
+        cuts = np.ones((256, 256), bool)
+        for text, _, kind in self.model.pieces:
+            if kind in (NORMAL, USER_DEFINED):
+                letters = np.frombuffer(text.replace(MARK, " ").encode(), np.uint8)
+                cuts[letters[:-1], letters[1:]] = False
+        cuts[:, 0x80:0xC0] = False  # the further bytes of a character
+        if self.model.trim_spaces:  # the reference library would trim a lone space
+            cuts[SPACE] = False
+        if not as_bytes or self.model.of_type(USER_DEFINED):
+            cuts[:, np.arange(256) != SPACE] = False
+        return cuts
+
+    def normalised(self, text: str) -> bytes:
+        """The text as the pieces see it: mapped characters, a space in front, and spaces also where the mark stands."""
         if self.charsmap:
             text = self.charsmap.normalize_str(text)
         if self.model.trim_spaces:
             text = re.sub(" +", " ", text).strip(" ")
-        return (MARK if self.model.add_prefix and text else "") + text.replace(" ", MARK)
+        return ((" " if self.model.add_prefix and text else "") + text.replace(MARK, " ")).encode()
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         """Encode words not met before, and hold each against the reference library."""
-        stem = len(self.reference.encode("a"))
-        led = [w.startswith(MARK) for w in words]
-        expected = self.reference.encode([("a" if m else "") + w.replace(MARK, " ") for w, m in zip(words, led)], num_threads=1)
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        for word, marked, encoding, reference in zip(words, led, found, expected):
+        spelled = [w.decode("utf-8", "replace") for w in words]
+        stem = len(self.reference.encode(STEM))
+        expected = self.reference.encode([STEM + w for w in spelled], num_threads=1)
+        found = self.tokenizer.encode_batch_fast([w.replace(" ", MARK) for w in spelled], add_special_tokens=False)
+        for word, encoding, reference in zip(words, found, expected):
             ids = encoding.ids
-            if ids != (reference[stem:] if marked else reference):
+            if ids != reference[stem:]:
                 self.differing.add(word)
             self.known[word] = np.array(ids, "<i4").tobytes()
 
@@ -151,15 +174,22 @@ class PieceCodec:
         """Ids of every text as little-endian 32-bit integers, and whether they equal the reference library's."""
         if len(self.known) > self.remembered:
             self.known.clear()
-        split = [self.words.findall(self.normalised(t)) for t in texts]
-        new = {w for words in split for w in words if w not in self.known}
-        if new:
-            self._learn(list(new))
-        ids = [b"".join([self.known[w] for w in words]) for words in split]
-        same = [not self.differing or self.differing.isdisjoint(words) for words in split]
-        for word in [w for w in new if len(w) > REMEMBERED_LENGTH]:
-            del self.known[word]
-        return ids, same
+        letters, texts_at = joined_texts([self.normalised(t) for t in texts])
+        starts = np.zeros(len(letters) + 1, bool)
+        starts[texts_at] = True
+        starts[1:-1] |= self.cuts[letters[:-1], letters[1:]]
+        starts = starts[:-1]
+        numbers, words = numbered(letters, np.flatnonzero(starts))
+        new = [w for w in words if w not in self.known]
+        self._learn(new)
+        bounds = np.append(0, np.cumsum(starts))[texts_at]
+        ids = together([self.known[w] for w in words], numbers, bounds)
+        other = np.array([w in self.differing for w in words], bool)[numbers] if self.differing else np.zeros(len(numbers), bool)
+        same = np.diff(np.append(0, np.cumsum(other))[bounds]) == 0
+        for word in new:
+            if len(word) > REMEMBERED_LENGTH:
+                del self.known[word]
+        return ids, same.tolist()
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of an id sequence, without the space that encoding puts in front."""
