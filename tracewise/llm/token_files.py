@@ -15,11 +15,12 @@ number of tokens before it, which is the prefix sum of the partitions' counts.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from string import ascii_letters, ascii_uppercase, digits, punctuation
+from string import ascii_letters, ascii_uppercase, digits, punctuation, whitespace
 from urllib.parse import urlparse
 
 import numpy as np
@@ -27,15 +28,22 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tracewise.llm.tables import column, text_bytes
+from tracewise.llm.word_table import byte_letters, joined_texts, numbered, together
 
 #: Words remembered by a worker, and the longest word that is remembered.
 REMEMBERED_WORDS = 1_500_000
 REMEMBERED_LENGTH = 64
 #: New words that are encoded as one text, and bytes of documents that are encoded together.
 WORDS_TOGETHER = 500
-BYTES_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 4_000_000
+#: Letters whose words need no normalising: small Latin letters, accented ones included.
+SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+SMALL_WORD = re.compile(f"[{SMALL_LETTERS}]+")
+#: What a byte is: a letter or digit, a sign that is always cut off those, white space, or (0) anything else.
+LETTER, SIGN, SPACE = 1, 2, 4
 #: Stands in the files for a document without an id.
 NO_ID = -(1 << 63)
 MANIFEST = "part int, name string, documents long, tokens long, width int"
@@ -49,48 +57,64 @@ class TextEncoder:
     """
 
     def __init__(self, definition: bytes, remembered: int = REMEMBERED_WORDS) -> None:
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         one, both = self._encode(["a", "b"]), self._encode(["a b", "\ta \r\n b\x0b\x0c"])
         self.by_word = both == [b"".join(one)] * 2
         normalise, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.lower = normalise is not None and normalise.normalize_str(ascii_uppercase) == ascii_uppercase.lower()
-        #: 1 for letters and digits, 2 for signs that the tokenizer always cuts off them; an apostrophe may belong to an ending.
-        self.sides = np.zeros(256, np.uint8)
-        self.sides[list((ascii_letters + digits).encode())] = 1
-        self.sides[[ord(p) for p in punctuation if p != "'" and cut is not None
-                    and all(len(cut.pre_tokenize_str(x + p + x)) == 3 for x in "a1")]] = 2
+        self.kinds = np.zeros(256, np.uint8)
+        self.kinds[list((ascii_letters + digits).encode())] = LETTER
+        self.kinds[list(whitespace.encode())] = SPACE
+        self.kinds[[ord(p) for p in punctuation if p != "'" and cut is not None  # an apostrophe may belong to an ending
+                    and all(len(cut.pre_tokenize_str(x + p + x)) == 3 for x in "a1")]] = SIGN
         self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        #: A control character with an id of its own, which separates words that are encoded together.
-        self.separator = next((c for c in map(chr, range(1, 9)) if self._encode([c, f"a {c} b"]) == [
-            (mark := self._encode([c])[0]), one[0] + mark + one[1]] and len(mark) == self.kind.itemsize), None)
+        self.letters = {b: c for b, c in byte_letters().items() if b != 32}
+        self.plain = self._plain_tokenizer()
         self.known: dict[bytes, bytes] = {}
         self.remembered = remembered
 
+    def _plain_tokenizer(self) -> Tokenizer | None:
+        """The bare model, which is faster for words of small letters, if each such word surely is one word to the tokenizer too.
+
+        Its last token then carries the model's word ending, which tells where words end.
+        """
+        ending = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if not (self.by_word and self.lower and ending):
+            return None
+        if hasattr(self.tokenizer.model, "_resize_cache"):  # words come once, so the library's own memory only costs time
+            self.tokenizer.model._resize_cache(0)
+        plain = Tokenizer(self.tokenizer.model)
+        plain.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        names = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(names.values()) + 1, bool)
+        self.last[[i for name, i in names.items() if name.endswith(ending)]] = True
+        self.width = self.kind.itemsize
+        probe = [SMALL_LETTERS[i:] + SMALL_LETTERS[:i] for i in range(len(SMALL_LETTERS))] + list(SMALL_LETTERS) + ["don", "ing"]
+        return plain if self._encode_plain(probe, plain) == self._encode(probe) else None
+
+    def _encode_plain(self, words: list[str], plain: Tokenizer) -> list[bytes]:
+        """Ids of words of small letters, many words being encoded as one text."""
+        found = []
+        groups = [words[i:i + WORDS_TOGETHER] for i in range(0, len(words), WORDS_TOGETHER)]
+        spelled = [" ".join(g).encode().decode("latin-1").translate(self.letters) for g in groups]
+        for group, encoding in zip(groups, plain.encode_batch_fast(spelled, add_special_tokens=False)):
+            ids = np.array(encoding.ids, self.kind)
+            ends = ((np.flatnonzero(self.last[ids]) + 1) * self.width).tolist()
+            packed = ids.tobytes()
+            found += [packed[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(group) else self._encode(group)
+        return found
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _words(self, text: bytes) -> list[bytes]:
-        """The text's words, cut where letters or digits meet signs."""
-        letters = np.frombuffer(text.lower() if self.lower else text, np.uint8)
-        side = self.sides[letters]
-        return np.insert(letters, np.flatnonzero((side[1:] ^ side[:-1]) == 3) + 1, 32).tobytes().split()
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of every word, many words being encoded as one text."""
-        if not self.separator:
-            return self._encode(words)
-        groups = [words[i:i + WORDS_TOGETHER] for i in range(0, len(words), WORDS_TOGETHER)]
-        mark, width, found = np.frombuffer(self._encode([self.separator])[0], self.kind)[0], self.kind.itemsize, []
-        for group, ids in zip(groups, self._encode([f" {self.separator} ".join(g) for g in groups])):
-            at = (np.flatnonzero(np.frombuffer(ids, self.kind) == mark) * width).tolist()
-            if len(at) == len(group) - 1:
-                found += [ids[a:b] for a, b in zip([0, *(i + width for i in at)], [*at, len(ids)])]
-            else:  # the separator stands in a word itself
-                found += self._encode(group)
-        return found
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words not met before."""
+        spelled = [w.decode("utf-8", "replace") for w in words]
+        simple = [bool(self.plain and SMALL_WORD.fullmatch(w)) for w in spelled]
+        for wanted, encode in ((True, lambda some: self._encode_plain(some, self.plain)), (False, self._encode)):
+            own = [i for i, s in enumerate(simple) if s is wanted]
+            self.known.update(zip([words[i] for i in own], encode([spelled[i] for i in own])))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of every UTF-8 text."""
@@ -98,16 +122,22 @@ class TextEncoder:
         found = dict(zip(whole, self._encode([texts[i].decode("utf-8", "replace") for i in whole])))
         if len(self.known) > self.remembered:
             self.known.clear()
-        known, split, new = self.known, {i: self._words(t) for i, t in enumerate(texts) if i not in found}, set()
-        for words in split.values():
-            new.update(words)
-        fresh = list(new - known.keys())
-        known.update(zip(fresh, self._encode_words([w.decode("utf-8", "replace") for w in fresh])))
-        ids = [found[i] if i in found else b"".join([known[w] for w in split[i]]) for i in range(len(texts))]
+        letters, texts_at = joined_texts([b"" if i in found else t.lower() + b" " if self.lower else t + b" " for i, t in enumerate(texts)])
+        kind = self.kinds[letters]
+        written = kind != SPACE
+        new = np.ones(len(letters), bool)  # a word starts after a space, and where letters or digits meet signs
+        new[1:] = ~written[:-1] | ((kind[1:] ^ kind[:-1]) == (LETTER ^ SIGN))
+        starts = written & new
+        at = np.cumsum(written) - 1  # places without the spaces
+        numbers, words = numbered(letters[written], at[starts])
+        fresh = [w for w in words if w not in self.known]
+        self._learn(fresh)
+        bounds = np.append(0, np.cumsum(starts))[texts_at]
+        ids = together([self.known[w] for w in words], numbers, bounds)
         for word in fresh:
             if len(word) > REMEMBERED_LENGTH:
-                del known[word]
-        return ids
+                del self.known[word]
+        return [found.get(i, own) for i, own in enumerate(ids)]
 
 
 def _portions(texts: pa.Array) -> Iterator[list[bytes]]:
