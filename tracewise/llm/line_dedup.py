@@ -55,8 +55,8 @@ def jaccard(a: str, b: str, length: int) -> float:
     return common / (len(x) + len(y) - common)
 
 
-def band_keys(lines: list[str], length: int, bands: int, rows: int) -> np.ndarray:
-    """One row of 64-bit band keys for every line."""
+def band_keys(lines: list[str], length: int, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every line a row of 64-bit band keys, and the last byte of each of its minimum hashes."""
     sizes = np.array([max(len(s), length) for s in lines])
     letters = np.frombuffer("".join(s.ljust(length, "\0") for s in lines).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     ends = np.cumsum(sizes)
@@ -71,18 +71,23 @@ def band_keys(lines: list[str], length: int, bands: int, rows: int) -> np.ndarra
     starts = np.concatenate([[0], np.cumsum(sizes - length + 1)[:-1]])
     factors = np.random.default_rng(7).integers(0, 1 << 32, (bands, rows, 2), dtype=np.uint32)
     keys = np.empty((len(lines), bands), np.uint64)
+    marks = np.empty((len(lines), bands * rows), np.uint8)
     for band in range(bands):
         key = np.full(len(lines), band + 1, np.uint64)
-        for factor, shift in factors[band]:
+        for row, (factor, shift) in enumerate(factors[band]):
             least = np.minimum.reduceat(hashes * (factor | np.uint32(1)) ^ shift, starts)
+            marks[:, band * rows + row] = least & np.uint32(255)
             key = (key ^ least) * np.uint64(0xBF58476D1CE4E5B9)
             key ^= key >> np.uint64(29)
         keys[:, band] = key
-    return keys.view(np.int64)
+    return keys.view(np.int64), marks
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, length: int, bands: int, rows: int) -> DataFrame:
-    """(doc_id, line_no, line_id, keys) of every line that is not blank; keys only where a task first meets the line."""
+    """(doc_id, line_no, line_id, keys, shingles, marks) of every line that is not blank.
+
+    The last three are there only where a task first meets the line.
+    """
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[tuple] = []
@@ -104,15 +109,18 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, length: int, bands: int,
         ids = np.array([line_id(s) for s in lines], np.int64)
         own = np.array([place[first] for _, _, first in found], np.int64)
         first = np.array([i == f for i, (_, _, f) in enumerate(found)], bool)
-        keys = band_keys(lines, length, bands, rows) if lines else np.empty((0, bands), np.int64)
-        ends = np.concatenate([[0], np.cumsum(first)]) * bands
+        keys, marks = band_keys(lines, length, bands, rows) if lines else (np.empty((0, bands), np.int64), np.empty((0, bands * rows), np.uint8))
+        at = np.cumsum(first) - 1  # a line that is met again has no signature of its own
+        once = lambda values: pa.array(values).take(pa.array(at, mask=~first))
+        sizes = once([max(1, len(s) - length + 1) for s in lines]).cast(pa.int32())
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(lines) + 1) * bands, pa.int32()), pa.array(keys.ravel())).take(pa.array(at, mask=~first))
         return pa.RecordBatch.from_arrays(
             [pa.array([d.as_py() for d, _, _ in found], kind), pa.array([n for _, n, _ in found], pa.int32()), pa.array(ids[own]),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel()))], names=["doc_id", "line_no", "line_id", "keys"])
+             lists, sizes, once([m.tobytes() for m in marks]).cast(pa.binary())], names=["doc_id", "line_no", "line_id", "keys", "shingles", "marks"])
 
     texts = docs.select(column(id_col).alias("doc_id"), F.coalesce(column(text_col).cast("string"), F.lit("")).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(read, f"doc_id {kind}, line_no int, line_id long, keys array<long>")
+    return texts.mapInArrow(read, f"doc_id {kind}, line_no int, line_id long, keys array<long>, shingles int, marks binary")
 
 
 def _texts_of(docs: DataFrame, text_col: str, members: DataFrame) -> DataFrame:
@@ -133,13 +141,38 @@ def _texts_of(docs: DataFrame, text_col: str, members: DataFrame) -> DataFrame:
     return texts.mapInArrow(read, "line_id long, line string").dropDuplicates(["line_id"])
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, length: int, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose lines are similar enough."""
+def _plausible(pairs: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose lines may be similar enough, judged by their sizes and minimum hashes.
+
+    The share of equal minimum hashes estimates the similarity.  A pair is dropped if
+    its share lies five standard deviations below what is wanted.
+    """
+    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x, y = (np.frombuffer(b"".join(batch.column(i).to_numpy(zero_copy_only=False)), np.uint8).reshape(batch.num_rows, -1) for i in (2, 3))
+                count = x.shape[1]
+                enough = count * similarity - 5 * np.sqrt(count * similarity * (1 - similarity))
+                yield batch.select([0, 1]).filter(pa.array((x == y).sum(1) >= enough))
+
+    left, right = (signatures.select(F.col("line_id").alias(f"{side}_id"), F.col("shingles").alias(f"{side}_size"), F.col("marks").alias(f"{side}_marks"))
+                   for side in ("left", "right"))
+    sizes = F.least("left_size", "right_size") >= F.lit(similarity) * F.greatest("left_size", "right_size")
+    return (pairs.join(left, F.col("a") == F.col("left_id")).join(right, (F.col("b") == F.col("right_id")) & sizes)
+            .select("a", "b", "left_marks", "right_marks").mapInArrow(check, "a long, b long"))
+
+
+def _linked(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, text_col: str, length: int, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose lines are similar enough; texts are fetched for plausible pairs only."""
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             same = [jaccard(x, y, length) >= similarity for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield batch.select([0, 1]).filter(pa.array(same, pa.bool_()))
 
+    pairs = checkpointed(_plausible(pairs, signatures, similarity))
+    if pairs.isEmpty():
+        return pairs
+    texts = checkpointed(_texts_of(docs, text_col, pairs.select(F.explode(F.array("a", "b")).alias("line_id"))))
     left = texts.select(F.col("line_id").alias("left_id"), F.col("line").alias("x"))
     right = texts.select(F.col("line_id").alias("right_id"), F.col("line").alias("y"))
     return (pairs.join(left, F.col("a") == F.col("left_id")).join(right, F.col("b") == F.col("right_id"))
@@ -164,17 +197,17 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     first.  An empty table gives no rows.
     """
     lines = checkpointed(_lines(docs, id_col, text_col, shingle_letters, bands, rows))
-    keys = checkpointed(lines.groupBy("line_id").agg(F.max("keys").alias("keys"), F.count("*").alias("n"))
-                        .select("line_id", "n", F.explode("keys").alias("key")))
+    signatures = checkpointed(lines.groupBy("line_id").agg(F.max(F.struct("keys", "shingles", "marks")).alias("own"), F.count("*").alias("n"))
+                              .select("line_id", "n", "own.*"))
+    keys = signatures.select("line_id", "n", F.explode("keys").alias("key"))
     shared = checkpointed(keys.filter(BitFilter.of(keys, "key", least=2).may_hold("key")))
     centres = checkpointed(shared.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
                                                      F.max(F.struct("n", "line_id")).alias("top"))
                            .filter("low < high").select(F.col("key").alias("band"), F.col("top.line_id").alias("centre")))
     members = checkpointed(shared.join(centres, F.col("key") == F.col("band")).select("band", "line_id", "centre"))
-    texts = checkpointed(_texts_of(docs, text_col, members))
 
     stars = members.filter("line_id != centre").select(F.col("centre").alias("a"), F.col("line_id").alias("b")).distinct()
-    links = checkpointed(_linked(stars, texts, shingle_letters, similarity))
+    links = checkpointed(_linked(stars, signatures, docs, text_col, shingle_letters, similarity))
     joined = checkpointed(connected_components(links))
     named = checkpointed(members.join(joined, F.col("line_id") == F.col("node"), "left")
                          .select("band", "line_id", "centre", F.coalesce("component", "line_id").alias("group")))
@@ -184,7 +217,7 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     others = (apart.join(named, (F.col("at") == F.col("band")) & (F.col("own") != F.col("group")) & (F.col("line_id") != F.col("centre"))
                          & ((F.col("group") == F.col("main")) | (F.col("a") < F.col("line_id"))))
               .select("a", F.col("line_id").alias("b")).distinct())
-    components = checkpointed(connected_components(links.union(_linked(others, texts, shingle_letters, similarity))))
+    components = checkpointed(connected_components(links.union(_linked(others, signatures, docs, text_col, shingle_letters, similarity))))
 
     first = F.min(F.struct("doc_id", "line_no")).alias("first")
     own = checkpointed(lines.groupBy("line_id").agg(first)
