@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tracewise.llm.bit_filter import MAX_FILTER_BITS, BitFilter
 from tracewise.llm.tables import checkpointed, column
 
+
 def squeezed_text(text: Column) -> Column:
     """Text without ASCII white space; a null text is empty."""
     return F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), "[\\x20\\x09-\\x0D]+", "")
@@ -31,7 +32,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     A null text counts as empty, and empty texts form one group.  Rows that
     repeat an id count as rows of the group and are all kept or all dropped.  A
-    row without an id loses every tie.  An empty table gives no rows.
+    row without an id loses every tie.  Ids can be of any type that has an order.
+    An empty table gives no rows.
     """
     squeezed = squeezed_text(column(text_col))
     hashed = docs.select(column(id_col).alias("doc_id"),
@@ -44,9 +46,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
     rest = checkpointed(marked.filter("maybe").select("doc_id", "n_chars", "text_sha256"))
-    best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("low"))).alias("best")
+    best = F.min(F.struct((-F.col("n_chars")).alias("order"), F.col("doc_id").isNull().alias("missing"), "doc_id")).alias("best")
     groups = checkpointed(rest.groupBy("text_sha256").agg(best, F.count("*").alias("group_size"))
-                          .select(F.col("text_sha256").alias("group_sha"), (-F.col("best.low")).alias("keep_id"), "group_size"))
+                          .select(F.col("text_sha256").alias("group_sha"), F.col("best.doc_id").alias("keep_id"), "group_size"))
     grouped = rest.join(groups, F.col("text_sha256") == F.col("group_sha")).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     return single.union(grouped)

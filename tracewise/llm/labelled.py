@@ -13,14 +13,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     """Up to ``most`` labelled documents of each class, as (label, turn, text), and the share of class 1 among all labels.
 
     The documents with the smallest id hashes are taken; ``turn`` is that hash.
+    Other columns of ``docs`` do not matter, whatever their names.
     """
     usable = labels.select(column(id_col).alias("__id"), column(label_col).cast("int").alias("label")).filter("__id is not null and label in (0, 1)")
     counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     order = F.xxhash64("__id")
     picked = [usable.filter(F.col("label") == y).orderBy(order, "__id").limit(most) for y in (0, 1)]
-    sample = docs.join(F.broadcast(picked[0].union(picked[1])), column(id_col) == F.col("__id"))
+    texts = docs.select(column(id_col).alias("__doc"), text_bytes(text_col).alias("text"))
+    sample = texts.join(F.broadcast(picked[0].union(picked[1])), F.col("__doc") == F.col("__id"))
     prior = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
-    return sample.select("label", F.xxhash64("__id").alias("turn"), text_bytes(text_col).alias("text")), prior
+    return sample.select("label", F.xxhash64("__id").alias("turn"), "text"), prior
 
 
 def probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:

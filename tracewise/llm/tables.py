@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,9 @@ from tracewise.sources.staging import stage
 #: ASCII letters in lower case, digits and all bytes of other characters stay; the rest separates words.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
+#: Column that holds the key of a row.
+ROW_KEY = "__row_key"
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` of the folder ``root``."""
@@ -38,15 +42,33 @@ def text_bytes(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit("")).cast("binary")
 
 
-def without_documents(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the documents whose id is in ``dropped(doc_id)``.
+def keyed_rows(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with a key of its own for every row, in the column ``__row_key``.
+
+    Keys have the order of the ids, rows without an id last, so an operator that
+    takes the key as its id settles ties by id and then by place.  The place is a
+    row's file and its number there, which stay the same however often and
+    wherever the file is read.  Rows that do not come straight from files are
+    written first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        docs = stage(docs, "rows")
+        place = docs.metadataColumn("_metadata")
+    key = F.struct(column(id_col).isNull().alias("missing"), column(id_col).alias("id"),
+                   F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("row"))
+    return docs.select("*", key.alias(ROW_KEY))
+
+
+def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose key is not in ``dropped(doc_id)``, without their keys.
 
-    The ids are written first, so the planner knows their size: it broadcasts
+    The dropped keys are written first, so the planner knows their size: it broadcasts
     them below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
-    Rows without an id stay.
     """
-    ids = stage(dropped.select(F.col("doc_id").alias("__dropped_id")), "dropped-ids")
-    return docs.join(ids, column(id_col) == F.col("__dropped_id"), "left_anti")
+    keys = stage(dropped.select(F.col("doc_id").alias("__dropped_key")), "dropped-rows")
+    return keyed.join(keys, F.col(ROW_KEY) == F.col("__dropped_key"), "left_anti").drop(ROW_KEY)
 
 
 def words_of(text: bytes) -> list[bytes]:
