@@ -37,6 +37,7 @@ CASES = [
     ("latency_slo_breaches", reports.latency_slo_breaches_job, sql.LATENCY_SLO_BREACHES_SQL, ["date", "model"]),
     ("rollout_impact", reports.rollout_impact_job, sql.ROLLOUT_IMPACT_SQL, ["model", "topic"]),
     ("chargeback_restatement", reports.chargeback_restatement_job, sql.CHARGEBACK_RESTATEMENT_SQL, ["month", "tenant"]),
+    ("model_switch_whatif", reports.model_switch_whatif_job, sql.MODEL_SWITCH_WHATIF_SQL, ["tenant", "model", "other_model"]),
     ("integrity_audit", reports.integrity_audit_job, sql.INTEGRITY_AUDIT_SQL, None),
     ("cost_audit", reports.cost_audit_job, sql.COST_AUDIT_SQL, ["trace_id"]),
     ("rollup_reconciliation", reports.rollup_reconciliation_job, sql.ROLLUP_RECONCILIATION_SQL, ["dimension"]),

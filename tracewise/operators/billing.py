@@ -1,10 +1,12 @@
-"""What tenants were invoiced at month close against what they owe today."""
+"""What tenants were invoiced at month close against what they owe today, and what they would owe on other models."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracewise.sources.staging import stage
+
 
 def chargeback_restatement(traces: DataFrame, resends: DataFrame) -> DataFrame:
     """Per (month, tenant): the invoiced and the owed sum, their difference and the traces behind it.
@@ -43,3 +45,38 @@ def chargeback_restatement(traces: DataFrame, resends: DataFrame) -> DataFrame:
                  F.count_if("e.changed").alias("changed_traces"))
             .select("month", "tenant", "invoiced_usd", "owed_usd",
                     F.round(F.col("owed_usd") - F.col("invoiced_usd"), 9).alias("adjustment_usd"), "changed_traces"))
+
+
+def model_switch_whatif(conformed: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per tenant, model and other model: today's cost and hallucination rate, and those to expect after a switch.
+
+    Token counts stay as they are, and a trace is expected to fail as often as all
+    tenants' traces on the other model do for its topic.  Traces without a token
+    count add no cost.  The expected rate is null if the other model never had one
+    of the topics.  Models outside the price book are left out; a null tenant or
+    topic is one of its own.  Costs are linear in tokens, so one scan sums them per
+    tenant, model and topic, and the price book multiplies these few rows only.
+    """
+    counted = F.col("prompt_tokens").isNotNull() & F.col("completion_tokens").isNotNull()
+    use = stage(conformed.groupBy("tenant", "model", "topic").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("is_hallucination").alias("bad"),
+        F.sum(F.when(counted, F.col("prompt_tokens"))).alias("tokens_in"),
+        F.sum(F.when(counted, F.col("completion_tokens"))).alias("tokens_out")), "use-by-topic")
+    rates = use.groupBy("model", "topic").agg((F.sum("bad") / F.sum("n")).alias("rate"))
+
+    def side(name: str) -> tuple[DataFrame, DataFrame]:
+        book = prices.select(F.col("model").alias(name), F.col("price_in").alias(f"{name}_in"), F.col("price_out").alias(f"{name}_out"))
+        return book, rates.select(F.col("model").alias(f"{name}_of"), F.col("topic").alias(f"{name}_topic"), F.col("rate").alias(f"{name}_rate"))
+
+    (now, now_rates), (then, then_rates) = side("now"), side("other_model")
+    for book, seen, name, pick in ((now, now_rates, "now", F.col("model") == F.col("now")),
+                                   (then, then_rates, "other_model", F.col("model") != F.col("other_model"))):
+        use = use.join(book, pick).join(seen, (F.col(name) == F.col(f"{name}_of")) & F.col("topic").eqNullSafe(F.col(f"{name}_topic")), "left")
+
+    def cost(name: str):
+        return F.sum(F.col("tokens_in") / 1e6 * F.col(f"{name}_in") + F.col("tokens_out") / 1e6 * F.col(f"{name}_out"))
+
+    expected = F.when(F.count_if(F.col("other_model_rate").isNull()) == 0, F.sum(F.col("n") * F.col("other_model_rate")) / F.sum("n"))
+    return use.groupBy("tenant", "model", "other_model").agg(
+        F.sum("n").alias("traces"), cost("now").alias("cost_usd"), cost("other_model").alias("other_cost_usd"),
+        (F.sum(F.col("n") * F.col("now_rate")) / F.sum("n")).alias("halluc_rate"), expected.alias("other_halluc_rate"))

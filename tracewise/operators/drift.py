@@ -7,10 +7,10 @@ The pipeline, all on Spark:
 * IDF is fitted on the baseline days, ``ln((1 + N) / (1 + df)) + 1``, and
   applied to every trace; weights have unit length per trace;
 * the right singular vectors of the baseline weight matrix come from block
-  power iteration.  The matrix stays on the executors in packed rows, one per
-  trace; every round each task multiplies its rows by the current basis and
+  Lanczos iteration.  The matrix stays on the executors in packed rows, one per
+  trace; every round each task multiplies its rows by the newest block and
   returns its share of ``X^T X V``, which Spark sums per bucket.  Only the
-  basis, at most 2^18 by a few numbers, reaches the driver;
+  blocks, at most 2^18 by a few hundred numbers, reach the driver;
 * a trace's drift score is its projection on the leading vector, rounded to
   9 decimals; baseline deciles give ten bins, and every day's bin shares are
   compared with the baseline by PSI and KL.
@@ -21,7 +21,7 @@ The bin, share, PSI and KL steps work for any numeric column.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,8 +41,10 @@ WATCH_LEVEL = 0.10
 N_BINS = 10
 SHARE_FLOOR = 1e-6
 SCORE_DECIMALS = 9
-# Tasks that multiply the baseline matrix in each round of the power iteration.
+# Tasks that multiply the baseline matrix in each round of the search for singular vectors.
 MATRIX_PARTS = 256
+# Most columns of vocabulary size that this search keeps on the driver (0.5 GB).
+LANCZOS_COLUMNS = 256
 
 
 # Baseline days -----------------------------------------------------------------
@@ -118,7 +120,7 @@ def packed_rows(weights: DataFrame) -> DataFrame:
             .select("trace_id", F.col("_e.bucket").alias("buckets"), F.col("_e.weight").alias("weights")))
 
 
-# Singular vectors by block power iteration --------------------------------------
+# Singular vectors by block Lanczos iteration --------------------------------------
 
 @dataclass
 class Basis:
@@ -129,16 +131,16 @@ class Basis:
     rounds: int
 
 
-def _gram_partials(bc_vocab, bc_basis, k: int):
-    """Per-task share of X^T X V and of V^T X^T X V for packed rows.
+def _gram_partials(bc_vocab, bc_block):
+    """Per-task share of X^T X V for packed rows.
 
     Bucket ids are mapped to positions in the sorted baseline vocabulary, so
     task memory follows the vocabulary, not the hash space.
     """
     def step(batches):
-        vocab, v = bc_vocab.value, bc_basis.value
+        vocab, v = bc_vocab.value, bc_block.value
+        k = v.shape[1]
         w_acc = np.zeros((v.shape[0], k))
-        g_acc = np.zeros((k, k))
         for pdf in batches:
             lens = pdf["buckets"].map(len).to_numpy()
             if lens.sum() == 0:
@@ -146,31 +148,26 @@ def _gram_partials(bc_vocab, bc_basis, k: int):
             b = np.searchsorted(vocab, np.concatenate(pdf["buckets"].to_numpy()).astype(np.int64))
             x = np.concatenate(pdf["weights"].to_numpy()).astype(np.float64)
             row = np.repeat(np.arange(len(pdf)), lens)
-            s = np.empty((len(pdf), k))
             for j in range(k):
-                s[:, j] = np.bincount(row, weights=x * v[b, j], minlength=len(pdf))
-            for j in range(k):
-                w_acc[:, j] += np.bincount(b, weights=x * s[row, j], minlength=v.shape[0])
-            g_acc += s.T @ s
+                s = np.bincount(row, weights=x * v[b, j], minlength=len(pdf))
+                w_acc[:, j] += np.bincount(b, weights=x * s[row], minlength=v.shape[0])
         touched = np.nonzero(np.any(w_acc != 0.0, axis=1))[0]
         yield pd.DataFrame({"pos": touched.astype(np.int64), "vec": list(w_acc[touched])})
-        # The Gram matrix travels as k rows of k numbers under negative positions.
-        yield pd.DataFrame({"pos": -1 - np.arange(k, dtype=np.int64), "vec": list(g_acc)})
     return step
 
 
 def top_singular_vectors(packed: DataFrame, k: int = 8, extra: int = 8, tol: float = 1e-10,
                          max_rounds: int = 300, n_buckets: int = N_BUCKETS) -> Basis:
-    """Top-k right singular vectors of the packed matrix by subspace iteration.
-
-    Each round is one Spark job: tasks return their share of ``X^T X V`` and
-    the small Gram matrix ``(XV)^T (XV)``; the driver orthonormalises the
-    basis (vocabulary size, at most 2^18, by k + extra numbers) and stops
-    when every wanted Ritz pair has a residual below ``tol`` relative to its
-    value; it raises an error if ``max_rounds`` are not enough.  The first column starts at all ones, so a non-negative matrix's
-    leading vector is found without sign ambiguity; signs are fixed so each
-    vector's largest-magnitude entry is positive.  Returned vectors have
-    length ``n_buckets``.
+    """Top-k right singular vectors of the packed matrix by block Lanczos iteration.
+
+    Each round is one Spark job that reads the matrix once: tasks return their share
+    of ``X^T X V`` for a block V of ``k + extra`` vectors.  The driver keeps all
+    blocks so far (vocabulary size, at most 2^18, by at most LANCZOS_COLUMNS numbers)
+    and stops when every wanted vector has a residual below ``tol`` relative to its
+    value; it raises an error if ``max_rounds`` are not enough.  The first column
+    starts at all ones, so a non-negative matrix's leading vector is found without
+    sign ambiguity; signs are fixed so each vector's largest-magnitude entry is
+    positive.  Returned vectors have length ``n_buckets``.
     """
     spark = packed.sparkSession
     with Scratch(spark, "singular-vectors") as scratch:
@@ -180,54 +177,86 @@ def top_singular_vectors(packed: DataFrame, k: int = 8, extra: int = 8, tol: flo
         # (spilling to disk) for the duration, backed by the staged table.
         packed = packed.coalesce(MATRIX_PARTS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return _iterate(spark, packed, k, extra, tol, max_rounds, n_buckets)
+            vocab = np.array(sorted(r[0] for r in packed.select(F.explode("buckets").alias("b")).distinct().collect()),
+                             dtype=np.int64)
+            if len(vocab) == 0:
+                return Basis(np.zeros((n_buckets, k)), np.zeros(k), 0)
+            start = np.random.default_rng(20240101).standard_normal((len(vocab), min(k + extra, len(vocab))))
+            start[:, 0] = 1.0
+            theta, found, rounds = block_lanczos(_gram_product(packed, vocab), start, k, tol, max_rounds)
         finally:
             packed.unpersist()
+    vectors, values = np.zeros((n_buckets, k)), np.zeros(k)
+    largest = found[np.argmax(np.abs(found), axis=0), np.arange(found.shape[1])]
+    vectors[vocab, :found.shape[1]] = found * np.where(largest < 0, -1.0, 1.0)
+    values[:len(theta)] = np.sqrt(np.maximum(theta, 0.0))
+    return Basis(vectors, values, rounds)
+
+
+def _gram_product(packed: DataFrame, vocab: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that multiplies a block of vectors by X^T X in one Spark job."""
+    context = packed.sparkSession.sparkContext
+    bc_vocab = context.broadcast(vocab)
+
+    def product(block: np.ndarray) -> np.ndarray:
+        bc = context.broadcast(block)
+        part = packed.mapInPandas(_gram_partials(bc_vocab, bc), "pos long, vec array<double>")
+        total = (part.groupBy("pos").agg(F.array(*[F.sum(F.col("vec")[j]) for j in range(block.shape[1])]).alias("vec"))
+                 .toPandas())
+        bc.unpersist()
+        out = np.zeros(block.shape)
+        if len(total):
+            out[total["pos"].to_numpy()] = np.stack(total["vec"].to_numpy())
+        return out
 
+    return product
 
-def _iterate(spark, packed: DataFrame, k: int, extra: int, tol: float, max_rounds: int, n_buckets: int) -> Basis:
-    vocab = np.array(sorted(r[0] for r in packed.select(F.explode("buckets").alias("b")).distinct().collect()),
-                     dtype=np.int64)
-    width = min(k + extra, max(len(vocab), 1))
-    if len(vocab) == 0:
-        return Basis(np.zeros((n_buckets, k)), np.zeros(k), 0)
-    rng = np.random.default_rng(20240101)
-    v = rng.standard_normal((len(vocab), width))
-    v[:, 0] = 1.0
-    v, _ = np.linalg.qr(v)
-    bc_vocab = spark.sparkContext.broadcast(vocab)
-    for rnd in range(1, max_rounds + 1):
-        bc = spark.sparkContext.broadcast(v)
-        part = packed.mapInPandas(_gram_partials(bc_vocab, bc, width), "pos long, vec array<double>")
-        tot = (part.groupBy("pos").agg(F.array(*[F.sum(F.col("vec")[j]) for j in range(width)]).alias("vec"))
-               .toPandas())
-        bc.unpersist()
-        pos = tot["pos"].to_numpy()
-        vecs = np.stack(tot["vec"].to_numpy()) if len(tot) else np.zeros((0, width))
-        g = np.zeros((width, width))
-        g[-1 - pos[pos < 0]] = vecs[pos < 0]
-        w = np.zeros((len(vocab), width))
-        w[pos[pos >= 0]] = vecs[pos >= 0]
-        theta, y = np.linalg.eigh((g + g.T) / 2.0)
-        order = np.argsort(theta)[::-1]
-        theta, y = theta[order], y[:, order]
-        ritz = v @ y
-        resid = w @ y - ritz * theta
-        kk = min(k, width)
-        scale = np.maximum(np.abs(theta[:kk]), 1e-300)
-        done = np.all(np.linalg.norm(resid[:, :kk], axis=0) <= tol * scale) or theta[0] == 0.0
-        if done:
-            bc_vocab.unpersist()
-            vectors = np.zeros((n_buckets, k))
-            vectors[vocab, :kk] = ritz[:, :kk]
-            for j in range(kk):
-                i = int(np.argmax(np.abs(vectors[:, j])))
-                if vectors[i, j] < 0:
-                    vectors[:, j] = -vectors[:, j]
-            values = np.zeros(k)
-            values[:kk] = np.sqrt(np.maximum(theta[:kk], 0.0))
-            return Basis(vectors, values, rnd)
-        v, _ = np.linalg.qr(w @ y)
+
+def block_lanczos(product: Callable[[np.ndarray], np.ndarray], start: np.ndarray, k: int, tol: float, max_rounds: int,
+                  most_columns: int = LANCZOS_COLUMNS) -> tuple[np.ndarray, np.ndarray, int]:
+    """The ``k`` largest eigenvalues and their vectors of a symmetric matrix without negative ones, and the rounds taken.
+
+    The matrix is known by ``product(block)``, called once a round.  What a product
+    adds to the space searched so far is the next block, made orthogonal to all
+    earlier ones.  The best vectors of that space are those of the small matrix
+    ``small``.  When the space has ``most_columns`` columns, the search starts again
+    from its best vectors.
+    """
+    block, _ = np.linalg.qr(start)
+    blocks: list[np.ndarray] = []
+    small = np.zeros((0, 0))
+    for turn in range(1, max_rounds + 1):
+        blocks.append(block)
+        rest = product(block)
+        shares = [np.zeros((b.shape[1], block.shape[1])) for b in blocks]
+        for _ in range(2):  # the second time removes what rounding has left
+            for b, share in zip(blocks, shares):
+                part = b.T @ rest
+                rest -= b @ part
+                share += part
+        old, column = len(small), np.vstack(shares)
+        grown = np.zeros((len(column), len(column)))
+        grown[:old, :old], grown[:, old:], grown[old:, :old] = small, column, column[:old].T
+        small = (grown + grown.T) / 2.0
+        theta, turns = np.linalg.eigh(small)
+        theta, turns = theta[::-1], turns[:, ::-1]
+        new, sizes, mix = np.linalg.svd(rest, full_matrices=False)
+        fresh = sizes > 1e-13 * max(theta[0], 0.0)
+        residual = np.linalg.norm(sizes[:, None] * (mix @ turns[old:, :k]), axis=0)
+        full = len(small) + fresh.sum() > most_columns
+        done = not fresh.any() or (len(theta) >= k and np.all(residual <= tol * theta[:k]))
+        if done or full:
+            wanted = turns[:, :k if done else start.shape[1]]
+            cuts = np.cumsum([b.shape[1] for b in blocks])[:-1]
+            best = sum(b @ part for b, part in zip(blocks, np.split(wanted, cuts)))
+            if done:
+                return theta[:k], best, turn
+            block, blocks, small = np.linalg.qr(best)[0], [], np.zeros((0, 0))
+            continue
+        block = new[:, fresh]
+        for b in blocks:
+            block = block - b @ (b.T @ block)
+        block, _ = np.linalg.qr(block)
     raise RuntimeError(f"the singular vectors have not converged after {max_rounds} rounds")
 
 
@@ -320,26 +349,27 @@ def psi_and_kl(distribution: DataFrame) -> DataFrame:
             .select(F.to_date(F.when(F.col("window") != "baseline", F.col("window"))).alias("date"), "psi", "kl"))
 
 
-def grouped_psi(values: DataFrame, window: DataFrame, keys: Sequence[str]) -> DataFrame:
+def grouped_psi(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """PSI and KL of every (group, date) against that group's own baseline.
 
-    ``values`` has the ``keys``, ``date`` and ``value`` (already rounded).
+    ``values`` has the ``keys``, ``date``, ``value`` (already rounded) and ``is_baseline``.
     Each group gets its own decile edges from its baseline-day values (exact,
     interpolated, via ``exact_percentiles``, which never gathers a group), so
     a group is compared only with itself.  A group with no baseline values
     has no reference distribution and gives no rows.  Returns the keys,
-    ``date``, ``n`` (values of that group and day), ``psi`` and ``kl``.
+    ``date``, ``n`` and ``mean`` (of that group and day's values), ``psi`` and ``kl``.
     """
     probs = [i / N_BINS for i in range(1, N_BINS)]
     names = [f"e{i}" for i in range(1, N_BINS)]
-    base_values = values.join(baseline_dates(window), "date", "left_semi")
+    base_values = values.where("is_baseline")
     edges = exact_percentiles(base_values, keys, "value", probs, names) \
         .select("_g", F.array(*[F.col(n) for n in names]).alias("_edges"))
-    keyed = values.select(group_key(keys).alias("_g"), "date", "value")
+    keyed = values.select(group_key(keys).alias("_g"), "date", "value", "is_baseline")
     binned = keyed.join(edges, "_g").select(
-        "_g", "date", F.size(F.filter("_edges", lambda e: e <= F.col("value"))).cast("int").alias("bin"))
-    per_day = binned.groupBy("_g", "date", "bin").agg(F.count(F.lit(1)).alias("n"))
-    per_base = (per_day.join(baseline_dates(window), "date", "left_semi")
+        "_g", "date", "value", "is_baseline", F.size(F.filter("_edges", lambda e: e <= F.col("value"))).cast("int").alias("bin"))
+    per_day = binned.groupBy("_g", "date", "bin").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sum"),
+                                                      F.first("is_baseline").alias("is_baseline"))
+    per_base = (per_day.where("is_baseline")
                 .groupBy("_g", "bin").agg(F.sum("n").alias("n_base")))
     all_bins = F.explode(F.sequence(F.lit(0), F.lit(N_BINS - 1))).alias("bin")
     share_floor = F.lit(SHARE_FLOOR)
@@ -347,7 +377,7 @@ def grouped_psi(values: DataFrame, window: DataFrame, keys: Sequence[str]) -> Da
     day = (day_grid.join(per_day, ["_g", "date", "bin"], "left")
            .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long")))
     day_total = F.sum("n").over(Window.partitionBy("_g", "date"))
-    day = day.select("_g", "date", "bin", "n", day_total.alias("n_day"),
+    day = day.select("_g", "date", "bin", "n", "sum", day_total.alias("n_day"),
                      F.greatest(F.col("n") / F.greatest(day_total, F.lit(1)), share_floor).alias("a"))
     base_grid = per_base.select("_g").distinct().select("_g", all_bins)
     base = base_grid.join(per_base, ["_g", "bin"], "left").withColumn("n_base", F.coalesce(F.col("n_base"), F.lit(0)))
@@ -356,10 +386,29 @@ def grouped_psi(values: DataFrame, window: DataFrame, keys: Sequence[str]) -> Da
                        .alias("e"))
     ratio = F.log(F.col("a") / F.col("e"))
     out = (day.join(base, ["_g", "bin"])
-           .groupBy("_g", "date").agg(F.max("n_day").alias("n"),
+           .groupBy("_g", "date").agg(F.max("n_day").alias("n"), (F.sum("sum") / F.max("n_day")).alias("mean"),
                                       F.sum((F.col("a") - F.col("e")) * ratio).alias("psi"),
                                       F.sum(F.col("a") * ratio).alias("kl")))
-    return out.select(*[F.col(f"_g.{k}").alias(k) for k in keys], "date", "n", "psi", "kl")
+    return out.select(*[F.col(f"_g.{k}").alias(k) for k in keys], "date", "n", "mean", "psi", "kl")
+
+
+def grouped_timeline(scores: DataFrame, keys: Sequence[str], alert: float = ALERT_LEVEL, watch: float = WATCH_LEVEL,
+                     baseline_frac: float = BASELINE_FRAC) -> DataFrame:
+    """What ``drift_timeline`` says of every group of ``keys``, from the group's own rows alone.
+
+    ``scores`` has the ``keys``, ``date`` and ``score``.  A group's baseline is the
+    earliest part of the dates on which it has rows, so a group that starts late is
+    held against its own first days.  A null key is a group of its own.
+    """
+    values = scores.where(F.col("date").isNotNull()).select(*keys, "date", rounded(F.col("score")).alias("value"))
+    days = values.select(group_key(keys).alias("_own"), F.col("date").alias("_day")).distinct()
+    size = F.greatest(F.lit(2), F.floor(F.count(F.lit(1)).over(Window.partitionBy("_own")) * F.lit(float(baseline_frac))))
+    days = stage(days.select("_own", "_day", (F.row_number().over(Window.partitionBy("_own").orderBy("_day")) <= size)
+                             .alias("is_baseline")), "group-baselines")
+    marked = values.join(days, (group_key(keys) == F.col("_own")) & (F.col("date") == F.col("_day")))
+    out = grouped_psi(marked.select(*keys, "date", "value", "is_baseline"), keys)
+    return out.select(*keys, "date", "n", F.col("mean").alias("score_mean"), "psi", "kl", (F.col("psi") >= alert).alias("alert"),
+                      ((F.col("psi") >= watch) & (F.col("psi") < alert)).alias("watch"))
 
 
 def psi_from_shares(expected: Sequence[float], actual: Sequence[float]) -> float:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracewise.sources.staging import stage
+
 SCORE_DECIMALS = 9
 # Number of score ranges the running sums are split into.
 SCORE_RANGES = 256
@@ -149,6 +151,26 @@ def average_precision(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return auc_and_ap(counts, keys).select(*keys, "ap")
 
 
+def quality_by_segment(scored: DataFrame, scorers: dict[str, str], dimensions: Sequence[str], label: str = "label") -> DataFrame:
+    """Quality of each scorer over all rows and over the rows of every value of every dimension.
+
+    ``scorers`` maps a scorer's name to its score column.  A scorer has one threshold,
+    the one with the best F1 over all rows.  Segments are counted per distinct score
+    and travel as one struct, so a null value is a segment like any other.
+    """
+    parts = [("all", F.lit(None).cast("string")), *((d, F.col(d).cast("string")) for d in dimensions)]
+    rows = F.explode(F.array(*(F.struct(F.lit(name).alias("scorer"), F.lit(d).alias("dimension"), value.alias("value"), F.col(column).alias("score"))
+                               for name, column in scorers.items() for d, value in parts))).alias("s")
+    segment = F.struct("s.scorer", "s.dimension", "s.value").alias("segment")
+    counts = stage(score_counts(scored.select(F.col(label).alias("label"), rows).select("label", segment, "s.score"), keys=["segment"]), "segment-counts")
+    whole = counts.where("segment.dimension = 'all'").select(F.col("segment.scorer").alias("scorer"), "t", "pos", "neg")
+    thresholds = best_f1_threshold(whole, ["scorer"]).select("scorer", "threshold")
+    thresholds = counts.select("segment", F.col("segment.scorer").alias("scorer")).distinct().join(thresholds, "scorer")
+    found = threshold_metrics(counts, thresholds, ["segment"]).join(auc_and_ap(counts, ["segment"]), "segment")
+    return found.select("segment.*", (F.col("positives") + F.col("negatives")).alias("n"), "positives", "threshold",
+                        "precision", "recall", "f1", "auc", "ap")
+
+
 def score_histogram(scored: DataFrame, score: str = "probability", label: str = "label",
                     bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Density per class in equal bins on [0, 1]; every bin of a present class appears."""

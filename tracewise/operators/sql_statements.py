@@ -525,3 +525,15 @@ SELECT month, tenant, coalesce(sum(invoiced), 0) AS invoiced_usd, coalesce(sum(o
   round(coalesce(sum(owed), 0) - coalesce(sum(invoiced), 0), 9) AS adjustment_usd, count(*) FILTER (changed) AS changed_traces
 FROM sides GROUP BY month, tenant
 """
+
+MODEL_SWITCH_WHATIF_SQL = over_conformed("""
+, rates AS (SELECT model, topic, avg(is_hallucination::INT) AS rate FROM c GROUP BY model, topic)
+SELECT c.tenant, c.model, o.model AS other_model, count(*) AS traces,
+  sum(prompt_tokens / 1e6 * p.price_in + completion_tokens / 1e6 * p.price_out) AS cost_usd,
+  sum(prompt_tokens / 1e6 * o.price_in + completion_tokens / 1e6 * o.price_out) AS other_cost_usd,
+  avg(r.rate) AS halluc_rate, CASE WHEN count(*) = count(s.rate) THEN avg(s.rate) END AS other_halluc_rate
+FROM c JOIN model_prices p ON c.model = p.model JOIN model_prices o ON c.model <> o.model
+LEFT JOIN rates r ON r.model = c.model AND r.topic IS NOT DISTINCT FROM c.topic
+LEFT JOIN rates s ON s.model = o.model AND s.topic IS NOT DISTINCT FROM c.topic
+GROUP BY c.tenant, c.model, o.model
+""")

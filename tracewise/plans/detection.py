@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewise.functions.hashing import seed_tag, uniform01
-from tracewise.operators import backtest
+from tracewise.operators import backtest, calibration
 from tracewise.operators import detector as H
 from tracewise.operators import metrics as M
 from tracewise.operators import sampling as P
@@ -269,6 +269,31 @@ def detector_report_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED
     return detector_report_of(fit_detector(spark, detector_rows_of(spark, root), seed), seed)
 
 
+def detector_by_segment_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Held-out quality of classifier and heuristic, overall and per model, topic and regime.
+
+    Each scorer keeps the one threshold that is best over all test rows.
+    """
+    run = fit_detector(spark, detector_rows_of(spark, root), seed)
+    test = run.scored.where(F.col("split") == "test").join(
+        conformed_snapshot(spark, root).select("trace_id", "model", "topic", "regime"), "trace_id")
+    return M.quality_by_segment(test, {"classifier": "probability", "heuristic": "heuristic"}, ["model", "topic", "regime"])
+
+
+def calibrate_detector_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Score and calibrated probability of every detector row; the calibration is kept beside the detector."""
+    run = fit_detector(spark, detector_rows_of(spark, root), seed)
+    rows = write_table(run.scored.select("trace_id", "split", F.col("label").alias("is_hallucination"),
+                                         F.round("probability", M.SCORE_DECIMALS).alias("probability")), f"{run.folder}/scores")
+    write_table(calibration.fit_calibration(rows.where(F.col("split") == "train")), f"{run.folder}/calibration")
+    return calibrated_with_saved(spark, run.folder, rows)
+
+
+def calibrated_with_saved(spark: SparkSession, folder: str, scored: DataFrame) -> DataFrame:
+    """``scored`` rows, new ones too, with the calibration saved beside the detector in ``folder``."""
+    return calibration.calibrate(scored, spark.read.parquet(f"{folder}/calibration"))
+
+
 def eval_sample_job(spark: SparkSession, root: str, n: int = 200_000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Seeded fixed-size sample of ok traces."""
     return P.eval_sample(conformed_snapshot(spark, root), n, seed)

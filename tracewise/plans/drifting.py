@@ -104,7 +104,8 @@ def latency_psi_by_model_job(spark: SparkSession, root: str, column: str = "late
     """
     conformed = conformed_snapshot(spark, root)
     values = conformed.where(F.col(column).isNotNull()).select("model", "date", D.rounded(F.col(column)).alias("value"))
-    return D.grouped_psi(values, D.baseline_window(conformed), ["model"]).orderBy("model", "date")
+    marked = values.join(F.broadcast(D.baseline_window(conformed)), "date")
+    return D.grouped_psi(marked, ["model"]).drop("mean").orderBy("model", "date")
 
 
 def drift_timeline_job(spark: SparkSession, root: str, per_day: int | None = None,
@@ -120,6 +121,16 @@ def prompt_drift_timeline_job(spark: SparkSession, root: str, per_day: int | Non
     return drift_timeline_job(spark, root, per_day, "prompt", seed)
 
 
+def tenant_drift_timeline_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily response drift of every tenant against that tenant's own first days.
+
+    One text model serves the whole fleet, so the scores of tenants compare.
+    """
+    scores = drift_score_job(spark, root)
+    tenants = conformed_snapshot(spark, root).select("trace_id", "tenant")
+    return D.grouped_timeline(scores.join(tenants, "trace_id"), ["tenant"])
+
+
 def drift_summary_job(spark: SparkSession, root: str, per_day: int | None = None,
                       seed: int = DEFAULT_SEED) -> DataFrame:
     """Alert days, first alert and baseline days of the response drift timeline."""

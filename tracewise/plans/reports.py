@@ -194,6 +194,11 @@ def chargeback_restatement_job(spark: SparkSession, root: str) -> DataFrame:
     return billing.chargeback_restatement(tables.read_traces(spark, root), tables.read_resends(spark, root))
 
 
+def model_switch_whatif_job(spark: SparkSession, root: str) -> DataFrame:
+    """What every tenant's traffic on one model would cost on the others, and how often it would fail there."""
+    return billing.model_switch_whatif(conformed(spark, root), tables.read_prices(spark, root))
+
+
 def peak_concurrency_job(spark: SparkSession, root: str) -> DataFrame:
     """Most calls in flight at once, per day, for each model and the fleet."""
     return concurrency.peak_concurrency(conformed_snapshot(spark, root))
