@@ -3,7 +3,7 @@
 The pipeline, all on Spark:
 
 * terms of a text are its word tokens and adjacent token pairs, hashed into
-  2^18 buckets and counted per (trace, bucket), combined map-side first;
+  2^18 buckets and counted within the trace's row;
 * IDF is fitted on the baseline days, ``ln((1 + N) / (1 + df)) + 1``, and
   applied to every trace; weights have unit length per trace;
 * the right singular vectors of the baseline weight matrix come from block
@@ -26,13 +26,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewise.functions.stats import exact_percentiles, group_key
-from tracewise.functions.text import N_BUCKETS, term_bucket, unigrams_and_bigrams, word_tokens
+from tracewise.functions.text import N_BUCKETS
+from tracewise.operators.term_rows import cells_of, packed_ngrams, projected, weighted
 from tracewise.sources.staging import Scratch, stage
 
 BASELINE_FRAC = 0.4
@@ -70,15 +71,14 @@ def baseline_dates(window: DataFrame) -> DataFrame:
 # Terms and TF-IDF ---------------------------------------------------------------
 
 def hashed_ngrams(texts: DataFrame, text_col: str = "response") -> DataFrame:
-    """(trace_id, bucket, count) of a text's unigrams and bigrams.
+    """(trace_id, bucket, count) of a text's unigrams and bigrams; ``texts`` has one row per trace."""
+    return _unpacked(packed_ngrams(texts, text_col, "trace_id"), "counts", "count")
 
-    Terms are exploded and counted per (trace, bucket); the partial
-    aggregation combines a trace's repeats map-side, before the shuffle.
-    """
-    terms = unigrams_and_bigrams(word_tokens(F.col(text_col)))
-    return (texts.select("trace_id", F.explode(terms).alias("_t"))
-            .groupBy("trace_id", term_bucket(F.col("_t"), N_BUCKETS).alias("bucket"))
-            .agg(F.count(F.lit(1)).alias("count")))
+
+def _unpacked(packed: DataFrame, values: str, name: str) -> DataFrame:
+    """One row per trace and bucket of packed rows."""
+    return (packed.select("trace_id", F.explode(F.arrays_zip("buckets", values)).alias("_cell"))
+            .select("trace_id", F.col("_cell.buckets").alias("bucket"), F.col(f"_cell.{values}").alias(name)))
 
 
 def baseline_count(traces: DataFrame, window: DataFrame) -> int:
@@ -86,38 +86,30 @@ def baseline_count(traces: DataFrame, window: DataFrame) -> int:
     return traces.join(baseline_dates(window), "date", "left_semi").count()
 
 
-def fit_idf(ngrams: DataFrame, traces: DataFrame, window: DataFrame, n_baseline: int | None = None) -> DataFrame:
-    """(bucket, idf) fitted on baseline traces; at most 2^18 rows."""
-    n = baseline_count(traces, window) if n_baseline is None else n_baseline
-    base_ids = traces.join(baseline_dates(window), "date", "left_semi").select("trace_id")
-    df = ngrams.join(base_ids, "trace_id", "left_semi").groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
-    return df.select("bucket", (F.log(F.lit(1.0 + n) / (1 + F.col("df"))) + 1).alias("idf"))
+def fit_idf(packed: DataFrame, window: DataFrame, n_baseline: int) -> DataFrame:
+    """(bucket, idf) fitted on the baseline rows of ``packed``, which has dates; at most 2^18 rows."""
+    base = packed.join(baseline_dates(window), "date", "left_semi")
+    df = base.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
+    return df.select("bucket", (F.log(F.lit(1.0 + n_baseline) / (1 + F.col("df"))) + 1).alias("idf"))
 
 
-def apply_idf(ngrams: DataFrame, idf: DataFrame, n_baseline: int) -> DataFrame:
-    """(trace_id, bucket, weight): count * idf, unit length per trace.
+def idf_array(idf: DataFrame, n_baseline: int) -> np.ndarray:
+    """IDF of every bucket as an array; buckets unseen in the baseline get df = 0."""
+    return _bucket_array(idf, "idf", math.log(1.0 + n_baseline) + 1.0)
 
-    Buckets unseen in the baseline get df = 0.  The IDF table has at most 2^18
-    rows, a proven bound, and is broadcast.
-    """
-    unseen = math.log(1.0 + n_baseline) + 1.0
-    w = (ngrams.join(F.broadcast(idf), "bucket", "left")
-         .withColumn("_raw", F.col("count") * F.coalesce(F.col("idf"), F.lit(unseen))))
-    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy("trace_id")))
-    return w.select("trace_id", "bucket", (F.col("_raw") / norm).alias("weight"))
 
+def _bucket_array(table: DataFrame, value: str, default: float = 0.0) -> np.ndarray:
+    """A column of a table with at most one row per bucket, as an array over all 2^18 buckets."""
+    rows, out = table.select("bucket", value).toPandas(), np.full(N_BUCKETS, default)
+    out[rows["bucket"].to_numpy(np.int64)] = rows[value].to_numpy(np.float64)
+    return out
 
-def tfidf(ngrams: DataFrame, traces: DataFrame, window: DataFrame) -> DataFrame:
-    """TF-IDF weights of every trace with IDF fitted on the baseline."""
-    n = baseline_count(traces, window)
-    return apply_idf(ngrams, fit_idf(ngrams, traces, window, n), n)
 
-
-def packed_rows(weights: DataFrame) -> DataFrame:
-    """One row per trace: its buckets and weights as two aligned arrays."""
-    return (weights.groupBy("trace_id")
-            .agg(F.sort_array(F.collect_list(F.struct("bucket", "weight"))).alias("_e"))
-            .select("trace_id", F.col("_e.bucket").alias("buckets"), F.col("_e.weight").alias("weights")))
+def tfidf(texts: DataFrame, window: DataFrame, text_col: str = "response") -> DataFrame:
+    """(trace_id, bucket, weight): count * idf, unit length per trace, with IDF fitted on the baseline."""
+    packed = packed_ngrams(texts, text_col, "trace_id", "date")
+    n = baseline_count(texts, window)
+    return _unpacked(weighted(packed, idf_array(fit_idf(packed, window, n), n)), "weights", "weight")
 
 
 # Singular vectors by block Lanczos iteration --------------------------------------
@@ -139,20 +131,18 @@ def _gram_partials(bc_vocab, bc_block):
     """
     def step(batches):
         vocab, v = bc_vocab.value, bc_block.value
-        k = v.shape[1]
-        w_acc = np.zeros((v.shape[0], k))
-        for pdf in batches:
-            lens = pdf["buckets"].map(len).to_numpy()
-            if lens.sum() == 0:
-                continue
-            b = np.searchsorted(vocab, np.concatenate(pdf["buckets"].to_numpy()).astype(np.int64))
-            x = np.concatenate(pdf["weights"].to_numpy()).astype(np.float64)
-            row = np.repeat(np.arange(len(pdf)), lens)
-            for j in range(k):
-                s = np.bincount(row, weights=x * v[b, j], minlength=len(pdf))
-                w_acc[:, j] += np.bincount(b, weights=x * s[row], minlength=v.shape[0])
-        touched = np.nonzero(np.any(w_acc != 0.0, axis=1))[0]
-        yield pd.DataFrame({"pos": touched.astype(np.int64), "vec": list(w_acc[touched])})
+        share = np.zeros(v.shape)
+        for batch in batches:
+            row, bucket, x = cells_of(batch, "weights")
+            b = np.searchsorted(vocab, bucket)
+            for j in range(v.shape[1]):
+                s = np.bincount(row, x * v[b, j], batch.num_rows)
+                share[:, j] += np.bincount(b, x * s[row], len(vocab))
+        touched = np.flatnonzero(np.any(share != 0.0, axis=1))
+        for part in np.array_split(touched, len(touched) // 10_000 + 1):
+            ends = pa.array(np.arange(len(part) + 1) * v.shape[1], pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.ListArray.from_arrays(ends, pa.array(share[part].ravel()))],
+                                             names=["pos", "vec"])
     return step
 
 
@@ -172,20 +162,16 @@ def top_singular_vectors(packed: DataFrame, k: int = 8, extra: int = 8, tol: flo
     spark = packed.sparkSession
     with Scratch(spark, "singular-vectors") as scratch:
         packed = scratch.stage(packed.select("buckets", "weights"), "packed")
-        # Every round reads the matrix, in at most MATRIX_PARTS tasks, so the partial
-        # results of a round do not grow with the input.  It is kept in executor memory
-        # (spilling to disk) for the duration, backed by the staged table.
-        packed = packed.coalesce(MATRIX_PARTS).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            vocab = np.array(sorted(r[0] for r in packed.select(F.explode("buckets").alias("b")).distinct().collect()),
-                             dtype=np.int64)
-            if len(vocab) == 0:
-                return Basis(np.zeros((n_buckets, k)), np.zeros(k), 0)
-            start = np.random.default_rng(20240101).standard_normal((len(vocab), min(k + extra, len(vocab))))
-            start[:, 0] = 1.0
-            theta, found, rounds = block_lanczos(_gram_product(packed, vocab), start, k, tol, max_rounds)
-        finally:
-            packed.unpersist()
+        # Every task of a round sends a result as long as the vocabulary, so there are
+        # only as many tasks as can run at once, however large the matrix is.
+        packed = packed.coalesce(min(MATRIX_PARTS, spark.sparkContext.defaultParallelism))
+        vocab = np.array(sorted(r[0] for r in packed.select(F.explode("buckets").alias("b")).distinct().collect()),
+                         dtype=np.int64)
+        if len(vocab) == 0:
+            return Basis(np.zeros((n_buckets, k)), np.zeros(k), 0)
+        start = np.random.default_rng(20240101).standard_normal((len(vocab), min(k + extra, len(vocab))))
+        start[:, 0] = 1.0
+        theta, found, rounds = block_lanczos(_gram_product(packed, vocab), start, k, tol, max_rounds)
     vectors, values = np.zeros((n_buckets, k)), np.zeros(k)
     largest = found[np.argmax(np.abs(found), axis=0), np.arange(found.shape[1])]
     vectors[vocab, :found.shape[1]] = found * np.where(largest < 0, -1.0, 1.0)
@@ -200,7 +186,7 @@ def _gram_product(packed: DataFrame, vocab: np.ndarray) -> Callable[[np.ndarray]
 
     def product(block: np.ndarray) -> np.ndarray:
         bc = context.broadcast(block)
-        part = packed.mapInPandas(_gram_partials(bc_vocab, bc), "pos long, vec array<double>")
+        part = packed.mapInArrow(_gram_partials(bc_vocab, bc), "pos long, vec array<double>")
         total = (part.groupBy("pos").agg(F.array(*[F.sum(F.col("vec")[j]) for j in range(block.shape[1])]).alias("vec"))
                  .toPandas())
         bc.unpersist()
@@ -269,18 +255,13 @@ def basis_frame(spark, basis: Basis, components: int | None = None) -> DataFrame
     return spark.createDataFrame(pdf, "bucket int, component int, value double")
 
 
-def project(weights: DataFrame, traces: DataFrame, loadings: DataFrame, components: int) -> DataFrame:
-    """(trace_id, component, value) = weights dotted with each loading vector.
+def project(packed: DataFrame, idf: np.ndarray, basis: Basis) -> DataFrame:
+    """(trace_id, component, value) = weights of packed counts dotted with each vector of the basis.
 
-    Traces without terms get 0.  ``loadings`` has at most 2^18 rows per
-    component, a proven bound, and is broadcast.
+    Traces without terms get 0.
     """
-    dots = (weights.join(F.broadcast(loadings), "bucket")
-            .groupBy("trace_id", "component").agg(F.sum(F.col("weight") * F.col("value")).alias("value")))
-    grid = traces.select("trace_id").crossJoin(
-        F.broadcast(traces.sparkSession.range(components).select(F.col("id").cast("int").alias("component"))))
-    return (grid.join(dots, ["trace_id", "component"], "left")
-            .select("trace_id", "component", F.coalesce(F.col("value"), F.lit(0.0)).alias("value")))
+    return (projected(packed, idf, basis.vectors)
+            .select("trace_id", F.posexplode("values").alias("component", "value")))
 
 
 # Bins, shares, PSI and KL --------------------------------------------------------
@@ -436,19 +417,25 @@ def text_scores(traces: DataFrame, text_col: str, baseline_frac: float = BASELIN
     spark = traces.sparkSession
     window = stage(baseline_window(traces, baseline_frac), "baseline-window")
     with Scratch(spark, "text-drift") as scratch:
-        grams = scratch.stage(hashed_ngrams(traces, text_col), "ngrams")
-        weights = scratch.stage(tfidf(grams, traces, window), "tfidf")
-        base_w = weights.join(traces.join(baseline_dates(window), "date", "left_semi").select("trace_id"),
-                              "trace_id", "left_semi")
-        basis = top_singular_vectors(packed_rows(base_w), k=1, extra=7)
-        lead = basis_frame(spark, basis, 1).select("bucket", "value")
-        dots = (weights.join(F.broadcast(lead), "bucket").groupBy("trace_id")
-                .agg(F.sum(F.col("weight") * F.col("value")).alias("_s")))
-        scores = (traces.select("trace_id", "date").join(dots, "trace_id", "left")
-                  .select("trace_id", "date", F.coalesce(F.col("_s"), F.lit(0.0)).alias("score")))
+        packed = scratch.stage(packed_ngrams(traces, text_col, "trace_id", "date"), "ngrams")
+        _, _, basis, scores = _fit_text_model(packed, window)
         return stage(scores, "drift-scores"), window, basis
 
 
+def _fit_text_model(packed: DataFrame, window: DataFrame, k: int = 1, extra: int = 7) -> tuple[int, DataFrame, Basis, DataFrame]:
+    """N, the stored IDF table and the basis fitted on the baseline, and (trace_id, date, score) of all packed rows."""
+    n = baseline_count(packed, window)
+    table = stage(fit_idf(packed, window, n), "idf")
+    idf = idf_array(table, n)
+    basis = top_singular_vectors(weighted(packed.join(baseline_dates(window), "date", "left_semi").select("buckets", "counts"), idf), k, extra)
+    return n, table, basis, _scores(packed, idf, basis.vectors[:, :1])
+
+
+def _scores(packed: DataFrame, idf: np.ndarray, leading: np.ndarray) -> DataFrame:
+    """(trace_id, date, score): projection of packed rows on the leading vector; 0 without terms."""
+    return projected(packed, idf, leading).select("trace_id", "date", F.col("values")[0].alias("score"))
+
+
 def drift_timeline(scores: DataFrame, window: DataFrame, alert: float = ALERT_LEVEL,
                    watch: float = WATCH_LEVEL) -> DataFrame:
     """Per date: n, mean score, PSI, KL and the alert and watch flags."""
@@ -497,14 +484,10 @@ def fit_frozen_text_model(conformed: DataFrame, text_col: str = "response",
     traces = conformed.select("trace_id", "date", F.col(text_col))
     with Scratch(spark, "frozen-model") as scratch:
         window = scratch.stage(baseline_window(traces, baseline_frac), "baseline-window")
-        grams = scratch.stage(hashed_ngrams(traces, text_col), "ngrams")
-        n = baseline_count(traces, window)
-        idf = stage(fit_idf(grams, traces, window, n), "idf")
-        weights = scratch.stage(apply_idf(grams, idf, n), "tfidf")
-        base_ids = traces.join(baseline_dates(window), "date", "left_semi").select("trace_id")
-        basis = top_singular_vectors(packed_rows(weights.join(base_ids, "trace_id", "left_semi")), k=1, extra=7)
+        packed = scratch.stage(packed_ngrams(traces, text_col, "trace_id", "date"), "ngrams")
+        n, idf, basis, scores = _fit_text_model(packed, window)
         leading = stage(basis_frame(spark, basis, 1).select("bucket", "value"), "leading-vector")
-        scores = scratch.stage(_scores_from_weights(traces, weights, leading), "drift-scores")
+        scores = scratch.stage(scores.select("date", rounded(F.col("score")).alias("value")), "drift-scores")
         inner = bin_edges(scores, window)
         dist = binned_distribution(scores, window, inner).where(F.col("window") == "baseline")
         shares = [r["share"] for r in dist.orderBy("bin").collect()]
@@ -532,19 +515,11 @@ def load_frozen_model(spark, folder: str) -> FrozenTextModel | None:
                            spark.read.parquet(f"{folder}/leading"), list(row["inner_edges"]), list(row["baseline_shares"]))
 
 
-def _scores_from_weights(traces: DataFrame, weights: DataFrame, leading: DataFrame) -> DataFrame:
-    """(date, value): rounded projection on the leading vector; 0 without terms."""
-    dots = (weights.join(F.broadcast(leading), "bucket").groupBy("trace_id")
-            .agg(F.sum(F.col("weight") * F.col("value")).alias("_s")))
-    return (traces.select("trace_id", "date").join(dots, "trace_id", "left")
-            .select("trace_id", "date", rounded(F.coalesce(F.col("_s"), F.lit(0.0))).alias("value")))
-
-
 def frozen_scores(rows: DataFrame, state: FrozenTextModel) -> DataFrame:
     """(trace_id, date, value) of new traces under the frozen baseline model."""
-    grams = hashed_ngrams(rows, state.text_col)
-    weights = apply_idf(grams, state.idf, state.n_baseline)
-    return _scores_from_weights(rows, weights, state.leading)
+    packed = packed_ngrams(rows, state.text_col, "trace_id", "date")
+    scores = _scores(packed, idf_array(state.idf, state.n_baseline), _bucket_array(state.leading, "value")[:, None])
+    return scores.select("trace_id", "date", rounded(F.col("score")).alias("value"))
 
 
 def frozen_day_counts(rows: DataFrame, state: FrozenTextModel) -> DataFrame:

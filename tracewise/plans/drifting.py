@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tracewise.operators import drift as D
 from tracewise.operators import drift_terms
 from tracewise.operators import sampling as P
+from tracewise.operators.term_rows import packed_ngrams, weighted
 from tracewise.plans.snapshot import conformed_snapshot
 from tracewise.sources.staging import stage
 
@@ -42,18 +43,18 @@ def hashed_ngrams_job(spark: SparkSession, root: str) -> DataFrame:
 def tfidf_job(spark: SparkSession, root: str) -> DataFrame:
     """Baseline-fitted TF-IDF weights of every response."""
     t = text_traces(spark, root)
-    window = D.baseline_window(t)
-    return D.tfidf(D.hashed_ngrams(t), t, window)
+    return D.tfidf(t, D.baseline_window(t))
 
 
 def svd_embedding_job(spark: SparkSession, root: str, components: int = 8) -> DataFrame:
     """Eight-dimensional embedding of every response from the baseline's top singular vectors."""
     t = text_traces(spark, root)
     window = stage(D.baseline_window(t), "baseline-window")
-    weights = stage(D.tfidf(D.hashed_ngrams(t), t, window), "tfidf")
-    base_ids = t.join(D.baseline_dates(window), "date", "left_semi").select("trace_id")
-    basis = D.top_singular_vectors(D.packed_rows(weights.join(base_ids, "trace_id", "left_semi")), k=components)
-    return D.project(weights, t, D.basis_frame(spark, basis), components)
+    packed = stage(packed_ngrams(t, "response", "trace_id", "date"), "ngrams")
+    n = D.baseline_count(packed, window)
+    idf = D.idf_array(D.fit_idf(packed, window, n), n)
+    baseline = packed.join(D.baseline_dates(window), "date", "left_semi").select("buckets", "counts")
+    return D.project(packed, idf, D.top_singular_vectors(weighted(baseline, idf), k=components))
 
 
 def drift_score_job(spark: SparkSession, root: str) -> DataFrame:
