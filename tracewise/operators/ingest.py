@@ -25,12 +25,12 @@ CUTOVER_OFFSET_DAYS = 40
 def latest_delivery(df: DataFrame, key: str = "trace_id", version: str = VERSION_COLUMN) -> DataFrame:
     """Keep the delivery with the greatest version per key.
 
-    One shuffle on the key; Spark inserts a partial per-partition limit before
-    the exchange, so repeats are dropped map-side.  The trace id is a random
-    63-bit value, so no key is hot.
+    One shuffle on the key, before anything is sorted: left to itself, Spark would
+    first sort whole input files by key, texts and all, to drop the few repeats in
+    them, and spill.  The trace id is a random 63-bit value, so no key is hot.
     """
     w = Window.partitionBy(key).orderBy(F.col(version).desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return df.repartition(key).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def dedup_traces(raw: DataFrame) -> DataFrame:
