@@ -108,3 +108,29 @@ def test_exported_text_and_types_come_back(spark, tmp_path):
     loaded = headline.load_results(spark, str(tmp_path))
     for name, frame in results.items():
         assert loaded[name].schema == frame.schema and set(loaded[name].collect()) == set(frame.collect())
+
+
+def test_new_traces_are_merged_without_joining_their_texts(spark, table, monkeypatch):
+    joined, stage = [], T.Scratch.stage
+
+    def watched(self, df, name):
+        plan = df._jdf.queryExecution().analyzed().toString()
+        if "response" in df.columns and "Join" in plan and any("-updates/" in f for f in df.inputFiles()):
+            joined.append(name)
+        return stage(self, df, name)
+
+    monkeypatch.setattr(T.Scratch, "stage", watched)
+    new = delivered(spark, 4, 0, 1).union(delivered(spark, 5, 4, 1))
+    assert len(T.merge_into(spark, table, conformed(new))) == 2 and joined == []
+    assert {r.trace_id for r in T.read_trace_table(spark, table).collect()} == {1, 2, 3, 4, 5}
+
+
+@pytest.mark.parametrize("fresh", [(1, 2, 3), (1, 2), (3,), ()])
+def test_only_newer_deliveries_replace_stored_ones(spark, table, fresh):
+    """Deliveries of all, most, few or none of the stored traces are newer; one without an id never gets in."""
+    updates = delivered(spark, None, 0, 9, topic="late")
+    for i in (1, 2, 3):
+        updates = updates.union(delivered(spark, i, i - 1, 9 if i in fresh else 0, topic="late"))
+    T.merge_into(spark, table, conformed(updates))
+    assert sorted((r.trace_id, r.topic) for r in T.read_trace_table(spark, table).collect()) == \
+        [(i, "late" if i in fresh else "x") for i in (1, 2, 3)]

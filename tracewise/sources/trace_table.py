@@ -176,6 +176,24 @@ def stored_versions(current: DataFrame, updates: DataFrame, prefer_updates: bool
     return both.where(newer | (tie & F.lit(prefer_updates))).select("trace_id", "old_date", tie.alias("tie"))
 
 
+def _rows_of_winners(scratch: Scratch, updates: DataFrame, winners: DataFrame) -> DataFrame:
+    """The rows of the staged ``updates`` whose ids are among ``winners``, staged as well.
+
+    Mostly nearly all updates win.  The few that lose are then the shorter list, which
+    Spark can send to every task, so rows with their texts need no shuffle.  If none
+    loses, the updates themselves are the answer.
+    """
+    lost = scratch.stage(updates.select("trace_id").join(winners, "trace_id", "left_anti"), "lost")
+    n_lost = lost.count()
+    if n_lost == 0:
+        return updates
+    if n_lost < winners.count():
+        won = updates.where("trace_id is not null").join(lost, "trace_id", "left_anti")
+    else:
+        won = updates.join(winners.select("trace_id"), "trace_id", "left_semi")
+    return scratch.stage(won, "won")
+
+
 def merge_into(spark: SparkSession, path: str, updates: DataFrame, prefer_updates: bool = True,
                before_write: Callable[[list], None] | None = None, index: Places | None = None) -> list:
     """Merge conformed rows (with ``ingested_at``) by ``trace_id``; return changed days.
@@ -201,7 +219,7 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, prefer_update
             differs = upd.select("trace_id", _signature().alias("_row")).join(old, "trace_id").where("_row != _old_row")
             winners = winners.union(differs.select("trace_id", "old_date"))
         winners = scratch.stage(winners, "winners")
-        win_rows = upd.join(winners.select("trace_id"), "trace_id", "left_semi")
+        win_rows = _rows_of_winners(scratch, upd, winners)
         changed_days = scratch.stage(win_rows.select("date").union(winners.select("old_date").where("old_date is not null"))
                                      .distinct(), "days")
         days = sorted(r[0] for r in changed_days.collect())
@@ -210,7 +228,7 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, prefer_update
                 before_write(days)
             kept = (current.join(changed_days, "date", "left_semi")
                     .join(winners.select("trace_id"), "trace_id", "left_anti"))
-            rows = scratch.stage(win_rows.unionByName(kept), "rows")
+            rows = win_rows.unionByName(scratch.stage(kept, "kept"))  # the table cannot be read while it is written
             if index is not None:
                 index.note(win_rows.select("trace_id", "date"))
             overwrite_days(rows, path, days)
