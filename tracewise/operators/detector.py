@@ -23,58 +23,64 @@ FEATURES = ("groundedness", "hedge_count", "resp_len", "log_completion_tokens",
 # Weight of the hedge term in the rule score and the hedge count it saturates at.
 HEDGE_WEIGHT = 0.15
 HEDGE_CAP = 4
+# Most lexicon tokens that are written into an expression; a longer lexicon is joined.
+LEXICON_INLINE = 10_000
+
+
+def tokenised(texts: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` of every trace with its tokens in ``_prompt`` and ``_response``.
+
+    Columns made from these arrays cut a text into tokens once, however many they are.
+    """
+    return texts.select(*keep, whitespace_tokens(F.col("prompt")).alias("_prompt"),
+                        whitespace_tokens(F.col("response")).alias("_response"))
 
 
 def groundedness_column(prompt: Column, response: Column) -> Column:
-    """Jaccard overlap of distinct prompt and response tokens; 0 when both are empty."""
-    p = F.array_distinct(whitespace_tokens(prompt))
-    r = F.array_distinct(whitespace_tokens(response))
-    union = F.size(F.array_union(p, r))
-    return F.when(union == 0, F.lit(0.0)).otherwise(F.size(F.array_intersect(p, r)) / union)
+    """Jaccard overlap of the distinct tokens in two arrays; 0 when both are empty."""
+    shared, union = F.size(F.array_intersect(prompt, response)), F.size(F.array_union(prompt, response))
+    return F.coalesce(F.try_divide(shared, union), F.lit(0.0))
 
 
-def hedge_hits(texts: DataFrame, hedge_terms: DataFrame) -> DataFrame:
-    """(trace_id, hedge_count) of the responses that hold lexicon tokens, repeats included.
+def with_hedge_count(rows: DataFrame, hedge_terms: DataFrame, most_inline: int = LEXICON_INLINE) -> DataFrame:
+    """Add the number of lexicon tokens, repeats included, in the array ``_response`` of each trace.
 
-    Tokens are matched by a join, whose planner decides from the lexicon's size
-    whether to broadcast it; only matches are counted per trace.
+    A lexicon of up to ``most_inline`` tokens goes into the expression, so that no row
+    moves.  Tokens of a longer one are matched by a join and counted per trace.
     """
-    tokens = texts.select("trace_id", F.explode(whitespace_tokens(F.col("response"))).alias("token"))
-    return (tokens.join(hedge_terms.select("token").distinct(), "token")
+    lexicon = hedge_terms.select("token").where(F.col("token").isNotNull()).distinct()
+    words = [r["token"] for r in lexicon.limit(most_inline + 1).collect()]
+    if len(words) <= most_inline:
+        return rows.withColumn("hedge_count", F.size(F.filter("_response", lambda token: token.isin(words))))
+    hits = (rows.select("trace_id", F.explode("_response").alias("token")).join(lexicon, "token")
             .groupBy("trace_id").agg(F.count(F.lit(1)).cast("int").alias("hedge_count")))
-
-
-def with_hedge_count(rows: DataFrame, texts: DataFrame, hedge_terms: DataFrame) -> DataFrame:
-    """Add the hedge count of each trace's response in ``texts`` to ``rows``, which need not hold the text."""
-    return (rows.join(hedge_hits(texts, hedge_terms), "trace_id", "left")
-            .withColumn("hedge_count", F.coalesce(F.col("hedge_count"), F.lit(0))))
+    return rows.join(hits, "trace_id", "left").withColumn("hedge_count", F.coalesce(F.col("hedge_count"), F.lit(0)))
 
 
 def groundedness(conformed: DataFrame) -> DataFrame:
     """Per trace, prompt-response token overlap."""
-    return conformed.select("trace_id", groundedness_column(F.col("prompt"), F.col("response")).alias("groundedness"))
+    return tokenised(conformed, "trace_id").select(
+        "trace_id", groundedness_column(F.col("_prompt"), F.col("_response")).alias("groundedness"))
 
 
 def hedge_count(conformed: DataFrame, hedge_terms: DataFrame) -> DataFrame:
     """Per trace, hedge tokens in the response."""
-    return with_hedge_count(conformed.select("trace_id"), conformed, hedge_terms).select("trace_id", "hedge_count")
+    return with_hedge_count(tokenised(conformed, "trace_id"), hedge_terms).select("trace_id", "hedge_count")
 
 
 def detector_features(conformed: DataFrame, hedge_terms: DataFrame) -> DataFrame:
     """The six detector features and the label for every ok trace."""
-    ok = conformed.where(F.col("status") == "ok").select(
-        "trace_id", "prompt", "response", "prompt_tokens", "completion_tokens", "n_tool_calls", "is_hallucination")
-    rows = ok.select(
+    ok = tokenised(conformed.where(F.col("status") == "ok"),
+                   "trace_id", "prompt_tokens", "completion_tokens", "n_tool_calls", "is_hallucination")
+    return with_hedge_count(ok, hedge_terms).select(
         "trace_id",
-        groundedness_column(F.col("prompt"), F.col("response")).alias("groundedness"),
-        F.size(whitespace_tokens(F.col("response"))).cast("int").alias("resp_len"),
+        groundedness_column(F.col("_prompt"), F.col("_response")).alias("groundedness"),
+        "hedge_count",
+        F.size("_response").alias("resp_len"),
         F.log1p(F.col("completion_tokens")).alias("log_completion_tokens"),
         F.log1p(F.col("prompt_tokens")).alias("log_prompt_tokens"),
         F.col("n_tool_calls").cast("int").alias("n_tool_calls"),
         "is_hallucination")
-    return with_hedge_count(rows, ok, hedge_terms).select(
-        "trace_id", "groundedness", "hedge_count", "resp_len", "log_completion_tokens", "log_prompt_tokens",
-        "n_tool_calls", "is_hallucination")
 
 
 def detector_rows(features: DataFrame) -> DataFrame:
