@@ -151,7 +151,8 @@ def stratified_split_job(spark: SparkSession, root: str, test_size: float = TEST
 def standardize_features_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Z-scores of the detector features with training-split statistics."""
     folder = work_path(spark, "standardize")
-    split = write_table(P.stratified_split(detector_rows_of(spark, root), TEST_SIZE, seed), f"{folder}/split")
+    rows = write_table(detector_rows_of(spark, root), f"{folder}/features")  # the split reads them several times
+    split = write_table(P.stratified_split(rows, TEST_SIZE, seed), f"{folder}/split")
     std = H.fit_standardizer(split.where(F.col("split") == "train"))
     return H.standardize(split, std).select("trace_id", "split", *[f"z_{f}" for f in H.FEATURES])
 
