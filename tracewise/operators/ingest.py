@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewise.sources.schema import CONFORMED_COLUMNS, RAW_COLUMNS, VERSION_COLUMN
+from tracewise.sources.staging import stage
 
 # Latency recorded for a timed-out call, in milliseconds.
 TIMEOUT_LATENCY_MS = 30000.0
 # Default cutover: this many days after the earliest request day.
 CUTOVER_OFFSET_DAYS = 40
+# Most ids of repeatedly delivered traces that are sent to every task (16 MB).
+MOST_REPEATED_IDS = 2_000_000
 
 
 def latest_delivery(df: DataFrame, key: str = "trace_id", version: str = VERSION_COLUMN) -> DataFrame:
@@ -33,6 +36,23 @@ def latest_delivery(df: DataFrame, key: str = "trace_id", version: str = VERSION
     return df.repartition(key).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def latest_rows(df: DataFrame, most_repeated: int = MOST_REPEATED_IDS) -> DataFrame:
+    """The rows that ``latest_delivery`` keeps, where only traces delivered repeatedly are shuffled.
+
+    Nearly all traces are delivered once, and their rows with all their texts can stay
+    where they are.  The ids of the others are found first, from the ids alone, and
+    stored.  If there are more than ``most_repeated``, every row is shuffled.
+    """
+    repeated = stage(df.where("trace_id is not null").groupBy(F.col("trace_id").alias("_repeated")).count()
+                     .where("count > 1").select("_repeated"), "repeated-ids")
+    if repeated.count() > most_repeated:
+        return latest_delivery(df)
+    same = F.col("trace_id") == F.col("_repeated")
+    once = df.where("trace_id is not null").join(F.broadcast(repeated), same, "left_anti")
+    several = df.join(F.broadcast(repeated), same, "left_semi").unionByName(df.where("trace_id is null"))
+    return once.unionByName(latest_delivery(several))
+
+
 def dedup_traces(raw: DataFrame) -> DataFrame:
     """One row per trace_id from its latest delivery, stored columns unchanged."""
     return latest_delivery(raw.select(*RAW_COLUMNS))
@@ -123,6 +143,14 @@ def conform_traces(raw: DataFrame, cutover: date | str | None = None,
     return conform_deliveries(latest_delivery(raw.select(*RAW_COLUMNS)), cutover, keep_version, source=raw)
 
 
+def conform_for_storage(raw: DataFrame, cutover: date | str | None = None) -> DataFrame:
+    """What ``conform_traces`` gives with the delivery time, for tables that are written whole.
+
+    Looks for repeatedly delivered traces at once, so that the others need no shuffle.
+    """
+    return conform_deliveries(latest_rows(raw.select(*RAW_COLUMNS)), cutover, keep_version=True, source=raw)
+
+
 def default_cutover(first_day: date) -> date:
     """The cutover used when none is given."""
     return first_day + timedelta(days=CUTOVER_OFFSET_DAYS)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewise.operators.ingest import conform_traces
+from tracewise.operators.ingest import conform_for_storage
 from tracewise.session import configure, work_path
 from tracewise.sources.tables import read_traces
 from tracewise.sources.trace_table import read_trace_table, write_trace_table
@@ -34,6 +34,6 @@ def conformed_snapshot(spark: SparkSession, root: str, cutover=None, refresh: bo
     key = (spark.sparkContext.applicationId, str(root), str(cutover))
     if key not in _written or refresh:
         path = work_path(spark, "conformed")
-        write_trace_table(conform_traces(read_traces(spark, root), cutover, keep_version=True), path)
+        write_trace_table(conform_for_storage(read_traces(spark, root), cutover), path)
         register_snapshot(spark, root, path, cutover)
     return read_trace_table(spark, _written[key], with_version=with_version)

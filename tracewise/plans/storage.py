@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewise.operators import cube
-from tracewise.operators.ingest import conform_traces, default_cutover
+from tracewise.operators.ingest import conform_for_storage, conform_traces, default_cutover
 from tracewise.plans.snapshot import conformed_snapshot, register_snapshot
 from tracewise.session import configure, work_path
 from tracewise.sources import tables
@@ -48,7 +48,7 @@ def ingest_traces(spark: SparkSession, root: str, out: str | None = None, cutove
     own = out is None
     out = out or work_path(spark, "traces")
     cut = first_day_cutover(spark, root, cutover)
-    T.write_trace_table(conform_traces(tables.read_traces(spark, root), cut, keep_version=True), out)
+    T.write_trace_table(conform_for_storage(tables.read_traces(spark, root), cut), out)
     if cutover is None and own:
         register_snapshot(spark, root, out)
     return T.read_trace_table(spark, out)

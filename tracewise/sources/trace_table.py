@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracewise.operators.ingest import latest_delivery
+from tracewise.operators.ingest import latest_rows
 from tracewise.sources.schema import CONFORMED_COLUMNS, CONFORMED_SCHEMA, VERSION_COLUMN
 from tracewise.sources.staging import Scratch
 
@@ -207,7 +207,7 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, prefer_update
     merge finds the traces there instead of reading the ids of the whole table.
     """
     with Scratch(spark, "merge") as scratch:
-        upd = scratch.stage(latest_delivery(updates.select(*CONFORMED_COLUMNS, VERSION_COLUMN)), "updates")
+        upd = scratch.stage(latest_rows(updates.select(*CONFORMED_COLUMNS, VERSION_COLUMN)), "updates")
         current = read_trace_table(spark, path, with_version=True)
         found = scratch.stage(stored_versions(current if index is None else index.places(upd), upd, prefer_updates), "found")
         winners = found.where(~F.col("tie")).select("trace_id", "old_date")

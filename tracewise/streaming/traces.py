@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tracewise.operators.ingest import conform_deliveries, default_cutover, latest_delivery, regime_column
+from tracewise.operators.ingest import conform_deliveries, default_cutover, latest_rows, regime_column
 from tracewise.session import configure, work_path
 from tracewise.sources.schema import RAW_SCHEMA
 from tracewise.sources.staging import Scratch
@@ -118,7 +118,7 @@ def run_trace_stream(spark: SparkSession, source: str, table: str, checkpoint: s
                 _record_days(spark, f"{state}/first-day", [first])
                 seen = first
             cut = seen and default_cutover(seen)
-        conformed = conform_deliveries(latest_delivery(batch), cut, keep_version=True)
+        conformed = conform_deliveries(latest_rows(batch), cut, keep_version=True)
         merge_into(spark, table, conformed, before_write=lambda days: _record_days(spark, log, days))
         days = _read_days(spark, log)
         for path, fn in views.items():
